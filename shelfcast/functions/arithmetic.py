@@ -17,8 +17,8 @@ def double(value: float) -> str:
 
 def total(value: str, where: str | None = None) -> str:
     """The sum of `value` over a group's rows that meet `where`; 0 if there is nothing to add."""
-    summand = value if where is None else f"if({where}, {value}, NULL)"
-    return f"coalesce(sum({summand}), 0)"
+    only = "" if where is None else f" FILTER (WHERE {where})"
+    return f"coalesce(sum({value}){only}, 0)"
 
 
 def ratio(numerator: str, denominator: str) -> str:

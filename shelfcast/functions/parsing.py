@@ -3,11 +3,24 @@
 PRICE_TYPE = "decimal(18,4)"
 
 
-def compact_date(text: str) -> str:
-    """The day named by exactly eight ASCII digits, `yyyyMMdd`, in the years 1 to 9999."""
-    # Casting ISO text is markedly cheaper per row than a date formatter.
-    iso = f"concat_ws('-', substr({text}, 1, 4), substr({text}, 5, 2), substr({text}, 7, 2))"
-    return f"CASE WHEN {_matches(text, '(?!0000)[0-9]{8}')} THEN try_cast({iso} AS date) END"
+def date_number(text: str) -> str:
+    """Exactly eight ASCII digits as a number `yyyyMMdd` of the years 1 to 9999.
+
+    With `calendar_day`, this reads a date several times faster than a pattern and a formatter.
+    """
+    # The cast would pass over a sign or white space, which can stand only at either end.
+    ends = f"{text} BETWEEN '00010101' AND '99991231' AND substr({text}, 8) BETWEEN '0' AND '9'"
+    return f"if(octet_length({text}) = 8 AND {ends}, try_cast({text} AS int), NULL)"
+
+
+def calendar_day(number: str) -> str:
+    """The day that a `date_number` names, if the calendar has it."""
+    year, month, day = f"int({number} div 10000)", f"int({number} div 100 % 100)", f"{number} % 100"
+    return f"""CASE
+        WHEN {month} = 0 OR {month} > 12 OR {day} = 0 THEN NULL
+        WHEN {day} <= 28 OR {day} <= day(last_day(make_date({year}, {month}, 1)))
+            THEN make_date({year}, {month}, {day})
+    END"""
 
 
 def price_digits(text: str) -> str:

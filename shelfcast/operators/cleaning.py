@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.dates import days_before, whole_weeks
-from shelfcast.functions.parsing import compact_date, is_bad_price, or_fail, price
+from shelfcast.functions.parsing import calendar_day, date_number, is_bad_price, or_fail, price
 from shelfcast.operators.columns import derive, derive_once
 from shelfcast.sources.schemas import PRICES
 
@@ -19,10 +19,13 @@ def parse_dates(
     facts: DataFrame, column: str = "data_date", pattern: str = COMPACT_DATE, strict: bool = False
 ) -> DataFrame:
     """Turn a text column into dates. Malformed text becomes null, or stops the job if `strict`."""
-    day = compact_date(column) if pattern == COMPACT_DATE else f"try_to_date({column}, {pattern!r})"
+    if pattern == COMPACT_DATE:
+        facts, day = derive(facts, _number=date_number(column)), calendar_day("_number")
+    else:
+        day = f"try_to_date({column}, {pattern!r})"
     if strict:
         day = or_fail(day, f"{column} IS NOT NULL AND ({day}) IS NULL", column)
-    return derive_once(facts, column, day)
+    return derive_once(facts, column, day).drop("_number")
 
 
 def week_bucket(facts: DataFrame, anchor: date) -> DataFrame:

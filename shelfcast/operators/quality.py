@@ -9,7 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.arithmetic import total
-from shelfcast.functions.parsing import compact_date, is_bad_price
+from shelfcast.functions.parsing import is_bad_price
+from shelfcast.operators.cleaning import parse_dates
 from shelfcast.operators.columns import aggregate, derive
 from shelfcast.operators.joins import salted_join
 from shelfcast.operators.weekly import weekly_sales
@@ -29,9 +30,7 @@ def _missing(*columns: str) -> list[Fault]:
     return [Fault(column, "missing", f"{column} IS NULL") for column in columns]
 
 
-_MALFORMED_DATE = Fault(
-    "data_date", "malformed", f"data_date IS NOT NULL AND ({compact_date('data_date')}) IS NULL"
-)
+_MALFORMED_DATE = Fault("data_date", "malformed", "data_date IS NOT NULL AND day IS NULL")
 
 SALES_FAULTS = (
     *_missing("data_date", "sku_id", "goods_num"),
@@ -48,8 +47,9 @@ def faulty_rows(raw_facts: DataFrame, faults: Sequence[Fault]) -> DataFrame:
         f"'reason', '{fault.reason}', 'raw_value', string({fault.column})), NULL)"
         for fault in faults
     )
-    faulty = raw_facts.where(" OR ".join(f"({fault.condition})" for fault in faults))
-    return derive(faulty, faults=f"array_compact(array({found}))")
+    dated = parse_dates(derive(raw_facts, day="data_date"), "day")
+    faulty = dated.where(" OR ".join(f"({fault.condition})" for fault in faults))
+    return derive(faulty, faults=f"array_compact(array({found}))").drop("day")
 
 
 def faulty_values(faulty: DataFrame, fact: str, entity: str) -> DataFrame:
