@@ -97,7 +97,7 @@ def advance_history(store: TableStore, raw_sales: DataFrame, anchor: date, weeks
     if shift is None:
         history = sales_pivot(weekly, weeks, status="'new'")
     else:
-        waiting = derive(store.read(AFTER_ANCHOR), own_week=f"own_week - {shift}")
+        waiting = derive(store.read(AFTER_ANCHOR), own_week=f"own_week + {shift}")
         weekly = weekly.unionByName(waiting)
         history = _shifted_history(store.read(HISTORY), weekly, shift)
     with store.update(anchor=anchor.isoformat(), loaded_until=loaded_until) as update:
