@@ -1,5 +1,5 @@
 """Weekly demand forecasts for the SKUs of an online shop, computed with Spark."""
 
-from shelfcast.config import DEFAULT_CONFIG, ForecastConfig, Smoother, TreeParams
+from shelfcast.config import DEFAULT_CONFIG, ForecastConfig, SequenceParams, Smoother, TreeParams
 
-__all__ = ["DEFAULT_CONFIG", "ForecastConfig", "Smoother", "TreeParams"]
+__all__ = ["DEFAULT_CONFIG", "ForecastConfig", "SequenceParams", "Smoother", "TreeParams"]

@@ -38,6 +38,18 @@ class TreeParams:
     seed: int = 666
 
 
+@dataclass(frozen=True)
+class SequenceParams:
+    """The sequence model's size, the oldest origin that it learns from, and its training."""
+
+    weeks: int = 16
+    width: int = 16
+    last_origin: int = 38
+    epochs: int = 6
+    step_size: float = 0.01
+    seed: int = 666
+
+
 @dataclass(frozen=True)
 class Frame:
     """One view of a SKU's history: where its lags start and what it is asked to predict."""
@@ -75,6 +87,7 @@ class ForecastConfig:
 
     smoother: Smoother = Smoother()
     trees: TreeParams = TreeParams()
+    sequence: SequenceParams = SequenceParams()
 
     def __post_init__(self) -> None:
         if len(self.week_factors) != self.history_weeks:
@@ -127,8 +140,9 @@ class ForecastConfig:
     def from_toml(cls, text: str) -> ForecastConfig:
         """Settings from TOML text whose keys are field names; absent keys keep their defaults."""
         settings = {name: _frozen(value) for name, value in tomllib.loads(text).items()}
-        settings["smoother"] = Smoother(**settings.get("smoother", {}))
-        settings["trees"] = TreeParams(**settings.get("trees", {}))
+        sections = {"smoother": Smoother, "trees": TreeParams, "sequence": SequenceParams}
+        for name, section in sections.items():
+            settings[name] = section(**settings.get(name, {}))
         return cls(**settings)
 
 

@@ -78,7 +78,10 @@ def fit_week_factors(sales: DataFrame, weeks: int) -> DataFrame:
     )
     sums = ", ".join(f"sum(greatest({week}, 0))" for week in series_columns(pivot, "sales"))
     spans = aggregate(
-        pivot.where("newest <= oldest"), ["newest", "oldest"], skus="count(*)", units=f"array({sums})"
+        pivot.where("newest <= oldest"),
+        ["newest", "oldest"],
+        skus="count(*)",
+        units=f"array({sums})",
     ).collect()
 
     on_sale = np.zeros((len(spans), weeks), dtype=np.int64)

@@ -81,7 +81,9 @@ def demand_shape_clusters(
     centres = {c.prediction: f"array({', '.join(map(double, c.centre))})" for c in found}
     offsets = [f"({column} - centre[{i}])" for i, column in enumerate(columns)]
     return derive(assigned, centre=choose("prediction", centres)).selectExpr(
-        "sku_id", f"{choose('prediction', numbers)} AS cluster_id", f"{_length(offsets)} AS distance"
+        "sku_id",
+        f"{choose('prediction', numbers)} AS cluster_id",
+        f"{_length(offsets)} AS distance",
     )
 
 

@@ -85,7 +85,9 @@ def tune(
         errors = model.rmse_by_tree_count(examples.where(HELD_OUT))
         return {(depth, trees): errors[trees - 1] for trees in tree_counts}
 
-    errors = {size: e for found in concurrently(spark, errors_at, depths) for size, e in found.items()}
+    errors = {}
+    for found in concurrently(spark, errors_at, depths):
+        errors |= found
     best = min(errors, key=lambda size: (errors[size], size))
     rows = [
         (*size, split.examples, split.held_out, error, split.baseline_rmse, size == best)

@@ -41,7 +41,9 @@ class IntervalModel:
             for end in (0, 1)
         )
         banded = derive(predict_demand(self.model, rows), band=band, scale=_ERROR_SCALE)
-        ranges = derive(banded, low_units=f"base + scale * {low}", high_units=f"base + scale * {high}")
+        ranges = derive(
+            banded, low_units=f"base + scale * {low}", high_units=f"base + scale * {high}"
+        )
         return ranges.drop("band", "scale")
 
 
@@ -63,7 +65,7 @@ def fit_intervals(
     # Each edge is a prediction that occurs and closes its band, so only the top band can be empty.
     bands = min(count // _MIN_ROWS_PER_BAND, _MAX_BANDS)
     shares = [band / bands for band in range(1, bands)]
-    edges = sorted(set(errors.approxQuantile("base", shares, _QUANTILE_ERROR)))
+    edges = sorted(set(errors.approxQuantile("base", shares, _QUANTILE_ERROR))) if shares else []
 
     tail = (1 - coverage) / 2
     ends = f"percentile_approx(error, array({double(tail)}, {double(1 - tail)}))"

@@ -105,7 +105,8 @@ def _lines(files: DataFrame) -> DataFrame:
             *(f"int(array_position(header, '{c}') - 1) AS {c}_at" for c in SALE_COLUMNS),
             f"if(reason IS NULL, {csv_text.lines('body')}, NULL) AS lines",
         )
-        lines = described.selectExpr("* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)")
+        numbered = "posexplode_outer(lines) AS (position, line)"
+        lines = described.selectExpr("* EXCEPT (lines)", numbered)
         return lines.where("line IS NULL OR (position > 0 AND line != '')")
 
     is_long = f"coalesce(octet_length(body), 0) > {LONG_FILE_BYTES}"

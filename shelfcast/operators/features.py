@@ -108,7 +108,11 @@ def feature_drift(features: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     values = ", ".join(f"double({name})" for name in names)
     cells = features.selectExpr("frame", f"posexplode(array({values})) AS (id, value)")
-    statistics = {"nulls": "count_if(value IS NULL)", "mean": "avg(value)", "std": "stddev_pop(value)"}
+    statistics = {
+        "nulls": "count_if(value IS NULL)",
+        "mean": "avg(value)",
+        "std": "stddev_pop(value)",
+    }
     columns = {
         f"{frame}_{name}": f"{sql} FILTER (WHERE frame = '{frame}')"
         for name, sql in statistics.items()

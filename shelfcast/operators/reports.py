@@ -59,7 +59,8 @@ def path_leaders(sku_units: DataFrame, catalog: DataFrame, places: int) -> DataF
     """The SKUs with the most `units` in each category path, with `place` and the `path_units`."""
     skus = materialize(with_catalog(sku_units, catalog).select("category_path", "sku_id", "units"))
     leaders = top_per_group(skus, "category_path", "units DESC, sku_id", places)
-    return leaders.join(aggregate(skus, ["category_path"], path_units="sum(units)"), "category_path")
+    totals = aggregate(skus, ["category_path"], path_units="sum(units)")
+    return leaders.join(totals, "category_path")
 
 
 def top_skus_per_category(

@@ -12,7 +12,12 @@ from shelfcast.plans.history_sql import (
 from shelfcast.plans.shop_sql import PRICED_SALES, TARGET_CATALOG, for_each
 
 _WINDOWS = range(1, 9)
-_GROUPS = {"goods": "goods_id", "brand": "brand_id", "cat1": "cat_level1_id", "path": "category_path"}
+_GROUPS = {
+    "goods": "goods_id",
+    "brand": "brand_id",
+    "cat1": "cat_level1_id",
+    "path": "category_path",
+}
 
 # Each frame's weeks, with their factor on sales and their weight in the level.
 LAGS = """
@@ -181,9 +186,10 @@ JOIN ({SKU_PANEL}) USING (sku_id)
 """
 
 FEATURE_DRIFT = f"""
-WITH cells AS (
+WITH padded AS (SELECT * FROM ({MODEL_FEATURES}) UNION ALL BY NAME SELECT 'neither' AS frame),
+cells AS (
     SELECT frame, feature, cell
-    FROM (SELECT frame, COLUMNS(* EXCLUDE (sku_id, frame, label))::DOUBLE FROM ({MODEL_FEATURES}))
+    FROM (SELECT frame, COLUMNS(* EXCLUDE (sku_id, frame, label))::DOUBLE FROM padded)
     UNPIVOT INCLUDE NULLS (cell FOR feature IN (COLUMNS(* EXCLUDE (frame)))))
 SELECT *, if(train_std >= 1e-9, (score_mean - train_mean) / train_std, NULL) AS shift
 FROM (
@@ -206,7 +212,7 @@ FROM ({SMOOTHER_NUMERATORS}) JOIN ({LAGS}) ON own_week = i AND frame = 'score'
 GROUP BY j
 """
 
-_WINDOW_AT_ORIGIN = "sum(if(own_week - origin BETWEEN 0 AND # - 1, units, 0))::BIGINT AS sales_win_#"
+_WINDOW_AT_ORIGIN = "sum(if(j BETWEEN 0 AND # - 1, units, 0))::BIGINT AS sales_win_#"
 
 ROLLING_TRAINING_SET = f"""
 WITH replayed AS (

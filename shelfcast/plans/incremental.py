@@ -51,6 +51,7 @@ def advance_sales_window(
     if HISTORY not in store:
         last_week = config.anchor - timedelta(weeks=1)
         cutoff = time_literal(datetime.combine(last_week + _LOAD_DELAY, time.min))
-        advance_history(store, sales.where(f"loaded_at < {cutoff}"), last_week, config.history_weeks)
+        known_then = sales.where(f"loaded_at < {cutoff}")
+        advance_history(store, known_then, last_week, config.history_weeks)
     advance_history(store, sales, config.anchor, config.history_weeks)
     return store.read(HISTORY)

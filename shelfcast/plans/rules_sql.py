@@ -10,12 +10,12 @@ from shelfcast.plans.history_sql import WEEKLY_SALES
 from shelfcast.plans.shop_sql import TARGET_CATALOG, for_each
 
 _HORIZONS = range(1, 6)
-_HORIZON_FACTORS = "([1, 1.3, 1.7, 2.23125, 0.74375]::DOUBLE[])"
+HORIZON_FACTORS = "([1, 1.3, 1.7, 2.23125, 0.74375]::DOUBLE[])"
 _SEASON_FACTOR = """(CASE WHEN goods_season = 4 THEN 0.5 WHEN goods_season IN (1, 2, 3) THEN 0.9
     ELSE 1 END)::DOUBLE"""
 
 TARGET_LEVELS = f"""
-SELECT *, {for_each(_HORIZONS, f"adjusted * {_HORIZON_FACTORS}[#] AS week#")}
+SELECT *, {for_each(_HORIZONS, f"adjusted * {HORIZON_FACTORS}[#] AS week#")}
 FROM (
     SELECT *, {_SEASON_FACTOR} AS season_factor, level * {_SEASON_FACTOR} AS adjusted
     FROM ({TARGET_CATALOG}) JOIN ({RECENCY_LEVEL}) USING (sku_id)
@@ -28,7 +28,8 @@ RULE_BACKTEST = f"""
 WITH weekly AS (SELECT * FROM ({WEEKLY_SALES}) JOIN forecast_targets USING (sku_id)),
 replayed AS (SELECT *, unnest(range(11, 40)) AS origin FROM weekly),
 levels AS (
-    SELECT sku_id, origin, sum(coalesce(numerator, 0) * units)::DOUBLE / {LEVEL_DENOMINATOR} AS level
+    SELECT sku_id, origin,
+        sum(coalesce(numerator, 0) * units)::DOUBLE / {LEVEL_DENOMINATOR} AS level
     FROM (SELECT *, own_week - origin AS j FROM replayed) LEFT JOIN ({LEVEL_NUMERATORS}) USING (j)
     GROUP BY sku_id, origin
     HAVING max(own_week) >= origin),
@@ -37,7 +38,7 @@ cells AS (
     FROM (SELECT origin, unnest(range(1, 6)) AS k FROM range(11, 40) AS origins(origin))),
 outcomes AS (
     SELECT origin, k, coalesce(units, 0) AS actual,
-        level * {_SEASON_FACTOR} * {_HORIZON_FACTORS}[k] AS forecast
+        level * {_SEASON_FACTOR} * {HORIZON_FACTORS}[k] AS forecast
     FROM levels
     JOIN ({TARGET_CATALOG}) USING (sku_id)
     JOIN cells USING (origin)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.operators import catalog, cleaning, frames, horizon, launch
+from shelfcast.operators import catalog, cleaning, frames, horizon, launch, staging, weekly
 from shelfcast.operators.columns import derive
+from shelfcast.operators.levels import cold_start_levels
 from shelfcast.operators.smoothing import current_level
 from shelfcast.plans.shop import Shop
+from shelfcast.sources import forecast_csv
 from shelfcast.sources.schemas import CATEGORY_LEVELS, TRAFFIC_MEASURES
+from shelfcast.sources.store import TableStore
 
 
 def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,18 @@ def week_bucket(
     return cleaning.week_bucket(days, config.anchor).select("data_date", "own_week", "row_count")
 
 
+def stage_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Stage the traffic of all goods, target or not, and show the rows that staging sets aside."""
+    store = TableStore(spark, output_dir)
+    staging.stage_table(store, Shop(spark, data_dir).raw_traffic, config.anchor)
+    return staging.read_quarantine(store)
+
+
 def target_goods(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the goods that have a target SKU."""
     return Shop(spark, data_dir).target_goods()
@@ -66,6 +81,13 @@ def category_path(spark: SparkSession, data_dir: str) -> DataFrame:
     return paths.select("goods_id", *CATEGORY_LEVELS, "category_path")
 
 
+def price_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the mean prices and the discount that the model sees for each target."""
+    shop = Shop(spark, data_dir)
+    prices = shop.targets.join(weekly.mean_prices(shop.priced_sales()), "sku_id", "left")
+    return weekly.price_discount(prices)
+
+
 def reweight_weeks(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -73,6 +95,45 @@ def reweight_weeks(
     return frames.reweight_weeks(Shop(spark, data_dir, config).target_sales(), config.week_factors)
 
 
+def lag_frame(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Show each target's label and sales lags in the training frame."""
+    panel = Shop(spark, data_dir, config).target_sales()
+    return frames.lag_frame(panel, config.train_frame, config)
+
+
+def window_mean(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Show each target's sales lags in the training frame beside their mean."""
+    return frames.window_mean(lag_frame(spark, data_dir, config))
+
+
+def window_median(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Show each target's sales lags in the training frame beside their median."""
+    return frames.window_median(lag_frame(spark, data_dir, config))
+
+
+def cumulative_traffic(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Show each goods' running cart, favourite and buyer counts over the newest weeks."""
+    pivot = weekly.traffic_pivot(Shop(spark, data_dir, config).traffic, config.lags)
+    running = frames.cumulative_traffic(pivot)
+    return frames.by_window(running, list(frames.RUNNING_TRAFFIC), keep=["goods_id"])
+
+
+def click_lags(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Show each goods' clicks in each single one of the newest weeks."""
+    pivot = weekly.traffic_pivot(Shop(spark, data_dir, config).traffic, config.lags)
+    return frames.by_window(frames.click_lags(pivot), ["click_win"], keep=["goods_id"])
+
+
 def season_adjust(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
@@ -88,3 +149,19 @@ def spread_horizon(
     """Show how each target's season-adjusted level is spread over the forecast weeks."""
     adjusted = season_adjust(spark, data_dir, config).select("sku_id", "adjusted")
     return horizon.spread_horizon(adjusted, config.horizon_factors)
+
+
+def forecast_sink(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Publish a stand-in forecast without gaps, from own or borrowed levels, and read it back."""
+    shop = Shop(spark, data_dir, config)
+    levels = cold_start_levels(current_level(shop.sales_panel(), config))
+    forecast = horizon.forecast_weeks(shop.panel([levels]), "level", config)
+    output = TableStore(spark, output_dir)
+    with output.update(anchor=config.anchor.isoformat()) as update:
+        forecast_csv.forecast_sink(update, forecast, config)
+    return forecast_csv.read_forecast(output, config)

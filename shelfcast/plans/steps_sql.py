@@ -1,10 +1,11 @@
 """DuckDB SQL for the results of `steps`."""
 
-from shelfcast.plans.features_sql import LAG_FRAMES, LAGS
-from shelfcast.plans.history_sql import LAUNCH_DATES, MEASURES, TARGET_WEEKS
-from shelfcast.plans.rules_sql import TARGET_LEVELS
+from shelfcast.plans.features_sql import LAG_FRAMES, LAGS, WINDOW_MEAN_MEDIAN
+from shelfcast.plans.history_sql import LAUNCH_DATES, MEAN_PRICES, MEASURES, TARGET_WEEKS
+from shelfcast.plans.rules_sql import COLD_START_LEVELS, HORIZON_FACTORS, TARGET_LEVELS
 from shelfcast.plans.shop_sql import (
     DATED_SALES,
+    DATED_TRAFFIC,
     FIRST_TRAFFIC_ROWS,
     PATH,
     TARGET_GOODS,
@@ -24,6 +25,8 @@ FROM ({DATED_SALES})
 GROUP BY data_date, own_week
 """
 
+UNDATED_TRAFFIC = f"SELECT * FROM goods_daily WHERE {as_date('data_date')} IS NULL"
+
 RAW_TARGET_TRAFFIC = f"SELECT * FROM goods_daily WHERE goods_id IN ({TARGET_GOODS})"
 
 FIRST_ROW_PER_GOODS = f"""
@@ -41,6 +44,8 @@ SELECT goods_id, {for_each(range(1, 6), "cat_level#_id")}, {PATH} AS category_pa
 FROM goods_info
 """
 
+TARGET_PRICES = f"SELECT * FROM forecast_targets LEFT JOIN ({MEAN_PRICES}) USING (sku_id)"
+
 REWEIGHTED_WEEKS = f"""
 SELECT sku_id, {for_each(range(15), "max(sales) FILTER (own_week = #) AS sales_#")}
 FROM (
@@ -49,8 +54,50 @@ FROM (
 GROUP BY sku_id
 """
 
+TRAINING_LAGS = f"""
+SELECT sku_id, frame, label, {for_each(range(8), "sales_#")}
+FROM ({LAG_FRAMES})
+WHERE frame = 'train'
+"""
+
+TRAINING_MEANS = f"""
+SELECT * EXCLUDE (median_sale)
+FROM ({TRAINING_LAGS}) JOIN ({WINDOW_MEAN_MEDIAN}) USING (sku_id, frame)
+"""
+
+TRAINING_MEDIANS = f"""
+SELECT * EXCLUDE (mean_sale)
+FROM ({TRAINING_LAGS}) JOIN ({WINDOW_MEAN_MEDIAN}) USING (sku_id, frame)
+"""
+
+_GOODS_WINDOWS = f"""
+SELECT *, own_week BETWEEN 0 AND win - 1 AS inside
+FROM (SELECT *, unnest(range(1, 9))::INTEGER AS win FROM ({DATED_TRAFFIC}))
+WHERE goods_id IS NOT NULL
+"""
+
+RUNNING_GOODS_TRAFFIC = f"""
+SELECT goods_id, win, coalesce(sum(cart_click) FILTER (inside), 0)::BIGINT AS cart_win,
+    coalesce(sum(favorites_click) FILTER (inside), 0)::BIGINT AS favorites_win,
+    coalesce(sum(sales_uv) FILTER (inside), 0)::BIGINT AS uv_win
+FROM ({_GOODS_WINDOWS})
+GROUP BY goods_id, win
+"""
+
+GOODS_CLICK_LAGS = f"""
+SELECT goods_id, win, coalesce(sum(goods_click) FILTER (own_week = win - 1), 0)::BIGINT AS click_win
+FROM ({_GOODS_WINDOWS})
+GROUP BY goods_id, win
+"""
+
 SEASON_ADJUSTED_LEVELS = f"""
 SELECT sku_id, goods_season, level, season_factor, adjusted FROM ({TARGET_LEVELS})
 """
 
 SPREAD_LEVELS = f"SELECT sku_id, adjusted, week1, week2, week3, week4, week5 FROM ({TARGET_LEVELS})"
+
+GAPLESS_FORECAST = f"""
+SELECT sku_id,
+    {for_each(range(1, 6), f"filled.level * season_factor * {HORIZON_FACTORS}[#] AS week#")}
+FROM ({COLD_START_LEVELS}) AS filled JOIN ({TARGET_LEVELS}) USING (sku_id)
+"""

@@ -53,7 +53,7 @@ def stream_closed_weeks(
     """
     job = closed_weeks(read_stream(spark, data_dir, SALES), config)
     store = TableStore(spark, output_dir)
-    job.start(store).awaitTermination()
+    job.catch_up(store)
     if not more_to_come:
         close_all_weeks(store)
     return job.read(store)

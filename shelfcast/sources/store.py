@@ -69,7 +69,8 @@ class TableStore:
         """Whether a table was written to the end and has not lost files since."""
         if name not in self:
             return False
-        written = [(self.root / f["path"], f["bytes"]) for f in self._entry(name)["folders"].values()]
+        folders = self._entry(name)["folders"].values()
+        written = [(self.root / folder["path"], folder["bytes"]) for folder in folders]
         return all(folder.exists() and folder.size() == size for folder, size in written)
 
     def unused_folders(self) -> list[str]:

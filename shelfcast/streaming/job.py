@@ -75,6 +75,10 @@ class StreamJob:
     def catch_up(self, store: TableStore) -> DataFrame:
         """Apply all files that have arrived so far, and return the result."""
         self.start(store).awaitTermination()
+        if _LAST_BATCH not in store.notes:
+            # No file has arrived yet: the tables start out empty.
+            with store.update(**{_LAST_BATCH: -1}) as update:
+                self.apply(update, store.spark.createDataFrame([], self.rows.schema))
         return self.read(store)
 
 
