@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -15,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import schemas
+from shelfcast.sources.files import Location
 
 ANCHOR = date(2018, 3, 16)
 LOADED = datetime(2018, 3, 17, 1, 30)
@@ -81,9 +85,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table in an input folder."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        if path.stem in TABLES:
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
+        files = list(path.glob("*.parquet")) if path.is_dir() else [path]
+        if path.stem in TABLES and files:
+            connection.read_parquet(list(map(str, files))).create_view(path.stem)
     return connection
 
 
@@ -118,6 +122,44 @@ def by_key(result: DataFrame, *keys: str) -> dict:
     return keyed
 
 
+def by_sku(result: DataFrame) -> pd.DataFrame:
+    """A result with one row per SKU, indexed and ordered by it."""
+    return result.toArrow().to_pandas().set_index("sku_id", verify_integrity=True).sort_index()
+
+
+def rank_correlation(a: pd.Series, b: pd.Series) -> float:
+    """Spearman's correlation over the index entries at which both have a value."""
+    return pd.concat([a, b], axis=1).dropna().rank().corr().iloc[0, 1]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark starts out with, with paths written in full."""
+    full_paths = {"spark.sql.maxMetadataStringLength": "1000"}
+    with settings(rows.sparkSession, full_paths), redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+class Stop(Exception):
+    """Stands in for the application being killed."""
+
+
+@contextmanager
+def stop_at_publish(number: int, after: bool = False) -> Iterator[None]:
+    """Raise `Stop` just before, or just `after`, the `number`-th manifest is written."""
+    create_text, publishes = Location.create_text, itertools.count(1)
+
+    def create_or_stop(location: Location, text: str) -> None:
+        is_due = next(publishes) == number
+        if after or not is_due:
+            create_text(location, text)
+        if is_due:
+            raise Stop
+
+    with mock.patch.object(Location, "create_text", create_or_stop):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
