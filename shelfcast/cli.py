@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from shelfcast.config import ForecastConfig
 from shelfcast.errors import ShelfcastError
 from shelfcast.plans import (
+    backtest,
     calibration,
     deliveries,
     experiments,
@@ -45,6 +46,7 @@ _PLANS = (
     reports,
     calibration,
     experiments,
+    backtest,
     steps,
 )
 

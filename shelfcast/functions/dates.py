@@ -1,6 +1,6 @@
 """Day and week arithmetic on the forecast's backward time axis."""
 
-from datetime import date, datetime
+from datetime import date, datetime, time, timedelta
 
 
 def date_literal(day: date) -> str:
@@ -13,6 +13,11 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
+def loaded_by(anchor: date) -> str:
+    """Whether a row had arrived for the run at `anchor`, which waits a day for its last sales."""
+    return f"loaded_at < {time_literal(datetime.combine(anchor + timedelta(days=2), time.min))}"
+
+
 def days_before(anchor: date, day: str) -> str:
     """Days from `day` to `anchor`, negative if `day` is later."""
     return f"datediff({date_literal(anchor)}, {day})"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig, Smoother
 from shelfcast.errors import ModelError
 from shelfcast.functions.arithmetic import choose, double
-from shelfcast.models.boosting import training_tasks
+from shelfcast.models.partitioning import spread_for_training
 from shelfcast.operators.columns import aggregate, derive, series_columns
 from shelfcast.operators.smoothing import smooth_sales
 from shelfcast.sources.scratch import materialize
@@ -55,8 +55,7 @@ def demand_shape_clusters(
     clusters = min(clusters, count)
     if count < 2:
         return shapes.selectExpr("sku_id", "0 AS cluster_id", "0D AS distance")
-    points = distinct.repartition(training_tasks(pivot.sparkSession, count), *columns)
-    points = assemble(points.sortWithinPartitions(*columns))
+    points = assemble(spread_for_training(distinct, columns, count))
 
     # Now and then k-means leaves a cluster empty, and has to start from other shapes.
     for attempt in range(_ATTEMPTS):

@@ -8,19 +8,20 @@ from pyspark.sql import DataFrame
 
 from shelfcast.config import DEFAULT_CONFIG, SCORE, TRAIN, ForecastConfig
 from shelfcast.operators import hierarchy
-from shelfcast.operators.columns import aggregate, derive, series_columns
+from shelfcast.operators.columns import aggregate, series_columns
 from shelfcast.operators.frames import (
     FRAME_KEY,
     TRAFFIC_WINDOWS,
     by_window,
     cumulative_sales,
     lag_frames,
+    per_window,
     sales_per_click,
     traffic_windows,
     window_mean,
     window_median,
 )
-from shelfcast.operators.hierarchy import HIERARCHIES
+from shelfcast.operators.hierarchy import HIERARCHIES, SHARES, TOTALS
 from shelfcast.operators.launch import days_on_sale
 from shelfcast.operators.smoothing import recency_level
 from shelfcast.sources.scratch import materialize
@@ -29,17 +30,19 @@ from shelfcast.sources.scratch import materialize
 # per window length.
 SKU_FEATURES = ("guize", "mean_sale", "median_sale", "goods_price", "discount", "onsale")
 MODEL_WINDOW_FEATURES = ("sales_win", "goods_share", "path_share")
+_MODEL_HIERARCHIES = ("goods", "path")
 
-_UNRANKED_WINDOW_FEATURES = (
+WINDOW_FEATURES = (
     "sales_win",
     *TRAFFIC_WINDOWS,
     "click_total",
-    *(f"{name}_total" for name in HIERARCHIES),
-    *(f"{name}_share" for name in HIERARCHIES),
+    *TOTALS,
+    *SHARES,
     "click_share",
     "sales_per_click",
     "path_mean",
     "path_deviation",
+    "path_rank",
 )
 
 # A feature that varies less than this in training has no scale to measure a shift on.
@@ -69,26 +72,38 @@ def model_features(
     windows = series_columns(frames, "sales_win")
     own = [*FRAME_KEY, "goods_id", "category_path", "label", *SKU_FEATURES, *windows, *keep]
 
-    totals = hierarchy.group_totals(materialize(frames.selectExpr(*own)), ["goods", "path"])
-    features = derive(hierarchy.sales_shares(totals), **{c: f"double({c})" for c in windows})
+    totals = hierarchy.group_totals(materialize(frames.selectExpr(*own)), _MODEL_HIERARCHIES)
+    shares = hierarchy.sales_shares(totals, _MODEL_HIERARCHIES)
+    features = per_window(shares, sales_win="double(sales_win{i})")
     return features.selectExpr(*FRAME_KEY, "label", *feature_names(config), *keep)
 
 
+def training_examples(features: DataFrame) -> DataFrame:
+    """The training rows that have a label: those of every target that ever sold."""
+    return features.where(f"frame = '{TRAIN}' AND label IS NOT NULL")
+
+
+def scoring_rows(features: DataFrame) -> DataFrame:
+    """The row of each target that its forecast is made from."""
+    return features.where(f"frame = '{SCORE}'")
+
+
 def window_features(panel: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """Every window feature by SKU, frame and window, from a panel with sales and traffic."""
     frames = traffic_windows(cumulative_sales(lag_frames(panel, config)))
     windows = window_columns(["sales_win", *TRAFFIC_WINDOWS], config.lags)
     frames = materialize(frames.selectExpr(*FRAME_KEY, *HIERARCHIES.values(), *windows))
 
-    features = (
-        hierarchy.group_totals(frames)
+    keep = [*FRAME_KEY, "category_path", "goods_skus", "path_sellers"]
+    return (
+        by_window(hierarchy.group_totals(frames), ["sales_win", *TRAFFIC_WINDOWS, *TOTALS], keep)
+        .transform(hierarchy.category_rank, frames)
         .transform(hierarchy.sales_shares)
         .transform(hierarchy.click_share)
         .transform(hierarchy.category_deviation)
         .transform(sales_per_click)
+        .selectExpr(*FRAME_KEY, "win", *WINDOW_FEATURES)
     )
-    rows = by_window(features, _UNRANKED_WINDOW_FEATURES, keep=[*FRAME_KEY, "category_path"])
-    return hierarchy.category_rank(rows, frames).drop("category_path")
 
 
 def windows_as_columns(windows: DataFrame, features: Sequence[str], lags: int) -> DataFrame:

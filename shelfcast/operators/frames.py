@@ -122,12 +122,19 @@ def traffic_windows(frames: DataFrame) -> DataFrame:
 
 
 def sales_per_click(frames: DataFrame) -> DataFrame:
-    """Add `sales_per_click_<i>`: each sales window over the click window of the same number."""
-    ratios = {
-        f"sales_per_click_{i}": ratio(units, f"click_win_{i}")
-        for i, units in series(frames, "sales_win").items()
-    }
-    return derive(frames, **ratios)
+    """Add `sales_per_click`: each sales window over the click window of the same length."""
+    return per_window(frames, sales_per_click=ratio("sales_win{i}", "click_win{i}"))
+
+
+def per_window(frames: DataFrame, /, **templates: str) -> DataFrame:
+    """Add features of other window features, whose names are followed by `{i}` in the templates.
+
+    Frames get one column for each window length; rows `by_window` get a single column.
+    """
+    lengths = series(frames, "sales_win") or series(frames, "click_win")
+    suffixes = [f"_{length}" for length in lengths] or [""]
+    features = {name + i: sql.format(i=i) for name, sql in templates.items() for i in suffixes}
+    return derive(frames, **features)
 
 
 def by_window(

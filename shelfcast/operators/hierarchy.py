@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.arithmetic import ratio, total
-from shelfcast.operators.columns import aggregate, derive, series
-from shelfcast.operators.frames import by_window
+from shelfcast.operators.columns import aggregate, series
+from shelfcast.operators.frames import by_window, per_window
 from shelfcast.operators.joins import Lookup
 from shelfcast.operators.ranking import average_ranks
 from shelfcast.session import concurrently
@@ -25,6 +25,8 @@ HIERARCHIES = {
     "cat1": "cat_level1_id",
     "path": "category_path",
 }
+TOTALS = tuple(f"{hierarchy}_total" for hierarchy in HIERARCHIES)
+SHARES = tuple(f"{hierarchy}_share" for hierarchy in HIERARCHIES)
 
 
 def group_totals(frames: DataFrame, hierarchies: Sequence[str] = tuple(HIERARCHIES)) -> DataFrame:
@@ -45,40 +47,30 @@ def group_totals(frames: DataFrame, hierarchies: Sequence[str] = tuple(HIERARCHI
 
     joined = frames
     for lookup in concurrently(frames.sparkSession, totals, hierarchies):
-        joined = lookup.join(joined)
+        joined = lookup.join(joined, count_in=frames)
     return joined
 
 
-def sales_shares(frames: DataFrame) -> DataFrame:
-    """Add `h_share_<i>`, the SKU's part of each group total that the frames have."""
-    shares = {
-        f"{hierarchy}_share_{i}": ratio(f"sales_win_{i}", group_total)
-        for hierarchy in HIERARCHIES
-        for i, group_total in series(frames, f"{hierarchy}_total").items()
-    }
-    return derive(frames, **shares)
+def sales_shares(frames: DataFrame, hierarchies: Sequence[str] = tuple(HIERARCHIES)) -> DataFrame:
+    """Add `h_share` for each hierarchy h: the SKU's part of its group's total."""
+    shares = {f"{h}_share": ratio("sales_win{i}", h + "_total{i}") for h in hierarchies}
+    return per_window(frames, **shares)
 
 
 def click_share(frames: DataFrame) -> DataFrame:
-    """Add `click_total_<i>` and `click_share_<i>` to frames with click windows and goods totals.
+    """Add `click_total` and `click_share`, given click windows and the goods' totals.
 
     Every target of a goods is credited with all of that goods' clicks, so the total over its
     targets is a product, and the share shows how many targets compete for the same clicks.
     """
-    windows = series(frames, "click_win").items()
-    totals = {f"click_total_{i}": f"coalesce({clicks}, 0) * goods_skus" for i, clicks in windows}
-    shares = {f"click_share_{i}": ratio(clicks, f"click_total_{i}") for i, clicks in windows}
-    return derive(derive(frames, **totals), **shares)
+    totals = per_window(frames, click_total="coalesce(click_win{i}, 0) * goods_skus")
+    return per_window(totals, click_share=ratio("click_win{i}", "click_total{i}"))
 
 
 def category_deviation(frames: DataFrame) -> DataFrame:
-    """Add `path_mean_<i>` and the SKU's `path_deviation_<i>` to frames with path totals."""
-    features = {}
-    for i, path_total in series(frames, "path_total").items():
-        mean = ratio(path_total, "path_sellers")
-        features[f"path_mean_{i}"] = mean
-        features[f"path_deviation_{i}"] = f"CAST(sales_win_{i} AS double) - {mean}"
-    return derive(frames, **features)
+    """Add `path_mean` and the SKU's `path_deviation` from it, given the path's totals."""
+    means = per_window(frames, path_mean=ratio("path_total{i}", "path_sellers"))
+    return per_window(means, path_deviation="double(sales_win{i}) - path_mean{i}")
 
 
 def category_rank(windows: DataFrame, frames: DataFrame) -> DataFrame:
@@ -89,7 +81,7 @@ def category_rank(windows: DataFrame, frames: DataFrame) -> DataFrame:
     group = ["category_path", "frame", "win"]
     ranked = by_window(frames, ["sales_win"], keep=["category_path", "frame"])
     ranks = average_ranks(ranked, group, "sales_win", "path_rank")
-    return Lookup(ranks, [*group, "sales_win"]).join(windows)
+    return Lookup(ranks, [*group, "sales_win"]).join(windows, count_in=ranked)
 
 
 def roll_up(

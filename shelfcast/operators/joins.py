@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField
 
+from shelfcast.functions.arithmetic import total
 from shelfcast.sources.scratch import materialize
 
 # Session setting for the largest lookup that is broadcast, in uncompressed bytes.
@@ -30,15 +31,18 @@ def salted_join(
     keys: Sequence[str],
     how: str = "left",
     spread_by: str = "sku_id",
+    count_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join `lookup`, which has one row per key, after cutting each hot key of `rows` into pieces.
 
     Only the lookup rows of hot keys are copied, once per piece. A row's piece depends on its
     `spread_by` column and its partition, but not on row order, so a retried task repeats it.
-    The key columns of `rows` are read a second time to count them.
+    Counting the keys reads `rows` a second time, or else `count_in`, if there is a table that has
+    the same keys and is cheaper to compute.
     """
     key_hash = F.xxhash64(*keys)
-    hot = F.broadcast(_hot_keys(rows.select(key_hash.alias("_key"))))
+    counted = rows if count_in is None else count_in
+    hot = F.broadcast(_hot_keys(counted.select(key_hash.alias("_key"))))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
@@ -58,17 +62,17 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
-        size = Observation()
-        row_bytes = " + ".join(["16L", *(_bytes(field) for field in table.schema)])
         self.keys = list(keys)
-        self.table = materialize(table.observe(size, F.expr(f"sum({row_bytes}) AS bytes")))
-        self.is_small = (size.get["bytes"] or 0) <= _broadcast_limit(table)
+        self.table = materialize(table)
+        row_bytes = " + ".join(["16L", *(_bytes(field) for field in table.schema)])
+        size = self.table.selectExpr(total(row_bytes)).first()[0]
+        self.is_small = size <= _broadcast_limit(table)
 
-    def join(self, rows: DataFrame, how: str = "left", spread_by: str = "sku_id") -> DataFrame:
+    def join(self, rows: DataFrame, how: str = "left", **salting) -> DataFrame:
         """`rows`, in which any key may be hot, joined with the lookup."""
         if self.is_small:
             return self.join_balanced(rows, how)
-        return salted_join(rows, self.table, self.keys, how, spread_by)
+        return salted_join(rows, self.table, self.keys, how, **salting)
 
     def join_balanced(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` joined with the lookup, when they are aggregated to a few for each key."""

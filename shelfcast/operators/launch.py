@@ -25,13 +25,14 @@ def first_row_per_key(
     return aggregate(rows.where(f"{key} IS NOT NULL"), [key], **first, **aggregates)
 
 
-def launch_date(traffic: DataFrame) -> DataFrame:
+def launch_date(traffic: DataFrame, **aggregates: str) -> DataFrame:
     """Each goods' first row in file order, the `open_date` it implies, and the date `last_seen`.
 
     If that row has no `onsale_days`, the launch is unknown: later rows may follow a relisting.
     """
+    of_first_row = ["data_date", "onsale_days"]
     first = first_row_per_key(
-        traffic, "goods_id", "line_no", ["data_date", "onsale_days"], last_seen="max(data_date)"
+        traffic, "goods_id", "line_no", of_first_row, last_seen="max(data_date)", **aggregates
     )
     return derive(first, open_date=IMPLIED_LAUNCH)
 

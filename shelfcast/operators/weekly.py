@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from shelfcast.functions.arithmetic import exact_mean, total
 from shelfcast.operators.columns import aggregate, derive
+from shelfcast.operators.launch import launch_date
 from shelfcast.sources.schemas import LIST_PRICE, PAID_PRICE, TRAFFIC_MEASURES
 
 _MEAN_PRICES = {column: exact_mean(column) for column in (LIST_PRICE, PAID_PRICE)}
@@ -44,8 +45,7 @@ def traffic_pivot(
     traffic: DataFrame, weeks: int, measures: Sequence[str] = TRAFFIC_MEASURES
 ) -> DataFrame:
     """`<measure>_0` onwards for each goods with a row in any week."""
-    sums = {name: sql for m in measures for name, sql in _by_week(m, m, weeks).items()}
-    return aggregate(_with_goods(traffic), ["goods_id"], **sums)
+    return aggregate(_with_goods(traffic), ["goods_id"], **_traffic_by_week(measures, weeks))
 
 
 def mean_prices(priced_sales: DataFrame) -> DataFrame:
@@ -63,6 +63,16 @@ def sales_summary(priced_sales: DataFrame, weeks: int) -> DataFrame:
     return price_discount(sales_pivot(priced_sales, weeks, **_MEAN_PRICES))
 
 
+def traffic_summary(traffic: DataFrame, weeks: int, measures: Sequence[str]) -> DataFrame:
+    """`traffic_pivot` and each goods' `open_date` from a single pass over the traffic."""
+    sums = _traffic_by_week(measures, weeks)
+    return launch_date(traffic, **sums).selectExpr("goods_id", "open_date", *sums)
+
+
+def _traffic_by_week(measures: Sequence[str], weeks: int) -> dict[str, str]:
+    return {name: sql for m in measures for name, sql in _by_week(m, m, weeks).items()}
+
+
 def _by_week(measure: str, name: str, weeks: int) -> dict[str, str]:
     return {f"{name}_{week}": total(measure, f"own_week = {week}") for week in range(weeks)}
 

@@ -13,11 +13,11 @@ from shelfcast.operators.frames import FRAME_KEY, TRAFFIC_WINDOWS, WEEKLY_SERIES
 from shelfcast.operators.hierarchy import HIERARCHIES
 from shelfcast.operators.launch import days_on_sale
 from shelfcast.plans.shop import Shop
-from shelfcast.sources.schemas import LIST_PRICE, PAID_PRICE
+from shelfcast.sources.schemas import LIST_PRICE, PAID_PRICE, TRAFFIC_MEASURES
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import TableStore
 
-WINDOW_FEATURES = "window_features"
+FEATURE_TABLE = "window_features"
 
 _ATTRIBUTES = ("goods_id", "brand_id", "goods_season", "cat_level1_id", "category_path")
 _WITH_PATH = (*FRAME_KEY, "category_path")
@@ -28,7 +28,7 @@ def lag_frames(
 ) -> DataFrame:
     """Split the panel by time into a labelled, reweighted training frame and a scoring frame."""
     shop = Shop(spark, data_dir, config)
-    panel = days_on_sale(shop.model_panel(shop.traffic_pivot()), config.frames)
+    panel = days_on_sale(shop.model_panel(TRAFFIC_MEASURES), config.frames)
     rows = frames.lag_frames(smoothing.smooth_sales(panel, config.smoother), config)
     lags = [column for name in WEEKLY_SERIES for column in series_columns(rows, name)]
     return rows.selectExpr(
@@ -82,8 +82,8 @@ def sales_shares(
 ) -> DataFrame:
     """Compute each target's share of the units of its goods, brand, top category and path."""
     rows = materialize(_sales_windows(Shop(spark, data_dir, config), HIERARCHIES))
-    shares = hierarchy.sales_shares(hierarchy.group_totals(rows))
-    return by_window(shares, ["sales_win", *(f"{name}_share" for name in HIERARCHIES)])
+    windows = by_window(hierarchy.group_totals(rows), ["sales_win", *hierarchy.TOTALS])
+    return hierarchy.sales_shares(windows).drop(*hierarchy.TOTALS)
 
 
 def click_share(
@@ -94,8 +94,9 @@ def click_share(
     panel = shop.panel(by_goods=[shop.traffic_pivot(["goods_click"])])
     rows = frames.click_lags(frames.lag_frames(panel, config))
     rows = materialize(rows.selectExpr(*FRAME_KEY, "goods_id", *series_columns(rows, "click_win")))
-    shares = hierarchy.click_share(hierarchy.group_totals(rows, ["goods"]))
-    return by_window(shares, ["click_win", "click_total", "click_share"])
+    totals = hierarchy.group_totals(rows, ["goods"])
+    windows = by_window(totals, ["click_win"], keep=[*FRAME_KEY, "goods_skus"])
+    return hierarchy.click_share(windows).drop("goods_skus")
 
 
 def category_deviation(
@@ -103,10 +104,11 @@ def category_deviation(
 ) -> DataFrame:
     """Measure how far each target's sales windows lie from the mean of its category path."""
     rows = materialize(_sales_windows(Shop(spark, data_dir, config), ["path"]))
-    deviations = hierarchy.category_deviation(hierarchy.group_totals(rows, ["path"]))
-    values = ["sales_win", "path_mean", "path_deviation"]
-    windows = by_window(deviations, values, keep=_WITH_PATH)
-    return windows.select(*FRAME_KEY, "win", "category_path", *values)
+    totals = hierarchy.group_totals(rows, ["path"])
+    windows = by_window(totals, ["sales_win", "path_total"], keep=[*_WITH_PATH, "path_sellers"])
+    return hierarchy.category_deviation(windows).select(
+        *FRAME_KEY, "win", "category_path", "sales_win", "path_mean", "path_deviation"
+    )
 
 
 def category_rank(
@@ -124,8 +126,8 @@ def sales_per_click(
     """Relate each target's sales windows to single weeks of its goods' clicks."""
     shop = Shop(spark, data_dir, config)
     rows = frames.lag_frames(shop.sales_panel(shop.traffic_pivot(["goods_click"])), config)
-    ratios = frames.sales_per_click(frames.click_lags(frames.cumulative_sales(rows)))
-    return by_window(ratios, ["sales_win", "click_win", "sales_per_click"])
+    rows = frames.click_lags(frames.cumulative_sales(rows))
+    return frames.sales_per_click(by_window(rows, ["sales_win", "click_win"]))
 
 
 def window_feature_table(
@@ -135,10 +137,11 @@ def window_feature_table(
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Build and store all 19 window features, for reuse across model experiments."""
-    store = TableStore(spark, output_dir)
+    shop, store = Shop(spark, data_dir, config), TableStore(spark, output_dir)
+    windows = features.window_features(shop.sales_panel(shop.traffic_pivot()), config)
     with store.update(anchor=config.anchor.isoformat()) as update:
-        update.replace(WINDOW_FEATURES, Shop(spark, data_dir, config).window_features())
-    return store.read(WINDOW_FEATURES)
+        update.replace(FEATURE_TABLE, windows)
+    return store.read(FEATURE_TABLE)
 
 
 def model_features(

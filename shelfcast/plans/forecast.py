@@ -6,11 +6,11 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.config import DEFAULT_CONFIG, SCORE, ForecastConfig
+from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.models import boosting
-from shelfcast.models.boosting import DemandModel, training_examples
+from shelfcast.models.boosting import DemandModel
 from shelfcast.models.evaluation import fit_summary
-from shelfcast.operators.features import feature_names
+from shelfcast.operators.features import feature_names, scoring_rows, training_examples
 from shelfcast.operators.horizon import forecast_weeks
 from shelfcast.plans.shop import Shop
 from shelfcast.plans.staging import SALES, TRAFFIC, StagedShop
@@ -135,4 +135,4 @@ def _fit(features: DataFrame, config: ForecastConfig) -> DemandModel:
 
 
 def _score(model: DemandModel, features: DataFrame) -> DataFrame:
-    return boosting.predict_demand(model, features.where(f"frame = '{SCORE}'"))
+    return boosting.predict_demand(model, scoring_rows(features))

@@ -76,7 +76,7 @@ def sku_panel(
 ) -> DataFrame:
     """Join catalog, launch date, prices, weekly sales and weekly traffic onto every target."""
     shop = Shop(spark, data_dir, config)
-    panel = days_on_sale(shop.model_panel(shop.traffic_pivot()), config.frames)
+    panel = days_on_sale(shop.model_panel(TRAFFIC_MEASURES), config.frames)
     weeks = [c for name in ("sales", *TRAFFIC_MEASURES) for c in series_columns(panel, name)]
     return panel.selectExpr(*_CATALOG, *_LAUNCH, LIST_PRICE, PAID_PRICE, "discount", *weeks)
 

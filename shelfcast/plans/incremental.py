@@ -2,20 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.functions.dates import date_literal, time_literal, whole_weeks
+from shelfcast.functions.dates import date_literal, loaded_by, whole_weeks
 from shelfcast.operators.columns import derive
 from shelfcast.operators.loads import HISTORY, WEEKLY_SALES, advance_history, merge_sales_batches
 from shelfcast.plans.shop import Shop
 from shelfcast.sources.store import TableStore
 
-# A day's sales arrive the next night, so an anchor's load is cut off at the end of the next day.
-_LOAD_DELAY = timedelta(days=2)
-
 
 def weekly_sales_upsert(
     spark: SparkSession,
@@ -50,8 +47,6 @@ def advance_sales_window(
     store = TableStore(spark, output_dir)
     if HISTORY not in store:
         last_week = config.anchor - timedelta(weeks=1)
-        cutoff = time_literal(datetime.combine(last_week + _LOAD_DELAY, time.min))
-        known_then = sales.where(f"loaded_at < {cutoff}")
-        advance_history(store, known_then, last_week, config.history_weeks)
+        advance_history(store, sales.where(loaded_by(last_week)), last_week, config.history_weeks)
     advance_history(store, sales, config.anchor, config.history_weeks)
     return store.read(HISTORY)

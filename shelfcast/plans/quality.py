@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.operators import launch, quality
+from shelfcast.operators import diagnostics, launch, quality
 from shelfcast.plans.shop import Shop
 from shelfcast.plans.staging import SALES, TRAFFIC
 from shelfcast.session import concurrently
@@ -52,3 +52,23 @@ def target_coverage(
 def launch_date_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find goods whose traffic implies several launch dates, so that age depends on row order."""
     return launch.launch_date_conflicts(Shop(spark, data_dir).traffic)
+
+
+def demand_classes(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Class each target as smooth, erratic, intermittent or lumpy: easy to hard to forecast."""
+    shop = Shop(spark, data_dir, config)
+    return diagnostics.demand_classes(shop.sales, shop.targets)
+
+
+def stockout_suspects(
+    spark: SparkSession, data_dir: str, lookback_days: int = 28, max_chance: float = 1e-4
+) -> DataFrame:
+    """Find pauses in a SKU's sales that suggest it was sold out rather than unwanted."""
+    return diagnostics.stockout_suspects(Shop(spark, data_dir).sales, lookback_days, max_chance)
+
+
+def traffic_spikes(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:
+    """Find days on which a goods' clicks soared but its carts did not, as happens with robots."""
+    return diagnostics.traffic_spikes(Shop(spark, data_dir).traffic, factor)

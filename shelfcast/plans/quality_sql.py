@@ -86,3 +86,51 @@ WHERE goods_id IS NOT NULL AND launch IS NOT NULL
 GROUP BY goods_id
 HAVING date_count > 1
 """
+
+DEMAND_CLASSES = f"""
+WITH skus AS (
+    SELECT sku_id, count(units) AS selling_weeks,
+        (max(own_week) + 1) / count(units) AS mean_interval,
+        (count(units) * sum(units * units) - sum(units) * sum(units)) / (sum(units) * sum(units))
+            AS size_variation
+    FROM forecast_targets
+    LEFT JOIN (SELECT * FROM ({WEEKLY_SALES}) WHERE own_week >= 0 AND units > 0) USING (sku_id)
+    GROUP BY sku_id)
+SELECT *, coalesce(
+    ['smooth', 'erratic', 'intermittent', 'lumpy']
+        [1 + (size_variation >= 0.49)::INTEGER + 2 * (mean_interval >= 1.32)::INTEGER],
+    'none') AS demand_class
+FROM skus
+"""
+
+STOCKOUT_SUSPECTS = f"""
+WITH sold AS (SELECT * FROM ({DATED_SALES}) WHERE goods_num > 0),
+pauses AS (
+    SELECT sku_id, data_date + 1 AS first_day,
+        (lead(data_date) OVER (PARTITION BY sku_id ORDER BY data_date) - data_date - 1)::INTEGER
+            AS days_out
+    FROM (SELECT DISTINCT sku_id, data_date FROM sold))
+SELECT sku_id, first_day, days_out, count(DISTINCT data_date) AS selling_days,
+    exp(lgamma(29) - lgamma(29 - selling_days)
+        + lgamma(29 - selling_days + days_out) - lgamma(29 + days_out)) AS chance,
+    sum(goods_num) * days_out / 28 AS missed_units
+FROM pauses JOIN sold USING (sku_id)
+WHERE days_out > 0 AND first_day - data_date BETWEEN 1 AND 28
+GROUP BY sku_id, first_day, days_out
+HAVING chance < 1e-4
+"""
+
+TRAFFIC_SPIKES = f"""
+WITH days AS (
+    SELECT goods_id, data_date, sum(coalesce(goods_click, 0))::BIGINT AS clicks,
+        sum(coalesce(cart_click, 0))::BIGINT AS carts, clicks / (greatest(carts, 0) + 1) AS per_cart
+    FROM ({DATED_TRAFFIC})
+    GROUP BY goods_id, data_date),
+usual AS (
+    SELECT goods_id, median(clicks) AS usual_clicks, median(per_cart) AS usual_per_cart
+    FROM days
+    GROUP BY goods_id)
+SELECT goods_id, data_date, clicks AS goods_click, carts AS cart_click, usual_clicks
+FROM days JOIN usual USING (goods_id)
+WHERE clicks >= 10 * greatest(usual_clicks, 1) AND per_cart >= 10 * greatest(usual_per_cart, 1)
+"""

@@ -38,6 +38,14 @@ def rule_backtest(
     return origins.rule_backtest(shop.sales, seasons, last_origin, config)
 
 
+def forecast_revisions(
+    spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Explain how each target's level moved since last week: by late sales or by the new week."""
+    shop = Shop(spark, data_dir, config)
+    return levels.forecast_revisions(shop.sales, shop.targets, config)
+
+
 def forecast_rollup(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:

@@ -7,7 +7,7 @@ from shelfcast.plans.features_sql import (
     SALES_SHARES,
 )
 from shelfcast.plans.history_sql import WEEKLY_SALES
-from shelfcast.plans.shop_sql import TARGET_CATALOG, for_each
+from shelfcast.plans.shop_sql import DATED_SALES, TARGET_CATALOG, for_each
 
 _HORIZONS = range(1, 6)
 HORIZON_FACTORS = "([1, 1.3, 1.7, 2.23125, 0.74375]::DOUBLE[])"
@@ -50,6 +50,26 @@ FROM cells LEFT JOIN outcomes USING (origin, k)
 GROUP BY origin, k
 """
 
+FORECAST_REVISIONS = f"""
+WITH replayed AS (
+    SELECT sku_id, goods_num, loaded_at, origin, own_week - origin AS j
+    FROM (SELECT *, unnest([0, 1]) AS origin FROM ({DATED_SALES}))),
+terms AS (
+    SELECT *, (numerator * goods_num)::DOUBLE AS term
+    FROM replayed JOIN ({LEVEL_NUMERATORS}) USING (j)),
+levels AS (
+    SELECT sku_id,
+        coalesce(sum(term) FILTER (origin = 1 AND loaded_at < TIMESTAMP '2018-03-11'), 0)
+            / {LEVEL_DENOMINATOR} AS previous_level,
+        coalesce(sum(term) FILTER (origin = 1), 0) / {LEVEL_DENOMINATOR} AS restated,
+        coalesce(sum(term) FILTER (origin = 0), 0) / {LEVEL_DENOMINATOR} AS level
+    FROM forecast_targets LEFT JOIN terms USING (sku_id)
+    GROUP BY sku_id)
+SELECT sku_id, previous_level, restated - previous_level AS late_effect,
+    level - restated AS new_week_effect, level
+FROM levels
+"""
+
 FORECAST_ROLLUP = f"""
 SELECT hierarchy, coalesce(id, 'nan') AS group_id, count(*) AS sku_count,
     count(week1) AS forecast_count, {for_each(_HORIZONS, "sum(coalesce(week#, 0)) AS week#")}

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.operators.catalog import sku_catalog, target_goods
 from shelfcast.operators.cleaning import clean_prices, dated_rows
-from shelfcast.operators.features import model_features, window_features
-from shelfcast.operators.launch import launch_date
+from shelfcast.operators.features import model_features
 from shelfcast.operators.panel import sku_panel
-from shelfcast.operators.weekly import sales_pivot, sales_summary, traffic_pivot
+from shelfcast.operators.weekly import sales_pivot, sales_summary, traffic_pivot, traffic_summary
 from shelfcast.sources import schemas
 from shelfcast.sources.inputs import read_table, require_keys
 
@@ -96,20 +95,18 @@ class Shop:
         """The panel with history weeks."""
         return self.panel([self.sales_pivot()], by_goods)
 
-    def model_panel(self, *by_goods: DataFrame) -> DataFrame:
-        """The panel with history weeks, mean prices and launch dates."""
-        summary = sales_summary(self.priced_sales(), self.config.history_weeks)
-        launches = launch_date(self.traffic).select("goods_id", "open_date")
-        return self.panel([summary], [launches, *by_goods])
+    def model_panel(self, traffic_measures: Sequence[str] = ()) -> DataFrame:
+        """The panel with history weeks, mean prices, launch dates and any weekly traffic."""
+        weeks = self.config.history_weeks
+        return self.panel(
+            by_sku=[sales_summary(self.priced_sales(), weeks)],
+            by_goods=[traffic_summary(self.traffic, weeks, traffic_measures)],
+        )
 
     def model_features(self, keep: Sequence[str] = ()) -> DataFrame:
         """The model's training and scoring rows, with any panel columns in `keep`."""
         return model_features(self.model_panel(), self.config, keep)
 
-    def window_features(self) -> DataFrame:
-        """Every window feature by target, frame and window."""
-        return window_features(self.sales_panel(self.traffic_pivot()), self.config)
-
     def check_keys(self) -> None:
         """Stop if the SKU map, the catalog or the targets have a null or repeated key."""
         require_keys(

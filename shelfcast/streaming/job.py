@@ -20,13 +20,15 @@ from shelfcast.sources.store import TableStore, Update
 # A backlog is worked off in micro-batches of this size, so a stop loses little work.
 _DEFAULT_READ_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
 
-# State grows with the catalog, so it is kept on disk unless the session has chosen otherwise.
-_STATE_SETTINGS = {
+# Unless the session has chosen otherwise, state is kept on disk, because it grows with the
+# catalog, and the partitions of a cached micro-batch follow its size.
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 _LAST_BATCH = "last_batch"
@@ -69,7 +71,7 @@ class StreamJob:
 
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(apply_once)
         writer = writer.trigger(**(trigger or {"availableNow": True}))
-        with _state_on_disk(self.rows.sparkSession):
+        with _stream_settings(self.rows.sparkSession):
             return writer.start(checkpointLocation=(store.root / "_checkpoint").path)
 
     def catch_up(self, store: TableStore) -> DataFrame:
@@ -108,11 +110,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they are lent only for that long."""
-    lent = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    lent = [name for name in _STREAM_SETTINGS if spark.conf.get(name, None) is None]
     for name in lent:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, _STREAM_SETTINGS[name])
     try:
         yield
     finally:

@@ -44,6 +44,9 @@ STATEMENTS = {
     quality.key_integrity_report: quality_sql.KEY_INTEGRITY_REPORT,
     quality.target_coverage: quality_sql.TARGET_COVERAGE,
     quality.launch_date_conflicts: quality_sql.LAUNCH_DATE_CONFLICTS,
+    quality.demand_classes: quality_sql.DEMAND_CLASSES,
+    quality.stockout_suspects: quality_sql.STOCKOUT_SUSPECTS,
+    quality.traffic_spikes: quality_sql.TRAFFIC_SPIKES,
     incremental.weekly_sales_upsert: incremental_sql.MERGED_WEEKLY_SALES,
     incremental.advance_sales_window: incremental_sql.ADVANCED_SALES_WINDOW,
     history.clean_prices: history_sql.CLEAN_PRICES,
@@ -74,6 +77,7 @@ STATEMENTS = {
     features.rolling_training_set: features_sql.ROLLING_TRAINING_SET,
     rules.rule_forecast: rules_sql.RULE_FORECAST,
     rules.rule_backtest: rules_sql.RULE_BACKTEST,
+    rules.forecast_revisions: rules_sql.FORECAST_REVISIONS,
     rules.forecast_rollup: rules_sql.FORECAST_ROLLUP,
     rules.cold_start_levels: rules_sql.COLD_START_LEVELS,
     rules.top_down_levels: rules_sql.TOP_DOWN_LEVELS,

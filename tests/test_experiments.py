@@ -9,8 +9,17 @@ import pytest
 from shelfcast import TreeParams
 from shelfcast.errors import ModelError
 from shelfcast.models import boosting, evaluation
-from shelfcast.plans import experiments, features_sql
-from tests.support import by_sku, rank_correlation, sale, sql_frame, write_shop
+from shelfcast.plans import backtest, experiments, features_sql, rules_sql
+from tests.odd_shop import odd_tables
+from tests.support import (
+    assert_matches_sql,
+    by_sku,
+    rank_correlation,
+    sale,
+    sql_frame,
+    visit,
+    write_shop,
+)
 
 FEATURES = ["signal", "gap", "noise", "constant"]
 
@@ -124,3 +133,22 @@ def test_direct_forecasts_follow_recent_sales(spark, medium_dir, quick):
     result = by_sku(experiments.direct_horizon_forecast(spark, medium_dir, quick))
     recent = result.pop("sales_win_8")
     assert pd.Series(rank_correlation(result[week], recent) for week in result).min() > 0.5
+
+
+def test_the_backtest_of_the_rule_is_its_newest_replay(spark, odd_dir):
+    result = backtest.forecast_backtest(spark, odd_dir, methods=["rule"]).drop("method")
+    replays = f"SELECT * EXCLUDE (origin_week) FROM ({rules_sql.RULE_BACKTEST})"
+    assert_matches_sql(result, f"{replays} WHERE origin_week = 11", odd_dir)
+
+
+def test_no_backtested_method_sees_the_weeks_it_is_judged_on(spark, odd_dir, tmp_path, quick):
+    tables = odd_tables()
+    tables["goods_sale"] += [sale("s0", week, 1000, paid="999") for week in range(11)]
+    tables["goods_daily"] += [visit(-100 - week, "g0", week, clicks=10**6) for week in range(11)]
+    before, after = (
+        backtest.forecast_backtest(spark, data_dir, quick).orderBy("method", "horizon").toPandas()
+        for data_dir in (odd_dir, write_shop(tmp_path, **tables))
+    )
+    assert set(before.method) == set(backtest.METHODS) and before.sku_count.nunique() == 1
+    assert (after.actual_units - before.actual_units == 1000).all()
+    assert np.allclose(after.forecast_units, before.forecast_units)
