@@ -111,6 +111,11 @@ class ForecastConfig:
         """Numbers of the forecast weeks, from 1."""
         return range(1, len(self.horizon_factors) + 1)
 
+    @property
+    def reach(self) -> int:
+        """Distance from the newest known week to the last forecast week."""
+        return self.weeks_ahead(self.horizons[-1])
+
     @property
     def forecast_columns(self) -> list[str]:
         """Column names of the forecast weeks."""

@@ -1,6 +1,7 @@
 """Typed values from exported text. Text that cannot be read gives null, never an error."""
 
 PRICE_TYPE = "decimal(18,4)"
+TICKS_PER_UNIT = 10_000
 
 
 def date_number(text: str) -> str:
@@ -35,6 +36,23 @@ def price(text: str) -> str:
     return f"CASE WHEN {is_decimal} THEN try_cast({digits} AS {PRICE_TYPE}) END"
 
 
+def price_ticks(text: str) -> str:
+    """A `price` in whole ten-thousandths, as a double.
+
+    Whole numbers add up exactly in any order, like decimals but at half the cost per row. Short
+    prices, which are nearly all, convert exactly without becoming a decimal first.
+    """
+    is_short = _matches(text, r"[0-9]{1,9}+(?:\.[0-9]{1,4}+)?")
+    by_decimal = f"double({price(text)} * {TICKS_PER_UNIT})"
+    return f"if({is_short}, rint(double({text}) * {TICKS_PER_UNIT}), {by_decimal})"
+
+
+def mean_price(text: str) -> str:
+    """The mean of a group's readable prices; null if it has none."""
+    ticks = price_ticks(text)
+    return f"try_divide(sum({ticks}) / {TICKS_PER_UNIT}, count({ticks}))"
+
+
 def is_bad_price(text: str) -> str:
     """Whether a price holds unreadable text, as opposed to being absent or blank."""
     return f"coalesce({price_digits(text)} != '' AND ({price(text)}) IS NULL, false)"

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -38,6 +38,24 @@ def dated_rows(raw_facts: DataFrame, anchor: date) -> DataFrame:
     return week_bucket(parse_dates(raw_facts).where("data_date IS NOT NULL"), anchor)
 
 
+def within_weeks(
+    raw_facts: DataFrame, anchor: date, newest: int, oldest: int | None = None
+) -> DataFrame:
+    """`dated_rows` of the weeks from `newest` back to `oldest`, or to the start of history.
+
+    The filter is put on the date text, where it reaches the scan. Listing the days lets Parquet
+    skip a block by its dictionary even if malformed dates have spoiled its minimum and maximum.
+    """
+
+    def text(days_before_anchor: int) -> str:
+        return f"'{anchor - timedelta(days=days_before_anchor):%Y%m%d}'"
+
+    wanted = f"<= {text(7 * newest)}"
+    if oldest is not None:
+        wanted = f"IN ({', '.join(map(text, range(7 * newest, 7 * oldest + 7)))})"
+    return dated_rows(raw_facts.where(f"data_date {wanted}"), anchor)
+
+
 def clean_prices(
     sales: DataFrame, columns: Sequence[str] = PRICES, strict: bool = False
 ) -> DataFrame:

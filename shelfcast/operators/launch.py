@@ -10,33 +10,43 @@ from shelfcast.config import Frame
 from shelfcast.functions.dates import days_before
 from shelfcast.operators.columns import aggregate, derive
 
+# The columns of a traffic row that date a launch, and the date that they imply.
+LAUNCH_COLUMNS = ("data_date", "onsale_days")
 IMPLIED_LAUNCH = "date_sub(data_date, onsale_days)"
 
 
+def first_row(order_by: str, columns: Sequence[str]) -> dict[str, str]:
+    """Aggregates that pick `columns` of a group's lowest row by the unique column `order_by`."""
+    return {order_by: f"min({order_by})", **{c: f"min_by({c}, {order_by})" for c in columns}}
+
+
 def first_row_per_key(
     rows: DataFrame, key: str, order_by: str, columns: Sequence[str], **aggregates: str
 ) -> DataFrame:
-    """For each non-null key, `columns` of its row that is lowest in the unique column `order_by`.
+    """The `first_row` of each non-null key, and any further `aggregates` over all of its rows.
 
     This is an aggregate rather than a window, so only one row per key and task is shuffled, and
-    it works on a stream. Further `aggregates` are taken over all rows of the key.
+    it works on a stream.
     """
-    first = {order_by: f"min({order_by})", **{c: f"min_by({c}, {order_by})" for c in columns}}
-    return aggregate(rows.where(f"{key} IS NOT NULL"), [key], **first, **aggregates)
+    keyed = rows.where(f"{key} IS NOT NULL")
+    return aggregate(keyed, [key], **first_row(order_by, columns), **aggregates)
 
 
 def launch_date(traffic: DataFrame, **aggregates: str) -> DataFrame:
-    """Each goods' first row in file order, the `open_date` it implies, and the date `last_seen`.
+    """Each goods' first row in file order, the `open_date` it implies, and further `aggregates`.
 
     If that row has no `onsale_days`, the launch is unknown: later rows may follow a relisting.
     """
-    of_first_row = ["data_date", "onsale_days"]
-    first = first_row_per_key(
-        traffic, "goods_id", "line_no", of_first_row, last_seen="max(data_date)", **aggregates
-    )
+    first = first_row_per_key(traffic, "goods_id", "line_no", LAUNCH_COLUMNS, **aggregates)
     return derive(first, open_date=IMPLIED_LAUNCH)
 
 
+def listing_span(traffic: DataFrame) -> DataFrame:
+    """Each goods' `open_date`, the line that it comes from, and the day it was `last_seen`."""
+    launches = launch_date(traffic, last_seen="max(data_date)")
+    return launches.select("goods_id", "line_no", "open_date", "last_seen")
+
+
 def days_on_sale(rows: DataFrame, frames: Sequence[Frame]) -> DataFrame:
     """Add `onsale_<frame>`: product age on each frame's day, negative before the launch."""
     return derive(rows, **{f"onsale_{f.name}": days_before(f.as_of, "open_date") for f in frames})

@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shelfcast.errors import StoreError
+from shelfcast.functions.arithmetic import total
 from shelfcast.operators.cleaning import dated_rows
 from shelfcast.operators.columns import aggregate, derive, series
 from shelfcast.operators.deliveries import (
@@ -36,62 +37,60 @@ HISTORY = "history"
 AFTER_ANCHOR = "after_anchor"
 VERSIONS = "versions"
 
-_APPLIED = "applied_batches"
+APPLIED_BATCHES = "applied_batches"
+LOADED_UNTIL = "loaded_until"
+
+_MERGED_TOTALS = {
+    "units": "sum(units)",
+    "row_count": "sum(row_count)",
+    "last_batch": "max(last_batch)",
+}
 
 
 def merge_sales_batches(store: TableStore, sales: DataFrame) -> None:
-    """Add dated sales to the stored weekly totals, one numbered `batch` after another.
+    """Add dated sales to the stored weekly totals, one `batch` after another.
 
-    A batch that was applied before is skipped. It must have been complete then: if it now has a
-    different number of rows, the job stops rather than lose them.
+    Batch numbers must rise with `loaded_at`. Only rows that arrived after the store's latest are
+    used, so a batch that is offered again adds nothing, and one that has grown is topped up.
     """
     totals = aggregate(
-        sales.where("sku_id IS NOT NULL"),
-        ["sku_id", "own_week", "batch"],
-        units="coalesce(sum(goods_num), 0)",
+        _not_yet_loaded(store, sales).where("sku_id IS NOT NULL"),
+        ["batch", "sku_id", "own_week"],
+        units=total("goods_num"),
         row_count="count(*)",
-    ).selectExpr("sku_id", "own_week", "units", "row_count", "batch AS last_batch")
+        loaded_at="max(loaded_at)",
+    ).withColumnRenamed("batch", "last_batch")
+    columns = ["sku_id", "own_week", *_MERGED_TOTALS]
+
     # One pass over the sales serves all batches, and each merge then reads only its own.
     offered = TableStore(store.spark)
     with offered.update() as update:
         update.replace_parts(WEEKLY_SALES, totals, "last_batch")
-    sizes = aggregate(offered.read(WEEKLY_SALES), ["last_batch"], rows="sum(row_count)")
+    batches = aggregate(offered.read(WEEKLY_SALES), ["last_batch"], until="string(max(loaded_at))")
 
+    for batch, loaded_until in sorted(batches.collect()):
+        applied = sorted({*store.notes.get(APPLIED_BATCHES, []), batch})
+        changes = offered.read(WEEKLY_SALES, [batch]).select(*columns)
+        with store.update(**{APPLIED_BATCHES: applied, LOADED_UNTIL: loaded_until}) as update:
+            merge_weeks(update, WEEKLY_SALES, changes, "sku_id", **_MERGED_TOTALS)
     if WEEKLY_SALES not in store:
-        with store.update(**{_APPLIED: {}}) as update:
-            update.declare(WEEKLY_SALES, totals)
-    for batch, rows in sorted(sizes.collect()):
-        applied = store.notes[_APPLIED]
-        if str(batch) not in applied:
-            with store.update(**{_APPLIED: {**applied, str(batch): rows}}) as update:
-                merge_weeks(
-                    update,
-                    WEEKLY_SALES,
-                    offered.read(WEEKLY_SALES, [batch]),
-                    "sku_id",
-                    units="sum(units)",
-                    row_count="sum(row_count)",
-                    last_batch="max(last_batch)",
-                )
-        elif applied[str(batch)] != rows:
-            raise StoreError(f"batch {batch} was applied with {applied[str(batch)]} of {rows} rows")
+        with store.update() as update:
+            update.declare(WEEKLY_SALES, like=totals.select(*columns))
 
 
 def advance_history(store: TableStore, raw_sales: DataFrame, anchor: date, weeks: int) -> None:
     """Move the stored weekly columns on to `anchor`, adding the sales loaded since the last move.
 
-    The store remembers the latest `loaded_at` that it has taken in, and only later rows are read.
     Sales dated after the anchor wait in a side table until their week has come. Asking again for
     the anchor that the store has reached changes nothing.
     """
     shift = _weeks_to_shift(store, anchor) if HISTORY in store else None
     if shift == 0:
         return
-    if loaded_until := store.notes.get("loaded_until"):
-        raw_sales = raw_sales.where(f"loaded_at > TIMESTAMP_NTZ '{loaded_until}'")
-    sales = derive(dated_rows(raw_sales, anchor), own_week=f"least(own_week, {weeks})")
+    sales = dated_rows(_not_yet_loaded(store, raw_sales), anchor)
+    sales = derive(sales, own_week=f"least(own_week, {weeks})")
     load = materialize(weekly_sales(sales, loaded_at="max(loaded_at)"))
-    loaded_until = load.selectExpr("string(max(loaded_at))").first()[0] or loaded_until
+    loaded_until = load.selectExpr("string(max(loaded_at))").first()[0]
 
     weekly = load.selectExpr("sku_id", "own_week", "units AS goods_num")
     if shift is None:
@@ -100,7 +99,8 @@ def advance_history(store: TableStore, raw_sales: DataFrame, anchor: date, weeks
         waiting = derive(store.read(AFTER_ANCHOR), own_week=f"own_week + {shift}")
         weekly = weekly.unionByName(waiting)
         history = _shifted_history(store.read(HISTORY), weekly, shift)
-    with store.update(anchor=anchor.isoformat(), loaded_until=loaded_until) as update:
+    with store.update(anchor=anchor.isoformat()) as update:
+        update.notes[LOADED_UNTIL] = loaded_until or store.notes.get(LOADED_UNTIL)
         update.replace(HISTORY, history.selectExpr("sku_id", "status", "* EXCEPT (sku_id, status)"))
         update.replace(AFTER_ANCHOR, weekly.where("own_week < 0"))
 
@@ -123,21 +123,29 @@ def merge_deliveries(store: TableStore, deliveries: DataFrame) -> None:
     sales = records.where(f"outcome = '{SALES}'").select(*DELIVERY_COLUMNS, *SALE_COLUMNS)
     bad_lines = records.where(f"outcome = '{BAD_LINES}'").select(*OUTCOME_COLUMNS[BAD_LINES])
     rejected = verdicts.where("reason IS NOT NULL")
-    versions = stored.join(winners, "file_name", "left_anti").union(winners.drop("replaces_at"))
+    versions = winners.drop("replaces_at")
 
-    touched = []
+    part, touched = _delivery_part("loaded_at"), []
     if VERSIONS in store:
-        touched = touched_parts(winners, _delivery_part("loaded_at"), _delivery_part("replaces_at"))
-        names = Lookup(winners.select("file_name"), ["file_name"])
-        sales = sales.unionByName(names.join(store.read(SALES, touched), "left_anti"))
+        touched = touched_parts(winners, part, _delivery_part("replaces_at"))
+        replaced = Lookup(winners.select("file_name"), ["file_name"])
+        sales = sales.union(replaced.join(store.read(SALES, touched), "left_anti"))
+        kept_versions = replaced.join_balanced(store.read(VERSIONS, touched), "left_anti")
+        versions = versions.union(kept_versions)
         rejected = rejected.join(store.read(REJECTED_FILES), list(DELIVERY_COLUMNS), "left_anti")
     with store.update() as update:
-        update.replace_parts(SALES, sales, _delivery_part("loaded_at"), touched)
-        update.replace(VERSIONS, versions)
+        update.replace_parts(SALES, sales, part, touched)
+        update.replace_parts(VERSIONS, versions, part, touched)
         update.append(BAD_LINES, bad_lines)
         update.append(REJECTED_FILES, rejected)
 
 
+def _not_yet_loaded(store: TableStore, sales: DataFrame) -> DataFrame:
+    """The rows that arrived after the latest one that the store has taken in."""
+    until = store.notes.get(LOADED_UNTIL)
+    return sales.where(f"loaded_at > TIMESTAMP_NTZ '{until}'") if until else sales
+
+
 def _weeks_to_shift(store: TableStore, anchor: date) -> int:
     weeks, days = divmod((anchor - date.fromisoformat(store.notes["anchor"])).days, 7)
     if days or weeks < 0:

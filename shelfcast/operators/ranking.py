@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.columns import aggregate, derive
+from shelfcast.sources.scratch import materialize
 
 # Bands per unit of a value's natural logarithm: a band spans values within 1.6% of each other,
 # and all 64-bit numbers together fall into fewer than 6,000 bands.
@@ -25,7 +26,8 @@ def cumulative_counts(
     group = ", ".join(keys)
     present = rows.where(f"{value} IS NOT NULL")
     band = f"floor(sign({value}) * log1p(abs({value})) * {_BAND_DENSITY})"
-    values = derive(aggregate(present, [*keys, value], equal=f"sum({weight})"), band=band)
+    values = materialize(aggregate(present, [*keys, value], equal=f"sum({weight})"))
+    values = derive(values, band=band)
     bands = aggregate(values, [*keys, "band"], size="sum(equal)").selectExpr(
         *keys,
         "band",

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.functions.arithmetic import exact_mean, ratio, total
+from shelfcast.functions.arithmetic import ratio, total
 from shelfcast.functions.dates import days_before, whole_weeks
+from shelfcast.functions.parsing import mean_price
 from shelfcast.functions.series_kernels import amplitudes
 from shelfcast.operators.catalog import or_unknown, sku_catalog, with_catalog
 from shelfcast.operators.columns import aggregate, derive, unstack
@@ -64,11 +65,10 @@ def path_leaders(sku_units: DataFrame, catalog: DataFrame, places: int) -> DataF
 
 
 def top_skus_per_category(
-    sales: DataFrame, targets: DataFrame, catalog: DataFrame, weeks: int, places: int
+    sales: DataFrame, targets: DataFrame, catalog: DataFrame, places: int
 ) -> DataFrame:
-    """Each path's best-selling targets of the newest `weeks`, among those with positive units."""
-    recent = sales.where(f"own_week BETWEEN 0 AND {weeks - 1}")
-    sellers = aggregate(recent, ["sku_id"], units="sum(goods_num)").where("units > 0")
+    """Each path's best-selling targets in `sales`, among those with positive units."""
+    sellers = aggregate(sales, ["sku_id"], units="sum(goods_num)").where("units > 0")
     return path_leaders(sellers.join(targets, "sku_id"), catalog, places).selectExpr(
         "category_path", "place", "sku_id", "units", f"{ratio('units', 'path_units')} AS path_share"
     )
@@ -103,8 +103,7 @@ def season_horizon_factors(
         "base": total("goods_num", f"own_week IN ({WEEKS_PER_YEAR}, {WEEKS_PER_YEAR + 1})"),
         **{name: total("goods_num", f"own_week = {week}") for name, week in weeks.items()},
     }
-    last_year = sales.where(f"own_week >= {min(weeks.values())}")
-    skus = aggregate(last_year, ["sku_id"], first_week="max(own_week)", **sums)
+    skus = aggregate(sales, ["sku_id"], first_week="max(own_week)", **sums)
     used = skus.where(f"first_week >= {WEEKS_PER_YEAR}").join(catalog, "sku_id")
     seasons = aggregate(
         used.where("goods_season IS NOT NULL"),
@@ -123,9 +122,9 @@ def season_horizon_factors(
     )
 
 
-def price_response(priced_sales: DataFrame, catalog: DataFrame) -> DataFrame:
+def price_response(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Price elasticity by top category: log weekly units on log price, within each SKU."""
-    weekly = weekly_sales(priced_sales, price=exact_mean(PAID_PRICE))
+    weekly = weekly_sales(sales, price=mean_price(PAID_PRICE))
     skus = aggregate(
         derive(weekly.where("units > 0 AND price > 0"), x="ln(price)", y="ln(units)"),
         ["sku_id"],

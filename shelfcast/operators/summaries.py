@@ -70,7 +70,7 @@ def price_quantiles(sales: DataFrame, catalog: DataFrame, percents: Sequence[int
     placed = categories.join(by_sku, spread_by=PAID_PRICE)
     placed = derive(placed, cat_level1_id=or_unknown("cat_level1_id"))
     texts = aggregate(placed, ["cat_level1_id", PAID_PRICE], sales="sum(sales)")
-    prices = materialize(clean_prices(texts, [PAID_PRICE]).drop("bad_price"))
+    prices = clean_prices(texts, [PAID_PRICE])
     counts = cumulative_counts(prices, ["cat_level1_id"], PAID_PRICE, weight="sales")
     rank = "greatest((pct * group_size + 99) div 100, 1)"
     return (

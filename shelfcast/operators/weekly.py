@@ -1,7 +1,7 @@
 """Dated fact rows summed into weeks, as rows or as one column per week.
 
-Each operator is a single hash aggregate. Tasks combine their own rows before the shuffle, so a
-best seller costs no more to shuffle than any other SKU, and each operator also runs on a stream.
+Tasks combine their own rows before the shuffle, so a best seller costs no more to shuffle than
+any other SKU. Each operator also runs on a stream.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfcast.functions.arithmetic import exact_mean, total
+from shelfcast.functions.arithmetic import total
+from shelfcast.functions.parsing import mean_price
 from shelfcast.operators.columns import aggregate, derive
-from shelfcast.operators.launch import launch_date
+from shelfcast.operators.launch import LAUNCH_COLUMNS, first_row, launch_date
 from shelfcast.sources.schemas import LIST_PRICE, PAID_PRICE, TRAFFIC_MEASURES
 
-_MEAN_PRICES = {column: exact_mean(column) for column in (LIST_PRICE, PAID_PRICE)}
+_MEAN_PRICES = {column: mean_price(column) for column in (LIST_PRICE, PAID_PRICE)}
 
 
 def weekly_sales(sales: DataFrame, **aggregates: str) -> DataFrame:
@@ -45,12 +46,13 @@ def traffic_pivot(
     traffic: DataFrame, weeks: int, measures: Sequence[str] = TRAFFIC_MEASURES
 ) -> DataFrame:
     """`<measure>_0` onwards for each goods with a row in any week."""
-    return aggregate(_with_goods(traffic), ["goods_id"], **_traffic_by_week(measures, weeks))
+    weekly = _condensed(_with_goods(traffic), weeks, measures)
+    return aggregate(weekly, ["goods_id"], **_traffic_by_week(measures, weeks))
 
 
-def mean_prices(priced_sales: DataFrame) -> DataFrame:
+def mean_prices(sales: DataFrame) -> DataFrame:
     """Each SKU's mean list price and mean paid price over its rows, not weighted by units."""
-    return aggregate(_with_sku(priced_sales), ["sku_id"], **_MEAN_PRICES)
+    return aggregate(_with_sku(sales), ["sku_id"], **_MEAN_PRICES)
 
 
 def price_discount(prices: DataFrame) -> DataFrame:
@@ -58,15 +60,29 @@ def price_discount(prices: DataFrame) -> DataFrame:
     return derive(prices, discount=f"{LIST_PRICE} - {PAID_PRICE}")
 
 
-def sales_summary(priced_sales: DataFrame, weeks: int) -> DataFrame:
+def sales_summary(sales: DataFrame, weeks: int) -> DataFrame:
     """`sales_pivot`, `mean_prices` and the discount from a single pass over the sales."""
-    return price_discount(sales_pivot(priced_sales, weeks, **_MEAN_PRICES))
+    return price_discount(sales_pivot(sales, weeks, **_MEAN_PRICES))
 
 
 def traffic_summary(traffic: DataFrame, weeks: int, measures: Sequence[str]) -> DataFrame:
     """`traffic_pivot` and each goods' `open_date` from a single pass over the traffic."""
     sums = _traffic_by_week(measures, weeks)
-    return launch_date(traffic, **sums).selectExpr("goods_id", "open_date", *sums)
+    weekly = _condensed(traffic, weeks, measures, **first_row("line_no", LAUNCH_COLUMNS))
+    return launch_date(weekly, **sums).selectExpr("goods_id", "open_date", *sums)
+
+
+def _condensed(traffic: DataFrame, weeks: int, measures: Sequence[str], **keep: str) -> DataFrame:
+    """Traffic summed by week and brought together by goods, if its pivot is going to be wide.
+
+    A large export is in date order, so a task meets most goods only once. Pivoting several
+    measures straight away would shuffle dozens of partial sums for every daily row.
+    """
+    if len(measures) < 2 or traffic.isStreaming:
+        return traffic
+    days = derive(traffic, own_week=f"least(own_week, {weeks})")
+    sums = {measure: f"sum({measure})" for measure in measures}
+    return aggregate(days, ["goods_id", "own_week"], **sums, **keep).repartition("goods_id")
 
 
 def _traffic_by_week(measures: Sequence[str], weeks: int) -> dict[str, str]:

@@ -38,7 +38,8 @@ def season_horizon_factors(
 ) -> DataFrame:
     """Estimate from last year how each season code's demand moves in the forecast weeks."""
     shop = Shop(spark, data_dir, config)
-    return reports.season_horizon_factors(shop.sales, shop.catalog(), config)
+    last_year = shop.sales_within(reports.WEEKS_PER_YEAR - config.reach)
+    return reports.season_horizon_factors(last_year, shop.catalog(), config)
 
 
 def demand_shape_clusters(

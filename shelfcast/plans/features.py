@@ -167,7 +167,7 @@ def rolling_training_set(
 ) -> DataFrame:
     """Turn the whole year into examples whose features see nothing after their origin."""
     shop = Shop(spark, data_dir, config)
-    return origins.rolling_training_set(shop.priced_sales(), shop.targets, label_weeks, config)
+    return origins.rolling_training_set(shop.sales, shop.targets, label_weeks, config)
 
 
 def _sales_windows(shop: Shop, hierarchies: Sequence[str]) -> DataFrame:

@@ -68,7 +68,7 @@ def traffic_pivot(
 
 def mean_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute every SKU's mean list price, mean paid price and discount over all its sales."""
-    return weekly.price_discount(weekly.mean_prices(Shop(spark, data_dir).priced_sales()))
+    return weekly.price_discount(weekly.mean_prices(Shop(spark, data_dir).sales))
 
 
 def sku_panel(

@@ -26,9 +26,8 @@ def top_skus_per_category(
 ) -> DataFrame:
     """List each category path's best-selling targets of the newest weeks."""
     shop = Shop(spark, data_dir, config)
-    return reports.top_skus_per_category(
-        shop.sales, shop.targets, shop.catalog(), config.lags, places
-    )
+    recent = shop.sales_within(0, config.lags - 1)
+    return reports.top_skus_per_category(recent, shop.targets, shop.catalog(), places)
 
 
 def launch_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def price_response(
 ) -> DataFrame:
     """Estimate by top category how strongly a SKU's weekly units react to its paid price."""
     shop = Shop(spark, data_dir, config)
-    return reports.price_response(shop.priced_sales(), shop.catalog())
+    return reports.price_response(shop.sales, shop.catalog())
 
 
 def sales_spectrum(
@@ -50,7 +49,8 @@ def sales_spectrum(
 ) -> DataFrame:
     """Measure weekly and longer cycles in each category path's daily units of the newest year."""
     shop = Shop(spark, data_dir, config)
-    return reports.sales_spectrum(shop.sales, shop.catalog(), config.anchor)
+    year = shop.sales_within(0, reports.WEEKS_PER_YEAR - 1)
+    return reports.sales_spectrum(year, shop.catalog(), config.anchor)
 
 
 def approx_selling_skus(

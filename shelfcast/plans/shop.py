@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.operators.catalog import sku_catalog, target_goods
-from shelfcast.operators.cleaning import clean_prices, dated_rows
+from shelfcast.operators.cleaning import dated_rows, within_weeks
 from shelfcast.operators.features import model_features
 from shelfcast.operators.panel import sku_panel
 from shelfcast.operators.weekly import sales_pivot, sales_summary, traffic_pivot, traffic_summary
@@ -61,9 +61,9 @@ class Shop:
         """The validly dated traffic, with its week."""
         return dated_rows(self.raw_traffic, self.config.anchor)
 
-    def priced_sales(self) -> DataFrame:
-        """`sales` with prices as numbers."""
-        return clean_prices(self.sales)
+    def sales_within(self, newest: int, oldest: int | None = None) -> DataFrame:
+        """The sales of some weeks, read so that the scan can skip the others."""
+        return within_weeks(self.raw_sales, self.config.anchor, newest, oldest)
 
     def catalog(self) -> DataFrame:
         """Every catalogued SKU with its goods' attributes."""
@@ -99,7 +99,7 @@ class Shop:
         """The panel with history weeks, mean prices, launch dates and any weekly traffic."""
         weeks = self.config.history_weeks
         return self.panel(
-            by_sku=[sales_summary(self.priced_sales(), weeks)],
+            by_sku=[sales_summary(self.sales, weeks)],
             by_goods=[traffic_summary(self.traffic, weeks, traffic_measures)],
         )
 

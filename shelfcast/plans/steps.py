@@ -61,8 +61,7 @@ def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def launch_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show when each goods, target or not, was launched and when it last had traffic."""
-    launches = launch.launch_date(Shop(spark, data_dir).traffic)
-    return launches.select("goods_id", "line_no", "open_date", "last_seen")
+    return launch.listing_span(Shop(spark, data_dir).traffic)
 
 
 def days_on_sale(
@@ -84,7 +83,7 @@ def category_path(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the mean prices and the discount that the model sees for each target."""
     shop = Shop(spark, data_dir)
-    prices = shop.targets.join(weekly.mean_prices(shop.priced_sales()), "sku_id", "left")
+    prices = shop.targets.join(weekly.mean_prices(shop.sales), "sku_id", "left")
     return weekly.price_discount(prices)
 
 

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Lets a task write staged and quarantined rows side by side, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.functions.arithmetic import exact_mean
+from shelfcast.functions.parsing import mean_price
 from shelfcast.operators import levels, weekly
 from shelfcast.operators.cleaning import clean_prices, dated_rows
 from shelfcast.operators.joins import Lookup
@@ -33,8 +33,8 @@ def stage_sales(
 
 def weekly_sales(raw_sales: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> StreamJob:
     """Keep each SKU's weekly units, row count and mean paid price."""
-    sales = clean_prices(dated_rows(raw_sales, config.anchor), [PAID_PRICE])
-    totals = weekly.weekly_sales(sales, row_count="count(*)", goods_price=exact_mean(PAID_PRICE))
+    sales = dated_rows(raw_sales, config.anchor)
+    totals = weekly.weekly_sales(sales, row_count="count(*)", goods_price=mean_price(PAID_PRICE))
     return upserting(totals, "weekly_sales", ["sku_id", "own_week"])
 
 

@@ -10,7 +10,7 @@ from shelfcast.operators.cleaning import dated_rows
 from shelfcast.operators.columns import aggregate
 from shelfcast.operators.frames import TRAFFIC_WINDOWS, by_window, traffic_windows
 from shelfcast.operators.joins import Lookup
-from shelfcast.operators.launch import launch_date
+from shelfcast.operators.launch import listing_span
 from shelfcast.operators.stored import merge_weeks
 from shelfcast.operators.weekly import traffic_pivot
 from shelfcast.sources.store import Update
@@ -35,8 +35,7 @@ def target_traffic(
 
 def launch_dates(raw_traffic: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> StreamJob:
     """Keep each goods' launch date, correcting it when an earlier line of the export arrives."""
-    launches = launch_date(dated_rows(raw_traffic, config.anchor))
-    launches = launches.select("goods_id", "line_no", "open_date", "last_seen")
+    launches = listing_span(dated_rows(raw_traffic, config.anchor))
     return upserting(launches, "launch_dates", ["goods_id"])
 
 

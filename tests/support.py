@@ -102,7 +102,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         kinds = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, kinds, strict=True))
+        columns = list(zip(expected.columns, kinds, strict=True))
+        assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
         assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from shelfcast import DEFAULT_CONFIG
 from shelfcast.errors import StoreError
-from shelfcast.operators.loads import HISTORY, WEEKLY_SALES, advance_history
+from shelfcast.operators.loads import APPLIED_BATCHES, HISTORY, WEEKLY_SALES, advance_history
 from shelfcast.plans import history, incremental, incremental_sql
 from shelfcast.plans.shop import Shop
 from shelfcast.sources.store import TableStore
@@ -37,17 +37,18 @@ def test_restarts_apply_nothing_twice(spark, small_dir, tmp_path, job, statement
     assert_matches_sql(job(spark, small_dir, tmp_path), statement, small_dir)
 
 
-def test_a_batch_rewrites_only_its_own_weeks_and_must_be_complete(spark, tmp_path):
+def test_a_batch_rewrites_only_its_own_weeks_and_may_grow(spark, tmp_path):
     def load(sales):
         data_dir = write_shop(tmp_path / "in", goods_sale=sales)
-        incremental.weekly_sales_upsert(spark, data_dir, tmp_path / "out")
+        merged = incremental.weekly_sales_upsert(spark, data_dir, tmp_path / "out")
+        assert_matches_sql(merged, incremental_sql.MERGED_WEEKLY_SALES, data_dir)
         return set(TableStore(spark, tmp_path / "out").paths(WEEKLY_SALES))
 
     initial = [sale("a", week, loaded=datetime(2018, 3, 1)) for week in (2, 20, 40)]
-    late = sale("a", 2, loaded=datetime(2018, 3, 5))
-    assert len(load(initial) & load([*initial, late])) == 2
-    with pytest.raises(StoreError, match="batch 1 was applied with 1 of 2 rows"):
-        load([*initial, late, late])
+    late = [sale("a", 2, loaded=datetime(2018, 3, day)) for day in (5, 6, 20)]
+    assert len(load(initial) & load(initial + late[:1])) == 2
+    load(initial + late)
+    assert TableStore(spark, tmp_path / "out").notes[APPLIED_BATCHES] == [0, 1, 3]
 
 
 def test_the_history_can_advance_again_and_by_several_weeks(spark, odd_dir, tmp_path):

@@ -8,7 +8,9 @@ from decimal import ROUND_HALF_UP, Context, Decimal
 import pytest
 from pyspark.errors import PySparkException
 
+from shelfcast.functions.parsing import price_ticks
 from shelfcast.operators.cleaning import clean_prices, parse_dates, week_bucket
+from shelfcast.operators.columns import derive
 from tests.odd_shop import BAD_DATES, PRICES
 from tests.support import ANCHOR, settings
 
@@ -70,9 +72,11 @@ def test_prices_are_plain_decimals(spark):
     rng = random.Random(1)
     values = ["".join(rng.choices("0123456789955..,, -", k=rng.randint(1, 9))) for _ in range(3000)]
     values += [*PRICES, "0" * 60 + "1", "0.00004" + "9" * 60, "9" * 60, "99999999999999.99994"]
-    rows = clean_prices(texts(spark, values, "price"), ["price"]).collect()
-    for text, price, is_bad in rows:
+    values += [f"{rng.randrange(10**9)}.{rng.randrange(10**4):04}" for _ in range(1000)]
+    rows = derive(texts(spark, values, "price"), ticks=price_ticks("price"))
+    for text, price, ticks, is_bad in clean_prices(rows, ["price"]).collect():
         assert price == python_price(text), text
+        assert ticks == (None if price is None else float(price * 10_000)), text
         assert is_bad == (price is None and bool((text or "").replace(",", "").strip(" "))), text
 
 
