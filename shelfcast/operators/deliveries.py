@@ -14,11 +14,11 @@ DELIVERY_COLUMNS = ("file_name", "file_id", "loaded_at")
 SALE_COLUMNS = ("data_date", "sku_id", "goods_num", *PRICES)
 
 # What a record can turn out to be, and the columns that describe each.
-SALES = "sales"
+GOOD_LINES = "sales"
 BAD_LINES = "bad_lines"
 REJECTED_FILES = "rejected_files"
 OUTCOME_COLUMNS = {
-    SALES: ("file_id", *SALE_COLUMNS),
+    GOOD_LINES: ("file_id", *SALE_COLUMNS),
     BAD_LINES: ("file_id", "line_no", "line", "reason"),
     REJECTED_FILES: (*DELIVERY_COLUMNS, "reason"),
 }
@@ -63,7 +63,7 @@ def read_records(files: DataFrame) -> DataFrame:
     END"""
     return derive(dated, reason=reason).selectExpr(
         f"""CASE
-            WHEN reason IS NULL THEN '{SALES}'
+            WHEN reason IS NULL THEN '{GOOD_LINES}'
             WHEN line IS NULL THEN '{REJECTED_FILES}'
             ELSE '{BAD_LINES}'
         END AS outcome""",

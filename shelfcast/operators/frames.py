@@ -60,22 +60,25 @@ def lag_frames(
         labels = {f"label_{frame.name}": _label(frame) for frame in frames}
         panel = reweight_weeks(derive(panel, **labels), config.week_factors)
 
-    picks: dict[str, dict[str, str]] = {}
-    used_up: set[str] = set()
-    for name in _FRAME_VALUES:
-        if f"{name}_{frames[0].name}" in panel.columns:
-            picks[name] = {f.name: f"{name}_{f.name}" for f in frames}
-            used_up.update(f"{name}_{f.name}" for f in (*frames, *config.frames))
-    for name in WEEKLY_SERIES:
-        if weeks := series(panel, name):
-            for lag in range(config.lags):
-                picks[f"{name}_{lag}"] = {f.name: weeks[f.offset + lag] for f in frames}
-            used_up.update(weeks.values())
+    # For each column of the result, the panel column that it shows in each frame.
+    picks = {
+        name: {frame.name: f"{name}_{frame.name}" for frame in frames}
+        for name in _FRAME_VALUES
+        if f"{name}_{frames[0].name}" in panel.columns
+    }
+    picks |= {
+        f"{name}_{lag}": {frame.name: f"{name}_{frame.offset + lag}" for frame in frames}
+        for name in WEEKLY_SERIES
+        if series(panel, name)
+        for lag in range(config.lags)
+    }
+    picked_from = {f"{name}_{frame.name}" for name in _FRAME_VALUES for frame in config.frames}
+    picked_from |= {column for name in WEEKLY_SERIES for column in series_columns(panel, name)}
 
     names = ", ".join(repr(frame.name) for frame in frames)
     return derive(panel, frame=f"explode(array({names}))").selectExpr(
         *FRAME_KEY,
-        *(c for c in panel.columns if c not in used_up and c not in FRAME_KEY),
+        *(column for column in panel.columns if column not in {*picked_from, *FRAME_KEY}),
         *(f"{choose('frame', cases)} AS {name}" for name, cases in picks.items()),
     )
 

@@ -42,6 +42,7 @@ def salted_join(
     """
     key_hash = F.xxhash64(*keys)
     counted = rows if count_in is None else count_in
+    # At most a few rows per shuffle partition, however large the tables are.
     hot = F.broadcast(_hot_keys(counted.select(key_hash.alias("_key"))))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
@@ -68,11 +69,17 @@ class Lookup:
         size = self.table.selectExpr(total(row_bytes)).first()[0]
         self.is_small = size <= _broadcast_limit(table)
 
-    def join(self, rows: DataFrame, how: str = "left", **salting) -> DataFrame:
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        spread_by: str = "sku_id",
+        count_in: DataFrame | None = None,
+    ) -> DataFrame:
         """`rows`, in which any key may be hot, joined with the lookup."""
         if self.is_small:
             return self.join_balanced(rows, how)
-        return salted_join(rows, self.table, self.keys, how, **salting)
+        return salted_join(rows, self.table, self.keys, how, spread_by, count_in)
 
     def join_balanced(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """`rows` joined with the lookup, when they are aggregated to a few for each key."""

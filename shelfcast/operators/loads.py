@@ -17,10 +17,10 @@ from shelfcast.operators.columns import aggregate, derive, series
 from shelfcast.operators.deliveries import (
     BAD_LINES,
     DELIVERY_COLUMNS,
+    GOOD_LINES,
     OUTCOME_COLUMNS,
     REJECTED_FILES,
     SALE_COLUMNS,
-    SALES,
     check_headers,
     newest_versions,
     read_records,
@@ -120,7 +120,7 @@ def merge_deliveries(store: TableStore, deliveries: DataFrame) -> None:
     # File bodies are the bulk of the data: unless the winners are many, they are not shuffled.
     new_files = Lookup(winners.select("file_id"), ["file_id"]).join_balanced(files, "left_semi")
     records = materialize(read_records(new_files))
-    sales = records.where(f"outcome = '{SALES}'").select(*DELIVERY_COLUMNS, *SALE_COLUMNS)
+    sales = records.where(f"outcome = '{GOOD_LINES}'").select(*DELIVERY_COLUMNS, *SALE_COLUMNS)
     bad_lines = records.where(f"outcome = '{BAD_LINES}'").select(*OUTCOME_COLUMNS[BAD_LINES])
     rejected = verdicts.where("reason IS NOT NULL")
     versions = winners.drop("replaces_at")
@@ -129,12 +129,12 @@ def merge_deliveries(store: TableStore, deliveries: DataFrame) -> None:
     if VERSIONS in store:
         touched = touched_parts(winners, part, _delivery_part("replaces_at"))
         replaced = Lookup(winners.select("file_name"), ["file_name"])
-        sales = sales.union(replaced.join(store.read(SALES, touched), "left_anti"))
+        sales = sales.union(replaced.join(store.read(GOOD_LINES, touched), "left_anti"))
         kept_versions = replaced.join_balanced(store.read(VERSIONS, touched), "left_anti")
         versions = versions.union(kept_versions)
         rejected = rejected.join(store.read(REJECTED_FILES), list(DELIVERY_COLUMNS), "left_anti")
     with store.update() as update:
-        update.replace_parts(SALES, sales, part, touched)
+        update.replace_parts(GOOD_LINES, sales, part, touched)
         update.replace_parts(VERSIONS, versions, part, touched)
         update.append(BAD_LINES, bad_lines)
         update.append(REJECTED_FILES, rejected)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.functions.dates import time_literal
 from shelfcast.operators.cleaning import week_bucket
-from shelfcast.operators.deliveries import OUTCOME_COLUMNS, SALES, check_headers, read_records
+from shelfcast.operators.deliveries import GOOD_LINES, OUTCOME_COLUMNS, check_headers, read_records
 from shelfcast.operators.loads import merge_deliveries
 from shelfcast.sources.inputs import read_table
 from shelfcast.sources.schemas import PRICES, SALE_FILES
@@ -24,7 +24,7 @@ def ingest_sale_files(
     store = TableStore(spark, output_dir)
     with store.update() as update:
         update.split(records, "outcome", OUTCOME_COLUMNS)
-    return store.read(SALES)
+    return store.read(GOOD_LINES)
 
 
 def replace_resent_files(
@@ -43,6 +43,6 @@ def replace_resent_files(
     cutoff = time_literal(initial_load_before)
     for load in (f"loaded_at < {cutoff}", f"loaded_at >= {cutoff}"):
         merge_deliveries(store, deliveries.where(load))
-    return week_bucket(store.read(SALES), config.anchor).select(
+    return week_bucket(store.read(GOOD_LINES), config.anchor).select(
         "file_name", "file_id", "data_date", "own_week", "sku_id", "goods_num", *PRICES
     )

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.models import boosting
 from shelfcast.models.boosting import DemandModel
+from shelfcast.models.demand import model_forecast, score, train
 from shelfcast.models.evaluation import fit_summary
-from shelfcast.operators.features import feature_names, scoring_rows, training_examples
-from shelfcast.operators.horizon import forecast_weeks
+from shelfcast.operators.features import feature_names, training_examples
 from shelfcast.plans.shop import Shop
-from shelfcast.plans.staging import SALES, TRAFFIC, StagedShop
+from shelfcast.plans.staging import SALES_FACT, TRAFFIC_FACT, StagedShop
 from shelfcast.sources.forecast_csv import FORECAST, forecast_sink, read_forecast
 from shelfcast.sources.scratch import materialize
 from shelfcast.sources.store import TableStore
@@ -37,7 +37,7 @@ def demand_forecast(
     shop = StagedShop.at(spark, data_dir, staging_dir, config)
     shop.check_keys()
     output = TableStore(spark, output_dir)
-    _publish_forecast(shop.stage(SALES, TRAFFIC, resume=True), output)
+    _publish_forecast(shop.stage(SALES_FACT, TRAFFIC_FACT, resume=True), output)
     return read_forecast(output, config)
 
 
@@ -56,7 +56,7 @@ def forecast_from_staged(
     shop = StagedShop.at(spark, data_dir, staging_dir, config)
     shop.check_keys()
     if staging_dir is None:
-        shop.stage(SALES, TRAFFIC)
+        shop.stage(SALES_FACT, TRAFFIC_FACT)
     forecast = _publish_forecast(shop, TableStore(spark, output_dir))
     return forecast.select("sku_id", "base", "season_factor", *config.forecast_columns)
 
@@ -69,7 +69,7 @@ def fit_demand_model(
 ) -> DataFrame:
     """Train the demand model on all labelled targets, save it, and summarise the fit."""
     examples = materialize(training_examples(Shop(spark, data_dir, config).model_features()))
-    model = _fit(examples, config)
+    model = train(examples, config)
     with TableStore(spark, model_dir).update() as update:
         model.save(update)
     return fit_summary(model, examples)
@@ -83,7 +83,7 @@ def feature_importance(
 ) -> DataFrame:
     """Report how much each feature contributes to a saved model, or else to a newly trained one."""
     if model_dir is None:
-        model = _fit(materialize(Shop(spark, data_dir, config).model_features()), config)
+        model = train(materialize(Shop(spark, data_dir, config).model_features()), config)
     else:
         model = DemandModel.load(TableStore(spark, model_dir))
     return boosting.feature_importance(spark, model)
@@ -105,19 +105,17 @@ def predict_demand(
     if model_dir is None:
         features = materialize(features)
         with store.update() as update:
-            _fit(features, config).save(update)
+            train(features, config).save(update)
 
     model = DemandModel.load(store)
     model.require_features(feature_names(config))
     recent = f"sales_win_{config.lags}"
-    return _score(model, features).selectExpr("sku_id", f"bigint({recent}) AS {recent}", "base")
+    return score(model, features).selectExpr("sku_id", f"bigint({recent}) AS {recent}", "base")
 
 
 def _publish_forecast(shop: Shop, output: TableStore) -> DataFrame:
     """Train, score, and replace the output's forecast and feature importances together."""
-    features = materialize(shop.model_features(keep=["goods_season"]))
-    model = _fit(features, shop.config)
-    forecast = forecast_weeks(_score(model, features), "base", shop.config)
+    model, forecast = model_forecast(shop.model_panel(), shop.config)
     importances = boosting.feature_importance(shop.spark, model)
     with output.update(anchor=shop.config.anchor.isoformat()) as update:
         forecast_sink(update, forecast, shop.config)
@@ -127,12 +125,3 @@ def _publish_forecast(shop: Shop, output: TableStore) -> DataFrame:
         logger.info("Importance of %-14s %.4f", row.feature, row.importance)
     logger.info("Published the forecast in %s", *output.paths(FORECAST))
     return forecast
-
-
-def _fit(features: DataFrame, config: ForecastConfig) -> DemandModel:
-    examples = training_examples(features)
-    return boosting.fit_demand_model(examples, feature_names(config), config.trees)
-
-
-def _score(model: DemandModel, features: DataFrame) -> DataFrame:
-    return boosting.predict_demand(model, scoring_rows(features))

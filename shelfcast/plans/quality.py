@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.operators import diagnostics, launch, quality
 from shelfcast.plans.shop import Shop
-from shelfcast.plans.staging import SALES, TRAFFIC
+from shelfcast.plans.staging import SALES_FACT, TRAFFIC_FACT
 from shelfcast.session import concurrently
 from shelfcast.sources.store import TableStore
 
-_ENTITIES = {SALES: "sku_id", TRAFFIC: "goods_id"}
+_ENTITIES = {SALES_FACT: "sku_id", TRAFFIC_FACT: "goods_id"}
 
 
 def quarantine_bad_facts(
@@ -22,8 +22,8 @@ def quarantine_bad_facts(
     """Store the faulty rows of both facts whole, and list each missing or malformed value."""
     shop, store = Shop(spark, data_dir), TableStore(spark, output_dir)
     faulty = {
-        SALES: quality.faulty_rows(shop.raw_sales, quality.SALES_FAULTS),
-        TRAFFIC: quality.faulty_rows(shop.raw_traffic, quality.TRAFFIC_FAULTS),
+        SALES_FACT: quality.faulty_rows(shop.raw_sales, quality.SALES_FAULTS),
+        TRAFFIC_FACT: quality.faulty_rows(shop.raw_traffic, quality.TRAFFIC_FAULTS),
     }
     with store.update() as update:
         concurrently(spark, lambda fact: update.replace(fact, faulty[fact]), faulty)

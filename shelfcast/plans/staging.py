@@ -20,13 +20,13 @@ from shelfcast.sources.store import TableStore
 
 logger = logging.getLogger(__name__)
 
-SALES = "sales"
-TRAFFIC = "traffic"
+SALES_FACT = "sales"
+TRAFFIC_FACT = "traffic"
 
 # The inputs that each staged fact is made from.
 _INPUTS = {
-    SALES: [schemas.SALES],
-    TRAFFIC: [schemas.TRAFFIC, schemas.SKU_MAP, schemas.TARGETS],
+    SALES_FACT: [schemas.SALES],
+    TRAFFIC_FACT: [schemas.TRAFFIC, schemas.SKU_MAP, schemas.TARGETS],
 }
 
 
@@ -47,12 +47,12 @@ class StagedShop(Shop):
     @cached_property
     def sales(self) -> DataFrame:
         """The staged sales."""
-        return read_staged(self.store(SALES), self.config.anchor)
+        return read_staged(self.store(SALES_FACT), self.config.anchor)
 
     @cached_property
     def traffic(self) -> DataFrame:
         """The staged traffic, which is that of the target goods."""
-        return read_staged(self.store(TRAFFIC), self.config.anchor)
+        return read_staged(self.store(TRAFFIC_FACT), self.config.anchor)
 
     def store(self, fact: str) -> TableStore:
         """Where a fact's staged and quarantined rows are."""
@@ -76,7 +76,7 @@ class StagedShop(Shop):
         return self
 
     def _rows_to_stage(self, fact: str) -> DataFrame:
-        if fact == SALES:
+        if fact == SALES_FACT:
             return self.raw_sales
         return filter_target_traffic(self.raw_traffic, self.target_goods())
 
@@ -88,7 +88,7 @@ def stage_sales(
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Store every validly dated sale with its week, and quarantine the other rows."""
-    return StagedShop.at(spark, data_dir, staging_dir, config).stage(SALES).sales
+    return StagedShop.at(spark, data_dir, staging_dir, config).stage(SALES_FACT).sales
 
 
 def stage_traffic(
@@ -98,7 +98,7 @@ def stage_traffic(
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Store the target goods' validly dated traffic with its week, and quarantine their rest."""
-    return StagedShop.at(spark, data_dir, staging_dir, config).stage(TRAFFIC).traffic
+    return StagedShop.at(spark, data_dir, staging_dir, config).stage(TRAFFIC_FACT).traffic
 
 
 def preprocess_facts(
@@ -112,6 +112,7 @@ def preprocess_facts(
 
     With `strict`, a malformed date stops the run instead of going to quarantine.
     """
-    shop = StagedShop.at(spark, data_dir, staging_dir, config).stage(SALES, TRAFFIC, strict=strict)
-    sales = weekly_account(shop.sales, SALES, "goods_num")
-    return sales.unionByName(weekly_account(shop.traffic, TRAFFIC, "goods_click"))
+    shop = StagedShop.at(spark, data_dir, staging_dir, config)
+    shop.stage(SALES_FACT, TRAFFIC_FACT, strict=strict)
+    sales = weekly_account(shop.sales, SALES_FACT, "goods_num")
+    return sales.unionByName(weekly_account(shop.traffic, TRAFFIC_FACT, "goods_click"))

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.plans.shop import Shop
+from shelfcast.sources.inputs import read_stream
 from shelfcast.sources.schemas import SALES, TRAFFIC
 from shelfcast.sources.store import TableStore
 from shelfcast.streaming import sales, traffic
 from shelfcast.streaming.closed_weeks import close_all_weeks, closed_weeks
-from shelfcast.streaming.job import read_stream
 
 
 def stream_stage_sales(

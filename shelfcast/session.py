@@ -39,6 +39,8 @@ def build_session(
     if local_cores:
         builder = builder.master(f"local[{local_cores}]")
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
+        # On one machine, even a file of a few megabytes is worth splitting among the cores.
+        builder = builder.config("spark.sql.files.openCostInBytes", "1m")
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 

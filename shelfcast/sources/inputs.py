@@ -22,6 +22,9 @@ _ARRIVAL_COLUMNS = ("line_no", "loaded_at")
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
+# A stream works off its backlog in micro-batches of this size, so that a stop loses little work.
+_DEFAULT_READ_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
+
 
 def locate(spark: SparkSession, data_dir: str, table: InputTable) -> str:
     """The path of `table` in an input folder."""
@@ -39,6 +42,24 @@ def read_table(spark: SparkSession, data_dir: str, table: InputTable) -> DataFra
     return scan(spark, path, table)
 
 
+def read_stream(spark: SparkSession, data_dir: str, table: InputTable, **limit: int) -> DataFrame:
+    """The Parquet files of `table` as they appear, with its declared schema.
+
+    Stops if the files at hand lack a column. `limit` may set `maxFilesPerTrigger` or
+    `maxBytesPerTrigger`.
+    """
+    name = f"{table.name}.parquet"
+    location = Location(spark, f"{data_dir}/{name}")
+    if not location.exists():
+        raise InputError(f"{data_dir} has no {name} to read as a stream")
+    if location.size():
+        _require_columns(location.path, spark.read.parquet(location.path), table.columns)
+    # The file source takes a folder or a pattern, but not the path of a single file.
+    pattern = f"{{{name}}}" if location.is_file() else name
+    reader = spark.readStream.schema(table.ddl).options(**(limit or _DEFAULT_READ_LIMIT))
+    return reader.parquet(f"{data_dir}/{pattern}")
+
+
 def parquet_scan(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
     """`table` from Parquet; extra columns are left out."""
     rows = spark.read.parquet(path)

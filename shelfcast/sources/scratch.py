@@ -38,8 +38,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _local_stand_in(spark: SparkSession) -> str:
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not spark.sparkContext.master.startswith("local"):
         raise StoreError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _until_exit(Location(spark, Path(tempfile.gettempdir()).as_uri()), "shelfcast")
 

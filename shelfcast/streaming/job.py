@@ -1,4 +1,4 @@
-"""Reading an export as a stream, and applying each micro-batch to stored tables exactly once.
+"""Applying each micro-batch of a stream to stored tables exactly once.
 
 Sales arrive up to weeks late and must still count, so no job here uses a watermark.
 """
@@ -13,13 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast.operators.stored import read_upserted, upsert
-from shelfcast.sources.files import Location
-from shelfcast.sources.schemas import InputTable
 from shelfcast.sources.store import TableStore, Update
 
-# A backlog is worked off in micro-batches of this size, so a stop loses little work.
-_DEFAULT_READ_LIMIT = {"maxBytesPerTrigger": 256 * 2**30}
-
 # Unless the session has chosen otherwise, state is kept on disk, because it grows with the
 # catalog, and the partitions of a cached micro-batch follow its size.
 _STREAM_SETTINGS = {
@@ -34,18 +29,6 @@ _STREAM_SETTINGS = {
 _LAST_BATCH = "last_batch"
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: InputTable, **limit) -> DataFrame:
-    """The Parquet files of `table` as they appear, with its declared schema.
-
-    `limit` may set `maxFilesPerTrigger` or `maxBytesPerTrigger`.
-    """
-    name = f"{table.name}.parquet"
-    # The file source takes a folder or a pattern, but not the path of a single file.
-    pattern = f"{{{name}}}" if Location(spark, f"{data_dir}/{name}").is_file() else name
-    reader = spark.readStream.schema(table.ddl).options(**(limit or _DEFAULT_READ_LIMIT))
-    return reader.parquet(f"{data_dir}/{pattern}")
-
-
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, how each of its micro-batches changes a store, and how to read the result."""

@@ -20,6 +20,7 @@ HEADER = "data_date,sku_id,goods_num,goods_price,orginal_shop_price"
 
 # Ids that break careless quoting, trimming or case folding.
 AWKWARD_SKUS = ["", " s0", "s0 ", "S0", 'a,"b"', "two\nlines", "nan", "é", "😀", "\uffee"]
+AWKWARD_SKUS += ["cr\rid", "crlf\r\nid", "#first", "back\\", "\ttab", "nul\0", "NULL", '"']
 
 
 def odd_tables() -> dict[str, list[tuple]]:

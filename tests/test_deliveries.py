@@ -7,9 +7,9 @@ import pytest
 
 from shelfcast.operators.deliveries import (
     BAD_LINES,
+    GOOD_LINES,
     LONG_FILE_BYTES,
     REJECTED_FILES,
-    SALES,
     check_headers,
     read_records,
 )
@@ -66,14 +66,14 @@ def test_order_repeats_and_stops_do_not_change_the_merged_tables(spark, odd_dir,
 
     folder = tmp_path / "in pieces"
     merge_deliveries(TableStore(spark, folder), files.where("file_id % 2 = 1"))
-    before = TableStore(spark, folder).read(SALES).collect()
+    before = TableStore(spark, folder).read(GOOD_LINES).collect()
     with stop_at_publish(1), pytest.raises(Stop):
         merge_deliveries(TableStore(spark, folder), files)
-    assert_same_rows(TableStore(spark, folder).read(SALES).collect(), before)
+    assert_same_rows(TableStore(spark, folder).read(GOOD_LINES).collect(), before)
 
     for load in ("file_id % 2 = 0", "true"):
         merge_deliveries(TableStore(spark, folder), files.where(load))
-    for table in (SALES, BAD_LINES, REJECTED_FILES):
+    for table in (GOOD_LINES, BAD_LINES, REJECTED_FILES):
         merged = TableStore(spark, folder).read(table)
         assert_same_rows(merged.collect(), at_once.read(table).collect())
 
@@ -85,7 +85,7 @@ def test_a_resent_file_leaves_deliveries_of_other_months_in_place(spark, tmp_pat
     files = read_table(spark, write_shop(tmp_path / "in", sale_files=files), SALE_FILES)
     store = TableStore(spark, tmp_path / "out")
     merge_deliveries(store, files.where("file_id < 3"))
-    before = set(store.paths(SALES))
+    before = set(store.paths(GOOD_LINES))
     merge_deliveries(store, files.where("file_id = 3"))
-    assert len(before & set(store.paths(SALES))) == 1
-    assert sorted(row.file_id for row in store.read(SALES).collect()) == [1, 3]
+    assert len(before & set(store.paths(GOOD_LINES))) == 1
+    assert sorted(row.file_id for row in store.read(GOOD_LINES).collect()) == [1, 3]

@@ -69,6 +69,7 @@ def test_csv_exports_give_the_same_forecast_as_parquet(spark, small_dir, tmp_pat
 
 def test_a_stopped_run_resumes_from_its_staged_tables(spark, odd_dir, tmp_path, quick):
     folders = tmp_path / "staging", tmp_path / "output"
+    # The two staged tables are published first, and the forecast third.
     with stop_at_publish(3), pytest.raises(Stop):
         forecast.demand_forecast(spark, odd_dir, *folders, quick)
     assert FORECAST not in TableStore(spark, tmp_path / "output")

@@ -7,7 +7,13 @@ import pytest
 
 from shelfcast import DEFAULT_CONFIG
 from shelfcast.errors import StoreError
-from shelfcast.operators.loads import APPLIED_BATCHES, HISTORY, WEEKLY_SALES, advance_history
+from shelfcast.operators.loads import (
+    APPLIED_BATCHES,
+    HISTORY,
+    LOADED_UNTIL,
+    WEEKLY_SALES,
+    advance_history,
+)
 from shelfcast.plans import history, incremental, incremental_sql
 from shelfcast.plans.shop import Shop
 from shelfcast.sources.store import TableStore
@@ -22,6 +28,7 @@ from tests.support import (
 )
 
 
+# Each job is stopped after it has applied some of its loads, but not all.
 @pytest.mark.parametrize(
     ("job", "statement", "stop"),
     [
@@ -33,6 +40,7 @@ from tests.support import (
 def test_restarts_apply_nothing_twice(spark, small_dir, tmp_path, job, statement, stop):
     with stop_at_publish(stop), pytest.raises(Stop):
         job(spark, small_dir, tmp_path)
+    assert TableStore(spark, tmp_path).notes[LOADED_UNTIL] < "2018-03-11"
     assert_matches_sql(job(spark, small_dir, tmp_path), statement, small_dir)
     assert_matches_sql(job(spark, small_dir, tmp_path), statement, small_dir)
 

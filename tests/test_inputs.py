@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 
 from shelfcast.errors import InputError
 from shelfcast.plans.shop import Shop
-from shelfcast.sources.inputs import fingerprint, read_table
+from shelfcast.sources.inputs import fingerprint, read_stream, read_table
 from shelfcast.sources.schemas import SALES, SKU_MAP, TRAFFIC
 from tests.support import sale, settings, write_rows, write_shop
 
@@ -65,8 +65,9 @@ def test_a_missing_table_or_column_stops_the_job(spark, tmp_path):
     with pytest.raises(InputError, match="csv lacks the columns sku_id"):
         read_table(spark, tmp_path, SKU_MAP)
     write_rows(tmp_path / "sku_map.parquet", "forecast_targets", [("s",)])
-    with pytest.raises(InputError, match="parquet lacks the columns goods_id"):
-        read_table(spark, tmp_path, SKU_MAP)
+    for read in (read_table, read_stream):
+        with pytest.raises(InputError, match="parquet lacks the columns goods_id"):
+            read(spark, tmp_path, SKU_MAP)
 
 
 @pytest.mark.parametrize(

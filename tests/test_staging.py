@@ -11,7 +11,7 @@ from shelfcast import DEFAULT_CONFIG
 from shelfcast.errors import StoreError
 from shelfcast.operators.staging import STAGED, read_quarantine
 from shelfcast.plans import staging
-from shelfcast.plans.staging import SALES, TRAFFIC, StagedShop
+from shelfcast.plans.staging import SALES_FACT, TRAFFIC_FACT, StagedShop
 from tests.support import assert_same_rows, sale, visit, write_shop
 
 UNDATED_SALES = [sale("a", None), sale("a", "20180230", paid="n/a"), sale(None, " 20180105")]
@@ -29,10 +29,10 @@ def staged_shop(spark, tmp_path, config=DEFAULT_CONFIG):
 
 def test_undated_rows_are_quarantined_as_exported(spark, tmp_path):
     write_shop(tmp_path / "in", **TABLES)
-    shop = staged_shop(spark, tmp_path).stage(SALES, TRAFFIC)
+    shop = staged_shop(spark, tmp_path).stage(SALES_FACT, TRAFFIC_FACT)
     assert (shop.sales.count(), shop.traffic.count()) == (3, 1)
-    assert_same_rows(read_quarantine(shop.store(SALES)).collect(), UNDATED_SALES)
-    assert_same_rows(read_quarantine(shop.store(TRAFFIC)).collect(), [visit(2, "g", "")])
+    assert_same_rows(read_quarantine(shop.store(SALES_FACT)).collect(), UNDATED_SALES)
+    assert_same_rows(read_quarantine(shop.store(TRAFFIC_FACT)).collect(), [visit(2, "g", "")])
 
 
 def test_a_rerun_replaces_staged_rows_and_quarantine(spark, tmp_path):
@@ -40,7 +40,7 @@ def test_a_rerun_replaces_staged_rows_and_quarantine(spark, tmp_path):
     data_dir = write_shop(tmp_path / "in", goods_sale=[sale("z", 2, units=7)])
     account = staging.preprocess_facts(spark, data_dir, tmp_path / "staging")
     assert account.collect() == [("sales", 2, 1, date(2018, 3, 2), date(2018, 3, 2), 7)]
-    assert read_quarantine(staged_shop(spark, tmp_path).store(SALES)).count() == 0
+    assert read_quarantine(staged_shop(spark, tmp_path).store(SALES_FACT)).count() == 0
 
 
 def test_a_strict_run_stops_and_keeps_the_earlier_table(spark, tmp_path):
@@ -54,8 +54,8 @@ def test_a_strict_run_stops_and_keeps_the_earlier_table(spark, tmp_path):
 
 def test_resuming_keeps_a_table_only_for_the_same_inputs_and_anchor(spark, tmp_path):
     def resume(config=DEFAULT_CONFIG):
-        shop = staged_shop(spark, tmp_path, config).stage(SALES, resume=True)
-        return shop.store(SALES).paths(STAGED)
+        shop = staged_shop(spark, tmp_path, config).stage(SALES_FACT, resume=True)
+        return shop.store(SALES_FACT).paths(STAGED)
 
     write_shop(tmp_path / "in", **TABLES)
     first = resume()

@@ -8,11 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from shelfcast.operators.staging import read_quarantine
 from shelfcast.plans import streams, streams_sql
+from shelfcast.sources.inputs import read_stream
 from shelfcast.sources.schemas import SALES, TRAFFIC
 from shelfcast.sources.store import TableStore
 from shelfcast.streaming import sales as sales_jobs
 from shelfcast.streaming.closed_weeks import LATE_SALES
-from shelfcast.streaming.job import read_stream
 from tests.odd_shop import odd_tables
 from tests.support import (
     LOADED,
