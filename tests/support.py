@@ -104,7 +104,8 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
         kinds = [_SPARK_TYPES.get(str(kind).lower(), str(kind).lower()) for kind in expected.types]
         columns = list(zip(expected.columns, kinds, strict=True))
         assert result.dtypes == columns, f"{result.dtypes} instead of {columns}"
-        assert_same_rows(result.collect(), expected.fetchall())
+        actual = zip(*result.toArrow().to_pydict().values(), strict=True)
+        assert_same_rows(actual, expected.fetchall())
 
 
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -112,7 +113,8 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     actual, expected = (sorted(map(tuple, rows), key=_order) for rows in (actual, expected))
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
-        assert all(_same(a, b) for a, b in zip(got, wanted, strict=True)), f"{got} != {wanted}"
+        values = zip(got, wanted, strict=True)
+        assert got == wanted or all(_same(a, b) for a, b in values), f"{got} != {wanted}"
 
 
 def by_key(result: DataFrame, *keys: str) -> dict:

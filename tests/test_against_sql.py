@@ -129,7 +129,7 @@ def comparisons(request, spark):
     without_broadcasts.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     started = {}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     for exports, job in ((params["exports"], params["job"]) for params in selected):
         session = without_broadcasts if exports == "odd_dir" else spark
         data_dir = request.getfixturevalue(exports)
