@@ -10,9 +10,12 @@ from shelfcast.session import build_session
 from tests.odd_shop import odd_tables
 from tests.support import settings, write_shop
 
-JVM_FOR_SHORT_JOBS = {
+# The tests run the same plans again and again, so their generated code is worth keeping.
+MANY_SMALL_JOBS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -22,7 +25,7 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session(4, {**folders, **JVM_FOR_SHORT_JOBS})
+    session = build_session(4, {**folders, **MANY_SMALL_JOBS})
     session.sparkContext.setLogLevel("OFF")
     return session
 
