@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.llm.decontamination import find_contamination, words_hit
+from shelfcast.llm.extraction import extract_main_text, page_text
+from shelfcast.llm.language import declared_language, fit_text_model, identify_languages
+from shelfcast.llm.licenses import scan_licenses
+from shelfcast.llm.pieces import encode_pieces, read_piece_model
 from shelfcast.llm.pivot_search import quantize, top_inner_products
 from shelfcast.llm.repeats import find_repeats
 from shelfcast.llm.sharding import record_size, shard_of, write_shards
 from shelfcast.llm.simhash import near_duplicate_groups
 from shelfcast.llm.tables import read_table
 from shelfcast.llm.texts import bytes_without, utf8
+from shelfcast.llm.toxicity import fit_toxicity, score_toxicity
 from shelfcast.sources.scratch import scratch_folder
 
+TOXIC_FROM = 0.3
+
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are benchmark phrases, and from which items."""
@@ -62,6 +69,52 @@ def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document (`doc_id`) and of every web page (`page_id`).
+
+    The text model learns from the documents' `lang`, except from those that are `held_out`.
+    """
+    docs, pages = (read_table(spark, data_dir, name) for name in ("documents", "pages"))
+    nothing = F.lit(None).cast("long")
+    of_docs = docs.select("doc_id", nothing.alias("page_id"), "text", F.col("source").alias("url"))
+    of_pages = pages.select(
+        "page_id",
+        "url",
+        page_text(utf8("html")).alias("text"),
+        declared_language(F.col("html")).alias("declared"),
+    )
+    verdicts = identify_languages(
+        of_docs.unionByName(of_pages, allowMissingColumns=True),
+        fit_text_model(docs.where(~_held_out())),
+        key=F.struct("doc_id", "page_id"),
+        address=F.col("url"),
+        declared=F.col("declared"),
+    )
+    return verdicts.select("key.*", "*").drop("key").withColumn("held_out", _held_out())
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic and its toxic passages.
+
+    The labels of the `held_out` quarter are not learned from, so that they can test the scores.
+    """
+    docs = _texts(spark, data_dir)
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        _held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        "passages",
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page."""
+    articles = extract_main_text(read_table(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier ones, and a digest of the bytes that remain."""
     found = find_repeats(_texts(spark, data_dir))
@@ -74,5 +127,25 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `license` that each document states most closely, if any, and all its `licenses`."""
+    best = F.get("licenses", 0)
+    return scan_licenses(_texts(spark, data_dir)).select(
+        "doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "licenses"
+    )
+
+
+def sentencepiece_encoding(
+    spark: SparkSession, data_dir: str, model_file: str | None = None
+) -> DataFrame:
+    """Each document's piece ids, and whether they decode to exactly its text."""
+    encoded = encode_pieces(_texts(spark, data_dir), read_piece_model(model_file))
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "lossless")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
