@@ -24,7 +24,7 @@ from shelfcast.operators.frames import (
 from shelfcast.operators.hierarchy import HIERARCHIES, SHARES, TOTALS
 from shelfcast.operators.launch import days_on_sale
 from shelfcast.operators.smoothing import recency_level
-from shelfcast.sources.scratch import materialize
+from shelfcast.sources.scratch import materialize, written
 
 # The model's features: six per SKU, of which `guize` is the rule-based demand level, and three
 # per window length.
@@ -92,7 +92,7 @@ def window_features(panel: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -
     """Every window feature by SKU, frame and window, from a panel with sales and traffic."""
     frames = traffic_windows(cumulative_sales(lag_frames(panel, config)))
     windows = window_columns(["sales_win", *TRAFFIC_WINDOWS], config.lags)
-    frames = materialize(frames.selectExpr(*FRAME_KEY, *HIERARCHIES.values(), *windows))
+    frames = written(frames.selectExpr(*FRAME_KEY, *HIERARCHIES.values(), *windows), "frames")
 
     keep = [*FRAME_KEY, "category_path", "goods_skus", "path_sellers"]
     return (

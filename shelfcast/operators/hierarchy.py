@@ -1,20 +1,21 @@
 """Features that compare a target SKU with the other targets of its goods, brand or category.
 
 A brand or category can hold a third of all SKUs, so none of these is a window over the group.
-Groups are aggregated and joined back. That reads the input once more per hierarchy: hand these
-operators materialized frames.
+Groups are aggregated and joined back. That reads the input up to twice more: hand these operators
+materialized frames.
 """
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.arithmetic import ratio, total
-from shelfcast.operators.columns import aggregate, series
+from shelfcast.operators.columns import aggregate, derive, series
 from shelfcast.operators.frames import by_window, per_window
-from shelfcast.operators.joins import Lookup
+from shelfcast.operators.joins import ROW_COUNT, Lookup
 from shelfcast.operators.ranking import average_ranks
 from shelfcast.session import concurrently
 
@@ -35,19 +36,24 @@ def group_totals(frames: DataFrame, hierarchies: Sequence[str] = tuple(HIERARCHI
     `h_skus` counts the group's targets. If the frames have sales windows, `h_total_<i>` sums
     them, nulls as 0, and `h_sellers` counts the targets that ever sold.
     """
+    sums = {"skus": "count(*)"}
+    if windows := _window_sums(frames):
+        sums |= {"sellers": "count(sales_win_1)", **windows}
 
-    def totals(hierarchy: str) -> Lookup:
-        key = HIERARCHIES[hierarchy]
-        sums = {"skus": "count(*)"}
-        if windows := _window_sums(frames):
-            sums |= {"sellers": "count(sales_win_1)", **windows}
-        named = {f"{hierarchy}_{name}": sql for name, sql in sums.items()}
-        members = frames.where(f"{key} IS NOT NULL")
-        return Lookup(aggregate(members, [key, "frame"], **named), [key, "frame"])
+    def totals(names: Sequence[str]) -> dict[str, Lookup]:
+        rolled = roll_up(frames, {name: HIERARCHIES[name] for name in names}, ["frame"], **sums)
+        return dict.fromkeys(names, Lookup(rolled, ["hierarchy", "group_id", "frame"]))
 
+    # Goods are nearly as many as SKUs, and would keep the few other groups from being broadcast.
+    passes = [[h for h in hierarchies if (h == "goods") == fine] for fine in (True, False)]
+    lookups = ChainMap(*concurrently(frames.sparkSession, totals, filter(None, passes)))
     joined = frames
-    for lookup in concurrently(frames.sparkSession, totals, hierarchies):
-        joined = lookup.join(joined, count_in=frames)
+    for hierarchy in hierarchies:
+        key, lookup = HIERARCHIES[hierarchy], lookups[hierarchy]
+        own = lookup.table.where(f"hierarchy = '{hierarchy}'").selectExpr(
+            f"group_id AS {key}", "frame", *(f"{name} AS {hierarchy}_{name}" for name in sums)
+        )
+        joined = lookup.narrowed(own, [key, "frame"]).join(joined, count_in=frames)
     return joined
 
 
@@ -79,13 +85,16 @@ def category_rank(windows: DataFrame, frames: DataFrame) -> DataFrame:
     Ranks ascend from 1, ties share their average rank, and SKUs that never sold are unranked.
     """
     group = ["category_path", "frame", "win"]
-    ranked = by_window(frames, ["sales_win"], keep=["category_path", "frame"])
-    ranks = average_ranks(ranked, group, "sales_win", "path_rank")
-    return Lookup(ranks, [*group, "sales_win"]).join(windows, count_in=ranked)
+    ranked = by_window(frames, ["sales_win"], keep=group[:2])
+    ranks = Lookup(average_ranks(ranked, group, "sales_win", "path_rank"), [*group, "sales_win"])
+    # The ranks already count their rows. Only the SKUs that never sold are counted besides.
+    unranked = by_window(frames.where("sales_win_1 IS NULL"), ["sales_win"], keep=group[:2])
+    counts = ranks.table.select(*ranks.keys, ROW_COUNT).union(derive(unranked, one="1L"))
+    return ranks.join(windows, count_in=counts).drop(ROW_COUNT)
 
 
 def roll_up(
-    skus: DataFrame, groups: Mapping[str, str], keys: Sequence[str] = (), **aggregates: str
+    skus: DataFrame, groups: Mapping[str, str], keys: Sequence[str] = (), /, **aggregates: str
 ) -> DataFrame:
     """`aggregates` for each `hierarchy` and non-null `group_id`, all in one shuffle.
 

@@ -8,6 +8,7 @@ matches nothing.
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,8 @@ from shelfcast.sources.scratch import materialize
 BROADCAST_SETTING = "spark.shelfcast.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
+ROW_COUNT = "_rows"
+
 _PIECES_PER_PARTITION = 4
 _MIN_PIECE_ROWS = 100
 
@@ -38,12 +41,15 @@ def salted_join(
     Only the lookup rows of hot keys are copied, once per piece. A row's piece depends on its
     `spread_by` column and its partition, but not on row order, so a retried task repeats it.
     Counting the keys reads `rows` a second time, or else `count_in`, if there is a table that has
-    the same keys and is cheaper to compute.
+    the same keys and is cheaper to compute. If that has a column `ROW_COUNT`, each of its rows
+    stands for so many.
     """
     key_hash = F.xxhash64(*keys)
     counted = rows if count_in is None else count_in
+    weight = F.col(ROW_COUNT) if ROW_COUNT in counted.columns else F.lit(1)
+    counts = counted.groupBy(key_hash.alias("_key")).agg(F.sum(weight).alias("count"))
     # At most a few rows per shuffle partition, however large the tables are.
-    hot = F.broadcast(_hot_keys(counted.select(key_hash.alias("_key"))))
+    hot = F.broadcast(_hot_keys(counts))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_key", key_hash).join(hot, "_key", "left")
@@ -69,6 +75,12 @@ class Lookup:
         size = self.table.selectExpr(total(row_bytes)).first()[0]
         self.is_small = size <= _broadcast_limit(table)
 
+    def narrowed(self, table: DataFrame, keys: Sequence[str]) -> Lookup:
+        """A lookup of some rows or columns of this one's `table`, without measuring it again."""
+        lookup = copy.copy(self)
+        lookup.table, lookup.keys = table, list(keys)
+        return lookup
+
     def join(
         self,
         rows: DataFrame,
@@ -87,14 +99,14 @@ class Lookup:
         return _rows_first(rows.join(table, self.keys, how), rows)
 
 
-def _hot_keys(keys: DataFrame) -> DataFrame:
+def _hot_keys(counts: DataFrame) -> DataFrame:
     """The keys that are larger than one piece, with the number of pieces that each needs.
 
     A piece is at least a fixed fraction of all rows, so whatever the size of the table there are
     fewer such keys than four per shuffle partition.
     """
-    pieces = _PIECES_PER_PARTITION * int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = keys.groupBy("_key").count()
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_PARTITION * partitions
     piece_rows = counts.selectExpr(f"greatest(sum(count) / {pieces}, {_MIN_PIECE_ROWS})").scalar()
     sized = counts.select("_key", F.ceil(F.col("count") / piece_rows).alias("_pieces"))
     return sized.where("_pieces > 1")

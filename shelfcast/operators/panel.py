@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfcast.operators.catalog import sku_catalog, with_catalog
+from shelfcast.operators.catalog import UNKNOWN_PATH, category_path
+from shelfcast.operators.columns import derive
+from shelfcast.operators.joins import salted_join
 
 
 def sku_panel(
@@ -19,12 +21,21 @@ def sku_panel(
     """The targets with their catalog columns and any tables of one row per SKU or per goods.
 
     No target is dropped. Tables by goods reach a SKU through the catalog, so an uncatalogued SKU
-    keeps its sales but has no goods, traffic or launch date. They are joined to each other first,
-    which leaves a single join in which one goods can meet many SKUs.
+    keeps its sales but has no goods, traffic or launch date. The targets find their goods first,
+    so wide rows are built and shuffled for targets only. The tables by goods are joined to each
+    other, which leaves a single join in which one goods can meet many SKUs.
     """
+    mapped = targets.join(sku_map, "sku_id", "left")
+    goods = category_path(goods_info)
+    if by_goods:
+        goods = goods.join(mapped.select("goods_id").distinct(), "goods_id", "left_semi")
     for table in by_goods:
-        goods_info = goods_info.join(table, "goods_id", "left")
-    panel = with_catalog(targets, sku_catalog(sku_map, goods_info))
+        goods = goods.join(table, "goods_id", "left")
+    panel = derive(
+        salted_join(mapped, goods, ["goods_id"]),
+        goods_id="if(category_path IS NOT NULL, goods_id, NULL)",
+        category_path=f"coalesce(category_path, '{UNKNOWN_PATH}')",
+    )
     for table in by_sku:
         panel = panel.join(table, "sku_id", "left")
     return panel

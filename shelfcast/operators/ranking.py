@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.columns import aggregate, derive
+from shelfcast.operators.joins import ROW_COUNT
 from shelfcast.sources.scratch import materialize
 
 # Bands per unit of a value's natural logarithm: a band spans values within 1.6% of each other,
@@ -41,9 +42,13 @@ def cumulative_counts(
 
 
 def average_ranks(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """The ascending rank, from 1, of each distinct value in its group; ties share their mean."""
+    """The ascending rank, from 1, of each distinct value in its group; ties share their mean.
+
+    `ROW_COUNT` says how many rows have the value.
+    """
+    rank = f"below + (equal + 1) / 2 AS {name}"
     counts = cumulative_counts(rows, keys, value)
-    return counts.selectExpr(*keys, value, f"below + (equal + 1) / 2 AS {name}")
+    return counts.selectExpr(*keys, value, rank, f"equal AS {ROW_COUNT}")
 
 
 def top_per_group(rows: DataFrame, key: str, order_by: str, places: int) -> DataFrame:

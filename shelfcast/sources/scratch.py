@@ -37,6 +37,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Like `materialize`, but as Parquet, so that later steps read only the columns they need."""
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _local_stand_in(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise StoreError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")

@@ -73,6 +73,7 @@ def test_average_ranks_equal_those_of_a_full_sort(spark):
     frame = pd.DataFrame({"key": ["a", "a", "b"] * 1001, "value": values})
     ranks = average_ranks(spark.createDataFrame(frame), ["key"], "value", "rank")
     frame["rank"] = frame.groupby("key").value.rank()
+    frame["rows"] = frame.groupby(["key", "value"]).value.transform("size")
     assert_same_rows(ranks.collect(), frame.drop_duplicates().itertuples(index=False))
 
 
