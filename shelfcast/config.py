@@ -40,11 +40,14 @@ class TreeParams:
 
 @dataclass(frozen=True)
 class SequenceParams:
-    """The sequence model's size, the oldest origin that it learns from, and its training."""
+    """The sequence model's size and training.
+
+    Each epoch trains so many `networks`, each in a task with its own targets, and averages them.
+    """
 
     weeks: int = 16
     width: int = 16
-    last_origin: int = 38
+    networks: int = 8
     epochs: int = 6
     step_size: float = 0.01
     seed: int = 666
@@ -85,6 +88,9 @@ class ForecastConfig:
     # Demand of each forecast week relative to the season-adjusted base demand.
     horizon_factors: tuple[float, ...] = (1, 1.3, 1.7, 2.23125, 0.74375)
 
+    # CSV files that the published forecast is divided into.
+    forecast_files: int = 4
+
     smoother: Smoother = Smoother()
     trees: TreeParams = TreeParams()
     sequence: SequenceParams = SequenceParams()

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
+from shelfcast.errors import ModelError
 from shelfcast.functions.smoothing import smoother_weights
 from shelfcast.operators.columns import aggregate, series_columns
 from shelfcast.operators.weekly import sales_pivot
@@ -56,7 +57,7 @@ def fit_recency_weights(pivot: DataFrame, config: ForecastConfig = DEFAULT_CONFI
         frame = config.train_frame
         lags = smoother_weights(len(scatter), config.smoother)[frame.offset :].astype(float)
         errors = lags @ (scatter / count) @ lags.T
-        fitted = _minimise_on_simplex(errors)
+        fitted = minimise_on_simplex(errors)
         rule = np.array(frame.level_weights) / sum(frame.level_weights)
         rmse, rule_rmse = (math.sqrt(max(w @ errors @ w, 0)) for w in (fitted, rule))
         rows = [(lag, weight, rmse, rule_rmse, count) for lag, weight in enumerate(fitted)]
@@ -137,8 +138,8 @@ class _LocalLevelLikelihood:
                 step /= 2
             best = np.maximum(best + step, MIN_VARIANCE)
             if np.all(np.abs(step) <= _TOLERANCE * best):
-                break
-        return best
+                return best
+        raise ModelError(f"the variances have not settled after {_MAX_SCORING_STEPS} steps")
 
     def _covariance(self, variances: np.ndarray) -> np.ndarray:
         return self.initial_variance + np.tensordot(variances, self.parts, 1)
@@ -160,7 +161,7 @@ class _LocalLevelLikelihood:
         return variances + max(allowed, key=lambda step: step @ (slope - curvature @ step / 2))
 
 
-def _minimise_on_simplex(quadratic: np.ndarray) -> np.ndarray:
+def minimise_on_simplex(quadratic: np.ndarray) -> np.ndarray:
     """The w >= 0 with sum 1 for which w' Q w is least, by Wolfe's (1976) active-set method."""
     quadratic = quadratic / max(quadratic.max(), _TOLERANCE)
     weights = np.eye(len(quadratic))[quadratic.diagonal().argmin()]
@@ -203,5 +204,5 @@ def _week_factors(units: np.ndarray, on_sale: np.ndarray) -> np.ndarray:
         factors = scale_to(week_units, scale_to(span_units, on_sale @ factors) @ on_sale)
         factors /= factors.mean()
         if np.all(np.abs(factors - previous) <= _TOLERANCE * factors):
-            break
-    return factors
+            return factors
+    raise ModelError(f"the week factors have not settled after {_MAX_SCALING_STEPS} steps")

@@ -57,7 +57,7 @@ def demand_shape_clusters(
         return shapes.selectExpr("sku_id", "0 AS cluster_id", "0D AS distance")
     points = assemble(spread_for_training(distinct, columns, count))
 
-    # Now and then k-means leaves a cluster empty, and has to start from other shapes.
+    # Now and then k-means leaves a cluster empty or does not settle, and has to start afresh.
     for attempt in range(_ATTEMPTS):
         model = KMeans(
             k=clusters,
@@ -70,10 +70,10 @@ def demand_shape_clusters(
         assigned = model.transform(assemble(shapes))
         centre = f"array({', '.join(f'avg({column})' for column in columns)})"
         found = aggregate(assigned, ["prediction"], size="count(*)", centre=centre).collect()
-        if len(found) == clusters:
+        if len(found) == clusters and model.summary.numIter < _MAX_ITERATIONS:
             break
     else:
-        raise ModelError(f"k-means found no {clusters} non-empty clusters")
+        raise ModelError(f"k-means has not settled on {clusters} non-empty clusters")
 
     found.sort(key=lambda cluster: (-cluster.size, cluster.prediction))
     numbers = {cluster.prediction: str(number) for number, cluster in enumerate(found)}

@@ -20,8 +20,6 @@ from shelfcast.operators.columns import aggregate, derive
 from shelfcast.sources.scratch import materialize
 
 _ERROR_SCALE = "sqrt(greatest(base, 0) + 0.25)"
-_MAX_BANDS = 10
-_MIN_ROWS_PER_BAND = 200
 _QUANTILE_ERROR = 0.001
 
 
@@ -34,7 +32,7 @@ class IntervalModel:
     error_ranges: Mapping[int, Sequence[float]]
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the prediction `base` and the range from `low_units` to `high_units`."""
+        """Add the prediction `base` and a range from `low_units` to `high_units`, never below 0."""
         band = f"least({_band(self.band_edges)}, {max(self.error_ranges)})"
         low, high = (
             choose("band", {band: double(ends[end]) for band, ends in self.error_ranges.items()})
@@ -42,7 +40,9 @@ class IntervalModel:
         )
         banded = derive(predict_demand(self.model, rows), band=band, scale=_ERROR_SCALE)
         ranges = derive(
-            banded, low_units=f"base + scale * {low}", high_units=f"base + scale * {high}"
+            banded,
+            low_units=f"greatest(base + scale * {low}, 0D)",
+            high_units=f"greatest(base + scale * {high}, 0D)",
         )
         return ranges.drop("band", "scale")
 
@@ -53,17 +53,19 @@ def fit_intervals(
     features: Sequence[str],
     params: TreeParams,
     coverage: float,
+    bands: int,
 ) -> IntervalModel:
-    """Learn ranges that hold the label with probability `coverage`, from two disjoint sets."""
-    count = calibration.count()
-    if count == 0:
+    """Learn ranges that hold the label with probability `coverage`, from two disjoint sets.
+
+    Predictions are divided into so many equally common `bands`, each with its own range of errors.
+    """
+    if calibration.isEmpty():
         raise ModelError("there are too few examples to set some aside for calibration")
     model = fit_demand_model(fitting, features, params)
     scored = predict_demand(model, calibration)
     errors = materialize(scored.selectExpr("base", f"(label - base) / {_ERROR_SCALE} AS error"))
 
     # Each edge is a prediction that occurs and closes its band, so only the top band can be empty.
-    bands = min(count // _MIN_ROWS_PER_BAND, _MAX_BANDS)
     shares = [band / bands for band in range(1, bands)]
     edges = sorted(set(errors.approxQuantile("base", shares, _QUANTILE_ERROR))) if shares else []
 

@@ -10,6 +10,7 @@ from shelfcast import TreeParams
 from shelfcast.errors import ModelError
 from shelfcast.models import boosting, evaluation
 from shelfcast.plans import backtest, experiments, features_sql, rules_sql
+from shelfcast.session import concurrently
 from tests.odd_shop import odd_tables
 from tests.support import (
     assert_matches_sql,
@@ -37,6 +38,18 @@ def planted(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def full_size(spark, medium_dir):
+    """The results of the jobs that fit several models of 70 trees, run side by side."""
+    jobs = [
+        experiments.cross_validate_demand_model,
+        experiments.tune_demand_model,
+        experiments.spare_feature_trial,
+        experiments.direct_horizon_forecast,
+    ]
+    return dict(concurrently(spark, lambda job: (job, job(spark, medium_dir)), jobs))
+
+
 def test_trees_learn_from_values_and_from_nulls(spark, planted):
     model = boosting.fit_demand_model(planted, FEATURES, TreeParams(trees=3))
     shares = dict(boosting.feature_importance(spark, model).drop("feature_no").collect())
@@ -77,8 +90,8 @@ def test_equally_good_sizes_go_to_the_smallest(spark, tmp_path):
     assert grid.where("is_best").select("max_depth", "tree_count").collect() == [(1, 1)]
 
 
-def test_cross_validation_keeps_goods_together_and_beats_the_mean(spark, medium_dir, quick):
-    result = by_sku(experiments.cross_validate_demand_model(spark, medium_dir, quick))
+def test_cross_validation_keeps_goods_together_and_beats_the_mean(medium_dir, full_size):
+    result = by_sku(full_size[experiments.cross_validate_demand_model])
     labels = sql_frame(features_sql.MODEL_FEATURES, medium_dir).set_index("sku_id").label.dropna()
     assert result.label.to_dict() == labels.to_dict()
 
@@ -91,6 +104,19 @@ def test_cross_validation_keeps_goods_together_and_beats_the_mean(spark, medium_
     assert errors.prediction < errors.baseline
 
 
+def test_the_grid_and_the_feature_trial_agree_on_the_standard_model(full_size):
+    grid = full_size[experiments.tune_demand_model].toPandas()
+    grid = grid.set_index(["max_depth", "tree_count"])
+    assert set(grid.index) == {(depth, trees) for depth in (3, 6) for trees in (20, 45, 70)}
+    assert list(grid.index[grid.is_best]) == [grid.holdout_rmse.idxmin()]
+    assert grid.holdout_rmse.nunique() == 6
+    assert (grid.holdout_count / grid.example_count).between(0.15, 0.25).all()
+
+    trial = full_size[experiments.spare_feature_trial].toPandas().set_index("feature_set")
+    assert trial.holdout_rmse["base"] == pytest.approx(grid.holdout_rmse[3, 70])
+    assert np.isfinite(trial).all(axis=None) and trial.holdout_rmse.nunique() == 3
+
+
 def test_spare_features_are_tried_on_one_split(spark, odd_dir, quick):
     trial = experiments.spare_feature_trial(spark, odd_dir, quick).toPandas()
     trial = trial.set_index("feature_set")
@@ -104,7 +130,7 @@ def test_spare_features_are_tried_on_one_split(spark, odd_dir, quick):
 def test_ranges_cover_held_out_labels_and_widen_with_demand(spark, large_dir):
     ranges = experiments.forecast_intervals(spark, large_dir).toArrow().to_pandas()
     known = sql_frame(features_sql.MODEL_FEATURES, large_dir)
-    assert (ranges.low_units <= ranges.high_units).all()
+    assert ranges.low_units.between(0, ranges.high_units).all()
     assert (ranges.frame == "score").sum() == (known.frame == "score").sum()
 
     held = ranges[ranges.frame == "train"].merge(known[["sku_id", "frame", "guize"]])
@@ -129,8 +155,8 @@ def test_each_forecast_week_learns_its_own_label(spark, tmp_path, quick):
     assert (result == [10, 20, 30, 40, 50]).all(axis=None)
 
 
-def test_direct_forecasts_follow_recent_sales(spark, medium_dir, quick):
-    result = by_sku(experiments.direct_horizon_forecast(spark, medium_dir, quick))
+def test_direct_forecasts_follow_recent_sales(full_size):
+    result = by_sku(full_size[experiments.direct_horizon_forecast])
     recent = result.pop("sales_win_8")
     assert pd.Series(rank_correlation(result[week], recent) for week in result).min() > 0.5
 
