@@ -1,4 +1,4 @@
-"""Taking in the CSV sales files that side channels deliver."""
+"""Taking in CSV: the sales files that side channels deliver, and folders of exports."""
 
 from __future__ import annotations
 
@@ -7,12 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
+from shelfcast.errors import InputError
 from shelfcast.functions.dates import time_literal
 from shelfcast.operators.cleaning import week_bucket
 from shelfcast.operators.deliveries import GOOD_LINES, OUTCOME_COLUMNS, check_headers, read_records
 from shelfcast.operators.loads import merge_deliveries
-from shelfcast.sources.inputs import read_table
-from shelfcast.sources.schemas import PRICES, SALE_FILES
+from shelfcast.operators.staging import QUARANTINE
+from shelfcast.sources.inputs import read_table, typed_records
+from shelfcast.sources.schemas import FORECAST_INPUTS, PRICES, SALE_FILES, TRAFFIC
 from shelfcast.sources.store import TableStore
 
 
@@ -46,3 +48,27 @@ def replace_resent_files(
     return week_bucket(store.read(GOOD_LINES), config.anchor).select(
         "file_name", "file_id", "data_date", "own_week", "sku_id", "goods_num", *PRICES
     )
+
+
+def load_csv_folder(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = TRAFFIC.name,
+    strict: bool = False,
+) -> DataFrame:
+    """Store the CSV files in `<table>.csv` as one typed table, and set ragged records aside.
+
+    Each file may order its columns differently, and quoted fields may span lines. A record with
+    too many or too few fields is quarantined whole, with its file; with `strict`, it stops the job.
+    """
+    if table not in FORECAST_INPUTS:
+        raise InputError(f"unknown table {table!r}; choose from {list(FORECAST_INPUTS)}")
+    schema = FORECAST_INPUTS[table]
+    records = typed_records(spark, f"{data_dir}/{table}.csv", schema, True, strict)
+    columns = [column for column in schema.columns if column in records.columns]
+    tables = {table: columns, QUARANTINE: ["file", "reason", "record"]}
+    store = TableStore(spark, output_dir)
+    with store.update() as update:
+        update.split(records, f"if(reason IS NULL, '{table}', '{QUARANTINE}')", tables)
+    return store.read(table)

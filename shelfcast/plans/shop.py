@@ -31,6 +31,11 @@ class Shop:
         """One row per booked sale, as exported."""
         return read_table(self.spark, self.data_dir, schemas.SALES)
 
+    @cached_property
+    def timed_sales(self) -> DataFrame:
+        """The raw sales for jobs that go by arrival. Stops if the export has no `loaded_at`."""
+        return read_table(self.spark, self.data_dir, schemas.TIMED_SALES)
+
     @cached_property
     def raw_traffic(self) -> DataFrame:
         """Daily traffic of each goods, as exported."""

@@ -13,7 +13,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -27,6 +27,10 @@ class Location:
         """Whether there is a plain file here."""
         return self.exists() and self._fs.getFileStatus(self._path).isFile()
 
+    def has_files(self) -> bool:
+        """Whether this is a file, or a folder with one anywhere below it."""
+        return self._fs.listFiles(self._path, True).hasNext()
+
     def size(self) -> int:
         """Bytes in this file or below this folder."""
         return self._fs.getContentSummary(self._path).getLength()
@@ -45,21 +49,50 @@ class Location:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Make a new text file that appears whole or not at all."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+    def first_line(self) -> str | None:
+        """The first line that is not empty of a text file, which may be compressed."""
+        codecs = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(self._fs.getConf()).getCodec(self._path), self._fs.open(self._path)
+        plain = codec.createInputStream(stream) if codec else stream
+        text = self._java("java.io.InputStreamReader")(plain, "UTF-8")
+        lines = self._java("java.io.BufferedReader")(text)
+        try:
+            return next(filter(None, iter(lines.readLine, None)), None)
+        finally:
+            lines.close()
+
+    def write_text(self, text: str) -> None:
+        """Make a new text file."""
+        stream = self._fs.create(self._path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists() or not self._fs.rename(draft, self._path):
+
+    def create_text(self, text: str) -> None:
+        """Make a new text file that appears whole or not at all."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        if self.exists() or not self._fs.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 
+    def publish_as(self, target: Location) -> None:
+        """Make this finished file the new version of the file `target`."""
+        rename = self._java("org.apache.hadoop.fs.Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        self._fs.mkdirs(target._path.getParent())
+        contexts = self._java("org.apache.hadoop.fs.FileContext")
+        context = contexts.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(*(self._fs.makeQualified(file._path) for file in (self, target)), options)
+
     def new_subfolder(self, label: str) -> NewFolder:
         """A folder below this one that nothing else knows of."""
         return NewFolder(self, label)
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
 
 class NewFolder(Location):
     """A folder under a fresh random name. Only these can be removed, by the run that made them."""

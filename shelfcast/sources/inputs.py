@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.errors import InputError
 from shelfcast.functions.parsing import or_fail
+from shelfcast.operators.columns import derive
+from shelfcast.sources.csv_files import csv_records
 from shelfcast.sources.files import Location
 from shelfcast.sources.schemas import InputTable
-from shelfcast.sources.scratch import scratch_folder
+from shelfcast.sources.scratch import written
 
-# Columns that are set when an export is loaded; a plain CSV export need not have them.
-_ARRIVAL_COLUMNS = ("line_no", "loaded_at")
+# Session setting that lets quoted CSV fields span lines, at the price of one task per file.
+LINE_BREAKS_SETTING = "spark.shelfcast.csvLineBreaks"
 
 # `monotonically_increasing_id` counts a task's rows in this many low bits.
 _ROW_BITS = 33
@@ -52,7 +54,7 @@ def read_stream(spark: SparkSession, data_dir: str, table: InputTable, **limit:
     location = Location(spark, f"{data_dir}/{name}")
     if not location.exists():
         raise InputError(f"{data_dir} has no {name} to read as a stream")
-    if location.size():
+    if location.has_files():
         _require_columns(location.path, spark.read.parquet(location.path), table.columns)
     # The file source takes a folder or a pattern, but not the path of a single file.
     pattern = f"{{{name}}}" if location.is_file() else name
@@ -68,21 +70,37 @@ def parquet_scan(spark: SparkSession, path: str, table: InputTable) -> DataFrame
 
 
 def csv_scan(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
-    """`table` from CSV, with columns found by header name; extra columns are left out.
+    """`table` from CSV, with columns found by name in each file's header; extra ones are left out.
 
-    The files of one folder must share their header. A count that is not a whole number stops the
-    job. Without a `loaded_at` column, rows arrive when their file was last modified; without a
-    `line_no` column, they are numbered in file order.
+    A record with too many or too few fields stops the job, as does a count that is not a whole
+    number. So does a quoted line break, unless `LINE_BREAKS_SETTING` is on. Without a `loaded_at`
+    column, rows arrive when their file was last modified; without a `line_no` column, they are
+    numbered in file order.
     """
-    text = spark.read.csv(path, header=True, enforceSchema=False, escape='"')
-    _require_columns(path, text, [c for c in table.columns if c not in _ARRIVAL_COLUMNS])
+    line_breaks = spark.conf.get(LINE_BREAKS_SETTING, "false").lower() == "true"
+    records = typed_records(spark, path, table, line_breaks, strict=True)
+    if "loaded_at" not in records.columns:
+        records = derive(records, loaded_at="CAST(modified_at AS timestamp_ntz)")
+    return records.select(*table.columns)
 
-    values = {c: _typed(c, kind) for c, kind in table.columns.items() if c in text.columns}
-    values.setdefault("loaded_at", "CAST(_metadata.file_modification_time AS timestamp_ntz)")
-    columns = [f"{value} AS {name}" for name, value in values.items()]
-    if "line_no" in table.columns and "line_no" not in values:
-        return _in_file_order(text, columns).select(*table.columns)
-    return text.selectExpr(*columns).select(*table.columns)
+
+def typed_records(
+    spark: SparkSession, path: str, table: InputTable, line_breaks: bool, strict: bool
+) -> DataFrame:
+    """`csv_records` with the types of `table`, and with a `line_no` if it should have one.
+
+    A faulty record stops a `strict` job; otherwise it comes with its `reason` and whole `record`.
+    """
+    needed = [column for column in table.columns if column not in table.optional]
+    optional = [column for column in table.columns if column in table.optional]
+    records = csv_records(spark, path, needed, optional, line_breaks)
+    typed = {c: _typed(c, kind) for c, kind in table.columns.items() if c in records.columns}
+    if "line_no" in optional and "line_no" not in typed:
+        records = _in_file_order(records)
+    if strict:
+        fault = "raise_error(concat(file, ': ', reason, ': ', record))"
+        records = records.where(f"if(reason IS NULL, true, {fault})")
+    return derive(records, **typed).drop("start")
 
 
 def require_keys(tables: Sequence[tuple[InputTable, DataFrame]]) -> None:
@@ -113,24 +131,18 @@ def _typed(column: str, kind: str) -> str:
     if kind == "string":
         return column
     value = f"try_cast({column} AS {kind})"
-    return or_fail(value, f"{column} IS NOT NULL AND {value} IS NULL", column)
+    return or_fail(value, f"reason IS NULL AND {column} IS NOT NULL AND {value} IS NULL", column)
 
 
-def _in_file_order(text: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`columns` and a `line_no` that rises, with gaps, by file name and then by position in file.
+def _in_file_order(records: DataFrame) -> DataFrame:
+    """Add a `line_no` that rises, with gaps, by file name and then by position in the file.
 
     A task reads each block of a file in order, so the lines need no sort: only the list of blocks
     is ranked. That list is written out, which tells Spark its size when it plans the join.
     """
-    spark = text.sparkSession
-    block = ["_metadata.file_path AS file", "_metadata.file_block_start AS start"]
-    blocks = text.selectExpr(*block).distinct()
-    folder = f"{scratch_folder(spark, 'csv')}/blocks"
-    blocks.selectExpr("*", "rank() OVER (ORDER BY file, start) AS block_no").write.parquet(folder)
-
-    row_no = f"monotonically_increasing_id() & {2**_ROW_BITS - 1} AS row_no"
-    return (
-        text.selectExpr(*columns, *block, row_no)
-        .join(spark.read.parquet(folder), ["file", "start"])
-        .selectExpr("*", f"shiftleft(CAST(block_no AS bigint), {_ROW_BITS}) + row_no AS line_no")
-    )
+    blocks = records.select("file", "start").distinct()
+    ranked = written(derive(blocks, block_no="rank() OVER (ORDER BY file, start)"), "blocks")
+    numbered = derive(records, row_no=f"monotonically_increasing_id() & {2**_ROW_BITS - 1}")
+    line_no = f"shiftleft(CAST(block_no AS bigint), {_ROW_BITS}) + row_no"
+    joined = numbered.join(ranked, ["file", "start"])
+    return derive(joined, line_no=line_no).drop("block_no", "row_no")

@@ -5,7 +5,7 @@ A *goods* is a product, a *SKU* is a sellable variant of it, and a *target* is a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 PAID_PRICE = "goods_price"
 LIST_PRICE = "orginal_shop_price"  # The export spells it so.
@@ -16,11 +16,15 @@ CATEGORY_LEVELS = tuple(f"cat_level{level}_id" for level in range(1, 6))
 
 @dataclass(frozen=True)
 class InputTable:
-    """An export's name, its column types in order, and the key that the joins rely on."""
+    """An export's name, its column types in order, and the key that the joins rely on.
+
+    The `optional` columns are set when an export is loaded, so a plain CSV file need not have them.
+    """
 
     name: str
     columns: dict[str, str]
     key: str | None = None
+    optional: tuple[str, ...] = ("line_no", "loaded_at")
 
     @property
     def ddl(self) -> str:
@@ -40,6 +44,9 @@ SALES = InputTable(
     },
 )
 
+# The sales for jobs that go by arrival, for which a file's time must not stand in.
+TIMED_SALES = replace(SALES, optional=())
+
 TRAFFIC = InputTable(
     "goods_daily",
     {
@@ -67,6 +74,8 @@ GOODS_INFO = InputTable(
 
 TARGETS = InputTable("forecast_targets", {"sku_id": "string"}, key="sku_id")
 
+FORECAST_INPUTS = {table.name: table for table in (SALES, TRAFFIC, SKU_MAP, GOODS_INFO, TARGETS)}
+
 SALE_FILES = InputTable(
     "sale_files",
     {"file_id": "bigint", "file_name": "string", "loaded_at": "timestamp_ntz", "body": "string"},

@@ -1,5 +1,6 @@
 """Reading the exports from Parquet and CSV."""
 
+import gzip
 from pathlib import Path
 
 import pytest
@@ -7,9 +8,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from shelfcast.errors import InputError
+from shelfcast.operators.staging import QUARANTINE
+from shelfcast.plans.deliveries import load_csv_folder
 from shelfcast.plans.shop import Shop
-from shelfcast.sources.inputs import fingerprint, read_stream, read_table
+from shelfcast.sources.inputs import LINE_BREAKS_SETTING, fingerprint, read_stream, read_table
 from shelfcast.sources.schemas import SALES, SKU_MAP, TRAFFIC
+from shelfcast.sources.store import TableStore
+from tests.odd_shop import HEADER
 from tests.support import sale, settings, write_rows, write_shop
 
 TRAFFIC_HEADER = "data_date,goods_id,goods_click,cart_click,favorites_click,sales_uv,onsale_days"
@@ -43,13 +48,55 @@ def test_csv_lines_are_numbered_in_file_order_across_blocks_and_files(spark, tmp
     assert len({row.line_no for row in rows}) == 1500
 
 
-def test_csv_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+@pytest.fixture(params=["false", "true"], ids=["single lines", "line breaks"])
+def either_reading(request, spark):
+    with settings(spark, {LINE_BREAKS_SETTING: request.param}):
+        yield
+
+
+def test_csv_files_with_different_headers_load_together(spark, tmp_path, either_reading):
     folder = tmp_path / "sku_map.csv"
     folder.mkdir()
-    (folder / "a.csv").write_text("sku_id,goods_id\ns1,g1\n")
-    (folder / "b.csv").write_text("goods_id,sku_id\ng2,s2\n")
-    with pytest.raises((PySparkException, Py4JJavaError), match="header does not conform"):
+    (folder / "a [1].csv").write_text("sku_id,goods_id\ns1,g1\n\n")
+    (folder / "b 100%.csv").write_text('"goods_id",note,sku_id\r\ng2,,s2\r\n')
+    (folder / "c.csv.gz").write_bytes(gzip.compress(b"sku_id,goods_id\ns3,\n"))
+    (folder / "d.csv").write_text("")
+    rows = read_table(spark, tmp_path, SKU_MAP).collect()
+    assert sorted(rows) == [("s1", "g1"), ("s2", "g2"), ("s3", None)]
+
+    (folder / "e.csv").write_text("sku_id,good\ns4,g4\n")
+    with pytest.raises(InputError, match="e.csv lacks the columns goods_id"):
+        read_table(spark, tmp_path, SKU_MAP)
+
+
+@pytest.mark.parametrize("line", ["20180301,a,1,1,146.99,1200", "20180301,a,1"])
+def test_a_ragged_line_stops_even_a_narrow_and_filtered_scan(spark, tmp_path, line, either_reading):
+    (tmp_path / "goods_sale.csv").write_text(f"{HEADER}\n20180301,b,1,2,3\n{line}\n")
+    with pytest.raises(PySparkException, match=f"goods_sale.csv: wrong number of fields: {line}"):
+        read_table(spark, tmp_path, SALES).select("sku_id").where("sku_id = 'b'").collect()
+
+
+def test_a_quoted_line_break_is_reported_or_read_whole(spark, tmp_path):
+    (tmp_path / "sku_map.csv").write_text('sku_id,goods_id\ns,"g\nh,i"\n')
+    with pytest.raises(PySparkException, match="quoted line break"):
         read_table(spark, tmp_path, SKU_MAP).collect()
+    with settings(spark, {LINE_BREAKS_SETTING: "true"}):
+        assert read_table(spark, tmp_path, SKU_MAP).collect() == [("s", "g\nh,i")]
+
+
+def test_loading_a_folder_sets_ragged_records_aside_whole(spark, tmp_path):
+    folder = tmp_path / "goods_daily.csv"
+    folder.mkdir()
+    ragged = ['20180301,"two\nlines",many,0,0,0,1,9', "20180301,g"]
+    lines = [TRAFFIC_HEADER, ragged[0], '2018-3-1," say ""hi"",\nthen go",5,,0,0,1', ragged[1]]
+    (folder / "a.csv").write_text("\n".join(lines))
+    (row,) = load_csv_folder(spark, tmp_path, tmp_path / "out").collect()
+    assert row[1:] == ("2018-3-1", ' say "hi",\nthen go', 5, None, 0, 0, 1)
+    quarantine = TableStore(spark, tmp_path / "out").read(QUARANTINE).collect()
+    expected = [(f"file:{folder}/a.csv", "wrong number of fields", record) for record in ragged]
+    assert sorted(quarantine) == expected
+    with pytest.raises((PySparkException, Py4JJavaError), match="wrong number of fields"):
+        load_csv_folder(spark, tmp_path, tmp_path / "out", strict=True)
 
 
 def test_a_count_that_is_not_a_number_stops_the_job(spark, tmp_path):
