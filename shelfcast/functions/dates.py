@@ -13,9 +13,14 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"
 
 
+def run_day(anchor: date) -> date:
+    """The day at whose start the run for `anchor` begins, after a day's wait for the last sales."""
+    return anchor + timedelta(days=2)
+
+
 def loaded_by(anchor: date) -> str:
-    """Whether a row had arrived for the run at `anchor`, which waits a day for its last sales."""
-    return f"loaded_at < {time_literal(datetime.combine(anchor + timedelta(days=2), time.min))}"
+    """Whether a row had arrived for the run at `anchor`."""
+    return f"loaded_at < {time_literal(datetime.combine(run_day(anchor), time.min))}"
 
 
 def days_before(anchor: date, day: str) -> str:

@@ -16,15 +16,17 @@ SALE_COLUMNS = ("data_date", "sku_id", "goods_num", *PRICES)
 # What a record can turn out to be, and the columns that describe each.
 GOOD_LINES = "sales"
 BAD_LINES = "bad_lines"
+ACCEPTED_FILES = "accepted_files"
 REJECTED_FILES = "rejected_files"
 OUTCOME_COLUMNS = {
     GOOD_LINES: ("file_id", *SALE_COLUMNS),
     BAD_LINES: ("file_id", "line_no", "line", "reason"),
+    ACCEPTED_FILES: DELIVERY_COLUMNS,
     REJECTED_FILES: (*DELIVERY_COLUMNS, "reason"),
 }
 
-# The lines of a file above this size are spread over all tasks before they are parsed.
-LONG_FILE_BYTES = 2**20
+# Lines are dealt to the tasks in chunks of this many, so that many tasks parse a long file.
+CHUNK_LINES = 256
 
 
 def check_headers(deliveries: DataFrame) -> DataFrame:
@@ -48,24 +50,24 @@ def check_headers(deliveries: DataFrame) -> DataFrame:
 
 
 def read_records(files: DataFrame) -> DataFrame:
-    """One record per non-empty line below a good header, and one per file with a bad one.
+    """One record per file, and one per non-empty line below a good header.
 
     `outcome` says which of `OUTCOME_COLUMNS` a record is. Lines are numbered from the header as 1.
     """
-    lines = derive_once(_lines(files), "fields", csv_text.raw_fields("line"))
+    below_header = f"if(position > 0, {csv_text.raw_fields('line')}, NULL)"
+    lines = derive_once(_lines(files), "fields", below_header)
     fields = derive(lines, **{c: f"get(fields, {c}_at)" for c in SALE_COLUMNS})
     dated = parse_dates(derive(fields, **{c: csv_text.field_value(c) for c in SALE_COLUMNS}))
     reason = """CASE
-        WHEN reason IS NOT NULL THEN reason
+        WHEN position = 0 THEN reason
         WHEN fields IS NULL THEN 'unclosed quote'
         WHEN size(fields) != width THEN 'wrong number of fields'
         WHEN data_date IS NULL THEN 'no valid date'
     END"""
     return derive(dated, reason=reason).selectExpr(
         f"""CASE
-            WHEN reason IS NULL THEN '{GOOD_LINES}'
-            WHEN line IS NULL THEN '{REJECTED_FILES}'
-            ELSE '{BAD_LINES}'
+            WHEN position = 0 THEN if(reason IS NULL, '{ACCEPTED_FILES}', '{REJECTED_FILES}')
+            ELSE if(reason IS NULL, '{GOOD_LINES}', '{BAD_LINES}')
         END AS outcome""",
         *DELIVERY_COLUMNS,
         "data_date",
@@ -95,20 +97,19 @@ def superseding(offered: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    """Each line with the header's width and column positions; a rejected file has a null line."""
-
-    def lines_of(some_files: DataFrame) -> DataFrame:
-        described = some_files.selectExpr(
-            *DELIVERY_COLUMNS,
-            "reason",
-            "size(header) AS width",
-            *(f"int(array_position(header, '{c}') - 1) AS {c}_at" for c in SALE_COLUMNS),
-            f"if(reason IS NULL, {csv_text.lines('body')}, NULL) AS lines",
-        )
-        numbered = "posexplode_outer(lines) AS (position, line)"
-        lines = described.selectExpr("* EXCEPT (lines)", numbered)
-        return lines.where("line IS NULL OR (position > 0 AND line != '')")
-
-    is_long = f"coalesce(octet_length(body), 0) > {LONG_FILE_BYTES}"
-    spread = lines_of(files.where(is_long)).repartition("file_id", "position")
-    return lines_of(files.where(f"NOT {is_long}")).unionByName(spread)
+    """Each line with the header's width and column positions; a rejected file has one null line."""
+    described = files.selectExpr(
+        *DELIVERY_COLUMNS,
+        "reason",
+        "size(header) AS width",
+        *(f"int(array_position(header, '{c}') - 1) AS {c}_at" for c in SALE_COLUMNS),
+        f"if(reason IS NULL, {csv_text.lines('body')}, array(string(NULL))) AS lines",
+    )
+    starts = f"sequence(1, size(lines), {CHUNK_LINES})"
+    cut = f"transform({starts}, start -> slice(lines, start, {CHUNK_LINES}))"
+    chunks = described.selectExpr("* EXCEPT (lines)", f"posexplode_outer({cut}) AS (chunk, lines)")
+    lines = chunks.repartition("file_id", "chunk").selectExpr(
+        "* EXCEPT (lines)", "posexplode_outer(lines) AS (position, line)"
+    )
+    numbered = derive(lines, position=f"chunk * {CHUNK_LINES} + position")
+    return numbered.where("position = 0 OR line != ''")

@@ -9,37 +9,36 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfcast.errors import StoreError
 from shelfcast.functions.arithmetic import total
+from shelfcast.functions.dates import run_day
 from shelfcast.operators.cleaning import dated_rows
 from shelfcast.operators.columns import aggregate, derive, series
 from shelfcast.operators.deliveries import (
+    ACCEPTED_FILES,
     BAD_LINES,
     DELIVERY_COLUMNS,
     GOOD_LINES,
     OUTCOME_COLUMNS,
     REJECTED_FILES,
-    SALE_COLUMNS,
     check_headers,
     newest_versions,
     read_records,
     superseding,
 )
 from shelfcast.operators.joins import Lookup
+from shelfcast.operators.ledger import Offer
 from shelfcast.operators.stored import merge_weeks, touched_parts, week_part
-from shelfcast.operators.weekly import sales_pivot, weekly_sales
-from shelfcast.sources.scratch import materialize
-from shelfcast.sources.store import TableStore
+from shelfcast.operators.weekly import sales_pivot
+from shelfcast.sources.scratch import written
+from shelfcast.sources.store import TableStore, Update
 
 WEEKLY_SALES = "weekly_sales"
 HISTORY = "history"
-AFTER_ANCHOR = "after_anchor"
 VERSIONS = "versions"
 
-APPLIED_BATCHES = "applied_batches"
-LOADED_UNTIL = "loaded_until"
-
 _MERGED_TOTALS = {
     "units": "sum(units)",
     "row_count": "sum(row_count)",
@@ -47,103 +46,122 @@ _MERGED_TOTALS = {
 }
 
 
-def merge_sales_batches(store: TableStore, sales: DataFrame) -> None:
-    """Add dated sales to the stored weekly totals, one `batch` after another.
+def merge_sales_batches(store: TableStore, sales: DataFrame, first_cutoff: date) -> None:
+    """Bring the stored weekly totals in line with each batch of dated `sales`, one after another.
 
-    Batch numbers must rise with `loaded_at`. Only rows that arrived after the store's latest are
-    used, so a batch that is offered again adds nothing, and one that has grown is topped up.
+    A new batch is added, and one that differs from when it was applied replaces its contribution.
     """
-    totals = aggregate(
-        _not_yet_loaded(store, sales).where("sku_id IS NOT NULL"),
-        ["batch", "sku_id", "own_week"],
-        units=total("goods_num"),
-        row_count="count(*)",
-        loaded_at="max(loaded_at)",
-    ).withColumnRenamed("batch", "last_batch")
-    columns = ["sku_id", "own_week", *_MERGED_TOTALS]
-
-    # One pass over the sales serves all batches, and each merge then reads only its own.
-    offered = TableStore(store.spark)
-    with offered.update() as update:
-        update.replace_parts(WEEKLY_SALES, totals, "last_batch")
-    batches = aggregate(offered.read(WEEKLY_SALES), ["last_batch"], until="string(max(loaded_at))")
-
-    for batch, loaded_until in sorted(batches.collect()):
-        applied = sorted({*store.notes.get(APPLIED_BATCHES, []), batch})
-        changes = offered.read(WEEKLY_SALES, [batch]).select(*columns)
-        with store.update(**{APPLIED_BATCHES: applied, LOADED_UNTIL: loaded_until}) as update:
-            merge_weeks(update, WEEKLY_SALES, changes, "sku_id", **_MERGED_TOTALS)
+    offer = Offer(store, sales, first_cutoff)
+    for batch in offer.batches:
+        with store.update() as update:
+            if offer.is_new(batch):
+                changes = _as_weekly(offer.totals([batch]))
+                merge_weeks(update, WEEKLY_SALES, changes, "sku_id", **_MERGED_TOTALS)
+            else:
+                _restate_weeks(update, offer, batch)
+            offer.record(update, [batch])
     if WEEKLY_SALES not in store:
         with store.update() as update:
-            update.declare(WEEKLY_SALES, like=totals.select(*columns))
+            update.declare(WEEKLY_SALES, like=_as_weekly(offer.totals([])))
 
 
 def advance_history(store: TableStore, raw_sales: DataFrame, anchor: date, weeks: int) -> None:
-    """Move the stored weekly columns on to `anchor`, adding the sales loaded since the last move.
+    """Move the stored weekly columns on to `anchor`, taking in whatever sales they still lack.
 
-    Sales dated after the anchor wait in a side table until their week has come. Asking again for
-    the anchor that the store has reached changes nothing.
+    Asking again for the anchor that the store has reached shifts nothing, but does take in late
+    sales. Sales dated after the anchor wait among the batch totals until their week has come.
     """
-    shift = _weeks_to_shift(store, anchor) if HISTORY in store else None
-    if shift == 0:
+    shift = _weeks_to_shift(store, anchor) if HISTORY in store else 0
+    first_anchor = date.fromisoformat(store.notes.get("first_anchor", anchor.isoformat()))
+    offer = Offer(store, dated_rows(raw_sales, first_anchor), run_day(first_anchor))
+    if HISTORY in store and not shift and not offer.batches:
         return
-    sales = dated_rows(_not_yet_loaded(store, raw_sales), anchor)
-    sales = derive(sales, own_week=f"least(own_week, {weeks})")
-    load = materialize(weekly_sales(sales, loaded_at="max(loaded_at)"))
-    loaded_until = load.selectExpr("string(max(loaded_at))").first()[0]
-
-    weekly = load.selectExpr("sku_id", "own_week", "units AS goods_num")
-    if shift is None:
-        history = sales_pivot(weekly, weeks, status="'new'")
-    else:
-        waiting = derive(store.read(AFTER_ANCHOR), own_week=f"own_week + {shift}")
-        weekly = weekly.unionByName(waiting)
-        history = _shifted_history(store.read(HISTORY), weekly, shift)
-    with store.update(anchor=anchor.isoformat()) as update:
-        update.notes[LOADED_UNTIL] = loaded_until or store.notes.get(LOADED_UNTIL)
-        update.replace(HISTORY, history.selectExpr("sku_id", "status", "* EXCEPT (sku_id, status)"))
-        update.replace(AFTER_ANCHOR, weekly.where("own_week < 0"))
+
+    def as_of_anchor(totals: DataFrame, units: str, row_count: str) -> DataFrame:
+        week = f"own_week + {(anchor - first_anchor).days // 7}"
+        return derive(totals, own_week=week, units=units, row_count=row_count)
+
+    added = as_of_anchor(offer.totals(offer.batches), "units", "row_count")
+    withdrawn = as_of_anchor(offer.applied_totals(offer.batches), "-units", "-row_count")
+    due = as_of_anchor(offer.applied_totals(), "units", "0L")
+    changes = aggregate(
+        added.union(withdrawn).union(due.where(f"own_week >= 0 AND own_week < {shift}")),
+        ["sku_id", "own_week"],
+        goods_num="sum(units)",
+        row_count="sum(row_count)",
+    ).where("goods_num != 0 OR row_count != 0")
+
+    new_weeks = shift or store.notes.get("new_weeks", weeks)
+    restated = f"any(own_week BETWEEN {new_weeks} AND {weeks - 1})"
+    rows = sales_pivot(changes, weeks, row_count="sum(row_count)", known="false", restated=restated)
+    if HISTORY in store:
+        rows = rows.unionByName(_shifted(store.read(HISTORY), shift))
+    history = aggregate(
+        rows,
+        ["sku_id"],
+        status="if(any(known), if(any(restated), 'restated', 'shifted'), 'new')",
+        **{name: total(name) for name in (*series(rows, "sales").values(), "row_count")},
+    )
+    anchors = {"anchor": anchor.isoformat(), "first_anchor": first_anchor.isoformat()}
+    with store.update(**anchors, new_weeks=new_weeks) as update:
+        update.replace(HISTORY, history.where("row_count > 0"))
+        offer.record(update, offer.batches)
+
+
+def read_history(store: TableStore) -> DataFrame:
+    """Each SKU's `status` and weekly columns, as `advance_history` left them."""
+    return store.read(HISTORY).drop("row_count")
 
 
 def merge_deliveries(store: TableStore, deliveries: DataFrame) -> None:
-    """Let each accepted delivery that is the newest of its file name replace that name's sales.
+    """Let each accepted delivery that is the newest of its file name replace that name's lines.
 
-    Only those deliveries are parsed. Sales are stored by time of delivery, and only the parts
-    that gain or lose a file are rewritten.
+    A body is read once, and not parsed at all if the store has seen its delivery. Good and bad
+    lines are stored by time of delivery, and only the parts that gain or lose a file are rewritten.
     """
-    files = check_headers(deliveries)
-    verdicts = materialize(files.select(*OUTCOME_COLUMNS[REJECTED_FILES]))
-    offered = newest_versions(verdicts.where("reason IS NULL"))
-    stored = store.read(VERSIONS) if VERSIONS in store else offered.limit(0)
-    winners = materialize(superseding(offered, stored))
+    if VERSIONS in store:
+        seen = store.read(ACCEPTED_FILES).union(store.read(REJECTED_FILES).drop("reason"))
+        unseen = deliveries.select("file_id").join(seen, "file_id", "left_anti")
+        # File bodies are the bulk of the data: unless the new ones are many, they stay in place.
+        deliveries = Lookup(unseen, ["file_id"]).join_balanced(deliveries, "left_semi")
+    records = written(read_records(check_headers(deliveries)), "records")
 
-    # File bodies are the bulk of the data: unless the winners are many, they are not shuffled.
-    new_files = Lookup(winners.select("file_id"), ["file_id"]).join_balanced(files, "left_semi")
-    records = materialize(read_records(new_files))
-    sales = records.where(f"outcome = '{GOOD_LINES}'").select(*DELIVERY_COLUMNS, *SALE_COLUMNS)
-    bad_lines = records.where(f"outcome = '{BAD_LINES}'").select(*OUTCOME_COLUMNS[BAD_LINES])
-    rejected = verdicts.where("reason IS NOT NULL")
-    versions = winners.drop("replaces_at")
+    def outcome(name: str) -> DataFrame:
+        columns = dict.fromkeys([*DELIVERY_COLUMNS, *OUTCOME_COLUMNS[name]])
+        return records.where(f"outcome = '{name}'").select(*columns)
 
-    part, touched = _delivery_part("loaded_at"), []
-    if VERSIONS in store:
-        touched = touched_parts(winners, part, _delivery_part("replaces_at"))
-        replaced = Lookup(winners.select("file_name"), ["file_name"])
-        sales = sales.union(replaced.join(store.read(GOOD_LINES, touched), "left_anti"))
-        kept_versions = replaced.join_balanced(store.read(VERSIONS, touched), "left_anti")
-        versions = versions.union(kept_versions)
-        rejected = rejected.join(store.read(REJECTED_FILES), list(DELIVERY_COLUMNS), "left_anti")
+    offered = newest_versions(outcome(ACCEPTED_FILES))
+    stored = store.read(VERSIONS) if VERSIONS in store else offered.limit(0)
+    winners = Lookup(superseding(offered, stored), ["file_id"])
+    tables = {
+        name: winners.join(outcome(name), "left_semi", spread_by="file_id")
+        for name in (GOOD_LINES, BAD_LINES)
+    }
+    tables[VERSIONS] = winners.table.drop("replaces_at")
+
+    part = _delivery_part("loaded_at")
+    touched = touched_parts(winners.table, part, _delivery_part("replaces_at"))
+    replaced = winners.narrowed(winners.table.select("file_name"), ["file_name"])
     with store.update() as update:
-        update.replace_parts(GOOD_LINES, sales, part, touched)
-        update.replace_parts(VERSIONS, versions, part, touched)
-        update.append(BAD_LINES, bad_lines)
-        update.append(REJECTED_FILES, rejected)
+        for name, rows in tables.items():
+            if name in store:
+                rows = rows.union(replaced.join(store.read(name, touched), "left_anti", "file_id"))
+            update.replace_parts(name, rows, part, touched)
+        for name in (ACCEPTED_FILES, REJECTED_FILES):
+            update.append(name, outcome(name))
+
 
+def _as_weekly(totals: DataFrame) -> DataFrame:
+    return totals.selectExpr("sku_id", "own_week", "units", "row_count", "batch AS last_batch")
 
-def _not_yet_loaded(store: TableStore, sales: DataFrame) -> DataFrame:
-    """The rows that arrived after the latest one that the store has taken in."""
-    until = store.notes.get(LOADED_UNTIL)
-    return sales.where(f"loaded_at > TIMESTAMP_NTZ '{until}'") if until else sales
+
+def _restate_weeks(update: Update, offer: Offer, batch: int) -> None:
+    """Sum anew, from the totals of all batches, the parts that either version of one touches."""
+    part, revised = week_part("own_week"), offer.totals([batch])
+    touched = touched_parts(revised.union(offer.applied_totals([batch])), part)
+    others = offer.applied_totals().where(F.expr(part).isin(touched) & (F.col("batch") != batch))
+    weekly = aggregate(_as_weekly(revised.union(others)), ["sku_id", "own_week"], **_MERGED_TOTALS)
+    update.replace_parts(WEEKLY_SALES, weekly, part, touched)
 
 
 def _weeks_to_shift(store: TableStore, anchor: date) -> int:
@@ -153,19 +171,15 @@ def _weeks_to_shift(store: TableStore, anchor: date) -> int:
     return weeks
 
 
-def _shifted_history(stored: DataFrame, weekly: DataFrame, shift: int) -> DataFrame:
-    """The stored weeks, each `shift` weeks older, plus `weekly`, with each SKU's `status`."""
+def _shifted(stored: DataFrame, shift: int) -> DataFrame:
+    """The stored weeks, each `shift` weeks older. Without a shift, statuses carry over."""
     weeks = series(stored, "sales")
-    older = {name: weeks.get(week - shift, "0L") for week, name in weeks.items()}
-    moved = derive(stored.drop("status"), **older, known="true", restated="false")
-    restated = f"any(own_week BETWEEN {shift} AND {max(weeks)})"
-    added = sales_pivot(weekly, len(weeks), known="false", restated=restated)
-    return aggregate(
-        moved.unionByName(added),
-        ["sku_id"],
-        **{name: f"sum({name})" for name in weeks.values()},
-        status="if(any(known), if(any(restated), 'restated', 'shifted'), 'new')",
-    )
+    return derive(
+        stored,
+        **{name: weeks.get(week - shift, "0L") for week, name in weeks.items()},
+        known="true" if shift else "status != 'new'",
+        restated="false" if shift else "status = 'restated'",
+    ).drop("status")
 
 
 def _delivery_part(loaded_at: str) -> str:

@@ -7,9 +7,15 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.functions.dates import date_literal, loaded_by, whole_weeks
-from shelfcast.operators.columns import derive
-from shelfcast.operators.loads import HISTORY, WEEKLY_SALES, advance_history, merge_sales_batches
+from shelfcast.functions.dates import loaded_by
+from shelfcast.operators.cleaning import dated_rows
+from shelfcast.operators.loads import (
+    HISTORY,
+    WEEKLY_SALES,
+    advance_history,
+    merge_sales_batches,
+    read_history,
+)
 from shelfcast.plans.shop import Shop
 from shelfcast.sources.store import TableStore
 
@@ -23,12 +29,12 @@ def weekly_sales_upsert(
 ) -> DataFrame:
     """Merge each week's arrivals, late rows included, into a stored table of weekly units.
 
-    Batch 0 is the initial load, and each later batch is the next seven days of arrivals.
+    Batch 0 is the initial load, and each later batch is the next seven days of arrivals. The export
+    must have `loaded_at`, and must hold each batch whole or not at all.
     """
-    waited = whole_weeks(f"datediff(date(loaded_at), {date_literal(initial_load_before)})")
-    sales = derive(Shop(spark, data_dir, config).sales, batch=f"greatest({waited} + 1, 0)")
+    sales = dated_rows(Shop(spark, data_dir, config).timed_sales, config.anchor)
     store = TableStore(spark, output_dir)
-    merge_sales_batches(store, sales)
+    merge_sales_batches(store, sales, initial_load_before)
     return store.read(WEEKLY_SALES)
 
 
@@ -43,10 +49,10 @@ def advance_sales_window(
     An empty output folder first gets the history as it stood a week earlier. `status` tells
     whether a SKU is `new`, had a stored week `restated` by late sales, or merely `shifted`.
     """
-    sales = Shop(spark, data_dir, config).raw_sales
+    sales = Shop(spark, data_dir, config).timed_sales
     store = TableStore(spark, output_dir)
     if HISTORY not in store:
         last_week = config.anchor - timedelta(weeks=1)
         advance_history(store, sales.where(loaded_by(last_week)), last_week, config.history_weeks)
     advance_history(store, sales, config.anchor, config.history_weeks)
-    return store.read(HISTORY)
+    return read_history(store)

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import copy
 import json
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,10 +26,29 @@ _MANIFESTS = "_manifests"
 _DATA = "data"
 _PART = "part"
 
-# A run keeps the folders of this many of its newest versions, for readers that are still at work.
+# The folders of this many of the newest versions are kept, for readers that are still at work.
 KEPT_VERSIONS = 4
 
 
+@dataclass
+class _OwnFolders:
+    """The folders that this application has made in one store. It removes no others."""
+
+    made: list[NewFolder] = field(default_factory=list)
+    recently_used: deque[set[str]] = field(default_factory=lambda: deque(maxlen=KEPT_VERSIONS))
+
+    def remove_outdated(self, in_use: set[str]) -> None:
+        """Note a new version's folders, and remove those that no kept version uses."""
+        self.recently_used.append(in_use)
+        used = set().union(*self.recently_used)
+        for folder in [folder for folder in self.made if folder.name not in used]:
+            folder.remove()
+            self.made.remove(folder)
+
+
+_own_folders: defaultdict[str, _OwnFolders] = defaultdict(_OwnFolders)
+
+
 class TableStore:
     """The tables below one output folder."""
 
@@ -41,8 +61,7 @@ class TableStore:
         self._manifest = {"version": 0, "notes": {}, "tables": {}}
         if names:
             self._manifest = json.loads((manifests / names[-1]).read_text())
-        self._own_folders: list[NewFolder] = []
-        self._recently_used: deque[set[str]] = deque(maxlen=KEPT_VERSIONS)
+        self._own = _own_folders[self.root.path] if folder else _OwnFolders()
 
     @property
     def notes(self) -> Mapping:
@@ -91,8 +110,8 @@ class TableStore:
         except FileExistsError as error:
             raise StoreError(f"another job changed {self.root.path} in the meantime") from error
         self._manifest = manifest
-        self._own_folders += update.new_folders
-        self._remove_own_outdated_folders()
+        self._own.made += update.new_folders
+        self._own.remove_outdated(self._used_folders())
 
     def _entry(self, name: str) -> dict:
         if name not in self:
@@ -103,13 +122,6 @@ class TableStore:
         tables = self._manifest["tables"].values()
         return {f["path"].split("/")[0] for table in tables for f in table["folders"].values()}
 
-    def _remove_own_outdated_folders(self) -> None:
-        self._recently_used.append(self._used_folders())
-        used = set().union(*self._recently_used)
-        for folder in [folder for folder in self._own_folders if folder.name not in used]:
-            folder.remove()
-            self._own_folders.remove(folder)
-
 
 class Update:
     """Writes to a store that no reader sees before they are published."""
@@ -140,7 +152,11 @@ class Update:
         folders = self._folders(name, rows)
         for value in replaced:
             folders.pop(str(value), None)
-        folders.update(self._write_parts(rows, part))
+        parted = rows.selectExpr("*", f"{part} AS {_PART}")
+        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+            # Each part gets few files, and a large one is still written by several tasks.
+            parted = parted.hint("rebalance", _PART)
+        folders.update(self._write_parts(parted))
 
     def split(
         self, rows: DataFrame, by: str, tables: Mapping[str, Sequence[str]], append: bool = False
@@ -149,7 +165,7 @@ class Update:
 
         The expression `by` names each row's table, and `tables` gives the columns of each.
         """
-        written = self._write_parts(rows, by)
+        written = self._write_parts(rows.selectExpr("*", f"{by} AS {_PART}"))
         for name, columns in tables.items():
             if not append:
                 self.tables.pop(name, None)
@@ -159,14 +175,14 @@ class Update:
 
     @contextmanager
     def replace_files(self, name: str) -> Iterator[str]:
-        """A new path to write an output to that is not a Parquet table, such as CSV or a model."""
+        """A new path to write an output to that is not a Parquet table, such as a model."""
         folder = self._new_folder()
         yield folder.path
         self.tables[name] = {"folders": {folder.name: self._describe(folder.name)}}
 
-    def _write_parts(self, rows: DataFrame, part: str) -> dict[str, dict]:
+    def _write_parts(self, rows: DataFrame) -> dict[str, dict]:
         folder = self._new_folder()
-        rows.selectExpr("*", f"{part} AS {_PART}").write.partitionBy(_PART).parquet(folder.path)
+        rows.write.partitionBy(_PART).parquet(folder.path)
         names = [name for name in folder.names() if name.startswith(f"{_PART}=")]
         return {name.partition("=")[2]: self._describe(f"{folder.name}/{name}") for name in names}
 

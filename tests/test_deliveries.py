@@ -8,7 +8,6 @@ import pytest
 from shelfcast.operators.deliveries import (
     BAD_LINES,
     GOOD_LINES,
-    LONG_FILE_BYTES,
     REJECTED_FILES,
     check_headers,
     read_records,
@@ -48,12 +47,12 @@ def test_bad_files_and_lines_are_kept_with_their_reasons(spark, odd_dir, tmp_pat
 
 def test_a_long_file_is_parsed_whole_by_many_tasks(spark, tmp_path):
     line = "20180301,sku,1,2.50,3.00\n"
-    count = LONG_FILE_BYTES // len(line) + 1
+    count = 42_000
     long_id = 'a""b,' * 50_000
     body = f'{HEADER}\n{line * count}20180302,"{long_id}",1,1,1'
     files = read_table(spark, write_shop(tmp_path, sale_files=[(1, "f", LOADED, body)]), SALE_FILES)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        records = read_records(check_headers(files))
+        records = read_records(check_headers(files)).where(f"outcome = '{GOOD_LINES}'")
         rows = records.selectExpr("spark_partition_id() AS task", "sku_id").toArrow().to_pandas()
     assert Counter(rows.sku_id) == {"sku": count, long_id.replace('""', '"'): 1}
     assert rows.task.value_counts().max() < count / 3
@@ -89,3 +88,13 @@ def test_a_resent_file_leaves_deliveries_of_other_months_in_place(spark, tmp_pat
     merge_deliveries(store, files.where("file_id = 3"))
     assert len(before & set(store.paths(GOOD_LINES))) == 1
     assert sorted(row.file_id for row in store.read(GOOD_LINES).collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("loads", [["true"], ["file_id = 1", "true"], ["file_id = 2", "true"]])
+def test_the_bad_lines_of_a_replaced_file_go_with_it(spark, tmp_path, loads):
+    files = [(1, "f", datetime(2017, 1, 5), f"{HEADER}\nold"), (2, "f", LOADED, f"{HEADER}\nnew")]
+    files = read_table(spark, write_shop(tmp_path / "in", sale_files=files), SALE_FILES)
+    store = TableStore(spark, tmp_path / "out")
+    for load in loads:
+        merge_deliveries(store, files.where(load))
+    assert [row.line for row in store.read(BAD_LINES).collect()] == ["new"]

@@ -6,17 +6,13 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from shelfcast import DEFAULT_CONFIG
-from shelfcast.errors import StoreError
-from shelfcast.operators.loads import (
-    APPLIED_BATCHES,
-    HISTORY,
-    LOADED_UNTIL,
-    WEEKLY_SALES,
-    advance_history,
-)
+from shelfcast.errors import InputError, StoreError
+from shelfcast.operators.ledger import APPLIED_BATCHES
+from shelfcast.operators.loads import WEEKLY_SALES, advance_history, read_history
 from shelfcast.plans import history, incremental, incremental_sql
 from shelfcast.plans.shop import Shop
 from shelfcast.sources.store import TableStore
+from tests.odd_shop import HEADER
 from tests.support import (
     ANCHOR,
     Stop,
@@ -27,20 +23,22 @@ from tests.support import (
     write_shop,
 )
 
-
-# Each job is stopped after it has applied some of its loads, but not all.
-@pytest.mark.parametrize(
-    ("job", "statement", "stop"),
+both_jobs = pytest.mark.parametrize(
+    ("job", "statement"),
     [
-        (incremental.weekly_sales_upsert, incremental_sql.MERGED_WEEKLY_SALES, 4),
-        (incremental.advance_sales_window, incremental_sql.ADVANCED_SALES_WINDOW, 2),
+        (incremental.weekly_sales_upsert, incremental_sql.MERGED_WEEKLY_SALES),
+        (incremental.advance_sales_window, incremental_sql.ADVANCED_SALES_WINDOW),
     ],
     ids=["weekly_sales_upsert", "advance_sales_window"],
 )
-def test_restarts_apply_nothing_twice(spark, small_dir, tmp_path, job, statement, stop):
-    with stop_at_publish(stop), pytest.raises(Stop):
+
+
+@both_jobs
+def test_restarts_apply_nothing_twice(spark, small_dir, tmp_path, job, statement):
+    # Each job is stopped after it has applied some of its loads, but not all.
+    with stop_at_publish(4), pytest.raises(Stop):
         job(spark, small_dir, tmp_path)
-    assert TableStore(spark, tmp_path).notes[LOADED_UNTIL] < "2018-03-11"
+    assert 1 <= len(TableStore(spark, tmp_path).notes[APPLIED_BATCHES]) <= 2
     assert_matches_sql(job(spark, small_dir, tmp_path), statement, small_dir)
     assert_matches_sql(job(spark, small_dir, tmp_path), statement, small_dir)
 
@@ -56,7 +54,7 @@ def test_a_batch_rewrites_only_its_own_weeks_and_may_grow(spark, tmp_path):
     late = [sale("a", 2, loaded=datetime(2018, 3, day)) for day in (5, 6, 20)]
     assert len(load(initial) & load(initial + late[:1])) == 2
     load(initial + late)
-    assert TableStore(spark, tmp_path / "out").notes[APPLIED_BATCHES] == [0, 1, 3]
+    assert list(TableStore(spark, tmp_path / "out").notes[APPLIED_BATCHES]) == ["0", "1", "3"]
 
 
 def test_the_history_can_advance_again_and_by_several_weeks(spark, odd_dir, tmp_path):
@@ -66,8 +64,39 @@ def test_the_history_can_advance_again_and_by_several_weeks(spark, odd_dir, tmp_
     config = replace(DEFAULT_CONFIG, anchor=ANCHOR + timedelta(weeks=3))
     advance_history(store, sales, config.anchor, 15)
     rebuilt = history.sales_pivot(spark, odd_dir, config)
-    assert_same_rows(store.read(HISTORY).drop("status").collect(), rebuilt.collect())
+    assert_same_rows(read_history(store).drop("status").collect(), rebuilt.collect())
 
     for anchor in (ANCHOR, config.anchor + timedelta(days=3)):
         with pytest.raises(StoreError, match="not a whole number of weeks after"):
             advance_history(store, sales, anchor, 15)
+
+
+@both_jobs
+def test_tied_late_and_corrected_rows_give_a_full_rebuild(spark, tmp_path, job, statement):
+    first = [sale("a", 2, loaded=datetime(2018, 3, 2)), sale("a", 0), sale("b", 0)]
+    same_time = [sale("a", 0, 7), sale("a", 2, 9), sale("c", 30)]
+    for sales in (first, first + same_time, first + [sale("a", 0, 8)]):
+        data_dir = write_shop(tmp_path / "in", goods_sale=sales)
+        result, expected = job(spark, data_dir, tmp_path / "out"), statement
+        if len(sales) == 4 and "status" in result.columns:
+            # A week that was restated and then put back still counts as restated.
+            result, expected = result.drop("status"), f"SELECT * EXCLUDE status FROM ({statement})"
+        assert_matches_sql(result, expected, data_dir)
+
+
+@both_jobs
+def test_sales_without_arrival_times_are_refused(spark, tmp_path, job, statement):
+    (tmp_path / "goods_sale.csv").write_text(f"{HEADER}\n20180301,a,5,1,1\n")
+    with pytest.raises(InputError, match="lacks the columns loaded_at"):
+        job(spark, tmp_path)
+
+
+def test_old_batches_may_be_left_out_but_not_in_part(spark, tmp_path):
+    def load(*days):
+        sales = [sale("a", 2, loaded=datetime(2018, 3, day)) for day in days]
+        data_dir = write_shop(tmp_path / "in", goods_sale=sales)
+        return incremental.weekly_sales_upsert(spark, data_dir, tmp_path / "out").first().units
+
+    assert (load(1), load(5), load(5, 6)) == (1, 2, 3)
+    with pytest.raises(InputError, match="batch 1 lacks its rows loaded at 2018-03-05"):
+        load(7)

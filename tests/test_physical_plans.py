@@ -5,7 +5,10 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
+from shelfcast.operators.deliveries import check_headers, read_records
 from shelfcast.plans import features, history, quality, reports, rules
+from shelfcast.sources.inputs import read_table
+from shelfcast.sources.schemas import SALE_FILES
 from tests.support import physical_plan
 
 JOBS = [
@@ -59,3 +62,21 @@ def test_a_pivot_reads_three_columns_and_shuffles_once(spark, small_dir):
 def test_frames_and_windows_add_no_shuffle(spark, small_dir, without_broadcasts):
     plan = physical_plan(features.cumulative_sales(spark, small_dir))
     assert re.findall(r"Exchange (\w+\(\w+)", plan) == ["hashpartitioning(sku_id"] * 2
+
+
+def test_wide_rows_are_shuffled_for_targets_only(spark, small_dir, without_broadcasts):
+    lines = physical_plan(history.sku_panel(spark, small_dir)).splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+
+    def below(number):
+        end = next(n for n in range(number + 1, len(lines)) if depths[n] <= depths[number])
+        return "\n".join(lines[number + 1 : end])
+
+    shuffled = [below(number) for number, line in enumerate(lines) if "Exchange hash" in line]
+    joined_traffic = [plan for plan in shuffled if "goods_daily" in plan and "Join" in plan]
+    assert joined_traffic and all("forecast_targets" in plan for plan in joined_traffic)
+
+
+def test_file_bodies_are_scanned_once(spark, small_dir):
+    records = read_records(check_headers(read_table(spark, small_dir, SALE_FILES)))
+    assert physical_plan(records).count("FileScan") == 1

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -54,16 +55,17 @@ def test_replacing_parts_leaves_the_other_parts_in_place(spark, tmp_path):
     assert (ids(spark, tmp_path, "a"), store.paths("a", [0])) == ([0, 3, 10], untouched)
 
 
-def test_a_run_removes_only_its_own_outdated_folders(spark, tmp_path):
+def test_an_application_removes_only_its_own_outdated_folders(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's")
-    earlier_run = TableStore(spark, tmp_path)
-    replace(earlier_run, "a", spark.range(1))
-    store = TableStore(spark, tmp_path)
+    # What an earlier application knew of its folders is gone with it.
+    with mock.patch.dict("shelfcast.sources.store._own_folders"):
+        earlier = TableStore(spark, tmp_path)
+        replace(earlier, "a", spark.range(1))
     for size in range(KEPT_VERSIONS + 3):
-        replace(store, "a", spark.range(size))
+        replace(TableStore(spark, tmp_path), "a", spark.range(size))
 
     assert (tmp_path / "notes.txt").exists()
-    assert Path(*earlier_run.paths("a")).exists()
+    assert Path(*earlier.paths("a")).exists()
     assert len(list(tmp_path.glob("data-*"))) == 1 + KEPT_VERSIONS
 
 
