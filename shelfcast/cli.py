@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -51,19 +52,19 @@ _PLANS = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All jobs by name."""
+def jobs(plans: Sequence[ModuleType] = _PLANS) -> dict[str, Callable[..., DataFrame]]:
+    """All jobs of some modules by name."""
     return {
         name: job
-        for plan in _PLANS
+        for plan in plans
         for name, job in vars(plan).items()
         if inspect.isfunction(job) and job.__module__ == plan.__name__ and name[0] != "_"
     }
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, plans: Sequence[ModuleType] = _PLANS) -> int:
     """Run one job, show or save its result, and return the exit status."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(plans).parse_args(arguments))
     job, cores, save, rows = (options.pop(name) for name in ("job", "local", "save", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -79,15 +80,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("shelfcast", description="Weekly SKU demand forecasts.")
+def _parser(plans: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("shelfcast", description="Runs one job on an input folder.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(plans).items():
         description = inspect.getdoc(job)
         summary = description.split("\n")[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="folder of the exports, as Parquet or CSV")
+        command.add_argument("data_dir", help="folder of the input tables")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:
                 flag = "--" + parameter.name.replace("_", "-")

@@ -11,7 +11,8 @@ from shelfcast.models import boosting
 from shelfcast.models.boosting import DemandModel
 from shelfcast.models.demand import model_forecast, score, train
 from shelfcast.models.evaluation import fit_summary
-from shelfcast.operators.features import feature_names, training_examples
+from shelfcast.models.explanation import explain_demand
+from shelfcast.operators.features import feature_names, scoring_rows, training_examples
 from shelfcast.plans.shop import Shop
 from shelfcast.plans.staging import SALES_FACT, TRAFFIC_FACT, StagedShop
 from shelfcast.sources.forecast_csv import FORECAST, forecast_sink, read_forecast
@@ -113,15 +114,33 @@ def predict_demand(
     return score(model, features).selectExpr("sku_id", f"bigint({recent}) AS {recent}", "base")
 
 
+def explain_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Split each target's base demand into what each of its features adds to the mean.
+
+    The model is a saved one, or else is newly trained.
+    """
+    features = materialize(Shop(spark, data_dir, config).model_features())
+    if model_dir is None:
+        model = train(features, config)
+    else:
+        model = DemandModel.load(TableStore(spark, model_dir))
+    return explain_demand(model, scoring_rows(features))
+
+
 def _publish_forecast(shop: Shop, output: TableStore) -> DataFrame:
-    """Train, score, and replace the output's forecast and feature importances together."""
+    """Train, score, and replace the output's feature importances and forecast."""
     model, forecast = model_forecast(shop.model_panel(), shop.config)
     importances = boosting.feature_importance(shop.spark, model)
     with output.update(anchor=shop.config.anchor.isoformat()) as update:
-        forecast_sink(update, forecast, shop.config)
         update.replace(IMPORTANCES, importances.coalesce(1))
+    forecast_sink(output, forecast, shop.config)
 
     for row in importances.collect():
         logger.info("Importance of %-14s %.4f", row.feature, row.importance)
-    logger.info("Published the forecast in %s", *output.paths(FORECAST))
+    logger.info("Published the forecast in %s", (output.root / FORECAST).path)
     return forecast

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
+from shelfcast.functions.dates import date_literal, loaded_by
 from shelfcast.operators import levels, origins
 from shelfcast.operators.smoothing import current_level
+from shelfcast.operators.staging import stage_table
 from shelfcast.plans.shop import Shop
+from shelfcast.plans.staging import SALES_FACT, StagedShop
 from shelfcast.sources.forecast_csv import forecast_sink, read_forecast
+from shelfcast.sources.scratch import materialize, scratch_folder
 from shelfcast.sources.store import TableStore
 
 
@@ -19,11 +27,42 @@ def rule_forecast(
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Publish a forecast from each target's smoothed level; null for one that never sold."""
-    forecast = levels.rule_forecast(Shop(spark, data_dir, config).sales_panel(), config)
-    output = TableStore(spark, output_dir)
-    with output.update(anchor=config.anchor.isoformat()) as update:
-        forecast_sink(update, forecast, config)
-    return read_forecast(output, config)
+    return _publish_rule_forecast(Shop(spark, data_dir, config), output_dir)
+
+
+def weekly_forecast_run(
+    spark: SparkSession,
+    data_dir: str,
+    staging_dir: str | None = None,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Make one week's run: stage the sales that had arrived for it, and publish their forecast."""
+    shop = StagedShop.at(spark, data_dir, staging_dir, config)
+    arrived = shop.timed_sales.where(loaded_by(config.anchor))
+    # No fingerprint of the inputs is noted, so no other job resumes from this part of them.
+    stage_table(shop.store(SALES_FACT), arrived, config.anchor, inputs="")
+    return _publish_rule_forecast(shop, output_dir)
+
+
+def weekly_forecast_runs(
+    spark: SparkSession,
+    data_dir: str,
+    staging_dir: str | None = None,
+    output_dir: str | None = None,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    runs: int = 6,
+) -> DataFrame:
+    """Make the last weekly runs up to the anchor in turn, and show what each one published."""
+    staging_dir = staging_dir or scratch_folder(spark, "staging")
+    output_dir = output_dir or scratch_folder(spark, "output")
+    readings = []
+    for weeks_ago in reversed(range(runs)):
+        then = replace(config, anchor=config.anchor - timedelta(weeks=weeks_ago))
+        published = weekly_forecast_run(spark, data_dir, staging_dir, output_dir, then)
+        tagged = published.selectExpr(f"{date_literal(then.anchor)} AS anchor", "*")
+        readings.append(materialize(tagged))
+    return reduce(DataFrame.union, readings)
 
 
 def rule_backtest(
@@ -68,3 +107,9 @@ def top_down_levels(
     """Steady sparse demand by splitting each goods' level among its targets by recent sales."""
     panel = Shop(spark, data_dir, config).sales_panel()
     return levels.top_down_levels(current_level(panel, config), config.lags)
+
+
+def _publish_rule_forecast(shop: Shop, output_dir: str | None) -> DataFrame:
+    output = TableStore(shop.spark, output_dir)
+    forecast_sink(output, levels.rule_forecast(shop.sales_panel(), shop.config), shop.config)
+    return read_forecast(output, shop.config)

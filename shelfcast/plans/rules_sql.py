@@ -7,7 +7,7 @@ from shelfcast.plans.features_sql import (
     SALES_SHARES,
 )
 from shelfcast.plans.history_sql import WEEKLY_SALES
-from shelfcast.plans.shop_sql import DATED_SALES, TARGET_CATALOG, for_each
+from shelfcast.plans.shop_sql import ANCHOR, DATED_SALES, TARGET_CATALOG, for_each
 
 _HORIZONS = range(1, 6)
 HORIZON_FACTORS = "([1, 1.3, 1.7, 2.23125, 0.74375]::DOUBLE[])"
@@ -24,6 +24,18 @@ FROM (
 
 RULE_FORECAST = f"SELECT sku_id, week1, week2, week3, week4, week5 FROM ({TARGET_LEVELS})"
 
+
+def _as_of(weeks_ago: int) -> str:
+    anchor = f"({ANCHOR} - {7 * weeks_ago})"
+    arrived = f"(SELECT * FROM goods_sale WHERE loaded_at < {anchor} + 2)"
+    forecast = RULE_FORECAST.replace(ANCHOR, anchor).replace("goods_sale", arrived)
+    return f"SELECT {anchor} AS anchor, * FROM ({forecast})"
+
+
+FORECAST_OF_ARRIVED_SALES = f"SELECT * EXCLUDE (anchor) FROM ({_as_of(0)})"
+
+WEEKLY_FORECASTS = "\nUNION ALL ".join(map(_as_of, range(6)))
+
 RULE_BACKTEST = f"""
 WITH weekly AS (SELECT * FROM ({WEEKLY_SALES}) JOIN forecast_targets USING (sku_id)),
 replayed AS (SELECT *, unnest(range(11, 40)) AS origin FROM weekly),

@@ -36,10 +36,10 @@ def stage_table(
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Stage the traffic of all goods, target or not, and show the rows that staging sets aside."""
+    """Stage the traffic of all goods, target or not, and read the staged table back."""
     store = TableStore(spark, output_dir)
     staging.stage_table(store, Shop(spark, data_dir).raw_traffic, config.anchor)
-    return staging.read_quarantine(store)
+    return staging.read_staged(store, config.anchor)
 
 
 def target_goods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,22 +97,21 @@ def reweight_weeks(
 def lag_frame(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Show each target's label and sales lags in the training frame."""
-    panel = Shop(spark, data_dir, config).target_sales()
-    return frames.lag_frame(panel, config.train_frame, config)
+    """Show each target's label and sales lags in the training frame and the scoring frame."""
+    return frames.lag_frames(Shop(spark, data_dir, config).target_sales(), config)
 
 
 def window_mean(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Show each target's sales lags in the training frame beside their mean."""
+    """Show each target's sales lags in both frames beside their mean."""
     return frames.window_mean(lag_frame(spark, data_dir, config))
 
 
 def window_median(
     spark: SparkSession, data_dir: str, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Show each target's sales lags in the training frame beside their median."""
+    """Show each target's sales lags in both frames beside their median."""
     return frames.window_median(lag_frame(spark, data_dir, config))
 
 
@@ -161,6 +160,5 @@ def forecast_sink(
     levels = cold_start_levels(current_level(shop.sales_panel(), config))
     forecast = horizon.forecast_weeks(shop.panel([levels]), "level", config)
     output = TableStore(spark, output_dir)
-    with output.update(anchor=config.anchor.isoformat()) as update:
-        forecast_csv.forecast_sink(update, forecast, config)
+    forecast_csv.forecast_sink(output, forecast, config)
     return forecast_csv.read_forecast(output, config)

@@ -25,8 +25,6 @@ FROM ({DATED_SALES})
 GROUP BY data_date, own_week
 """
 
-UNDATED_TRAFFIC = f"SELECT * FROM goods_daily WHERE {as_date('data_date')} IS NULL"
-
 RAW_TARGET_TRAFFIC = f"SELECT * FROM goods_daily WHERE goods_id IN ({TARGET_GOODS})"
 
 FIRST_ROW_PER_GOODS = f"""
@@ -54,20 +52,19 @@ FROM (
 GROUP BY sku_id
 """
 
-TRAINING_LAGS = f"""
+SALES_LAGS = f"""
 SELECT sku_id, frame, label, {for_each(range(8), "sales_#")}
 FROM ({LAG_FRAMES})
-WHERE frame = 'train'
 """
 
-TRAINING_MEANS = f"""
+LAG_MEANS = f"""
 SELECT * EXCLUDE (median_sale)
-FROM ({TRAINING_LAGS}) JOIN ({WINDOW_MEAN_MEDIAN}) USING (sku_id, frame)
+FROM ({SALES_LAGS}) JOIN ({WINDOW_MEAN_MEDIAN}) USING (sku_id, frame)
 """
 
-TRAINING_MEDIANS = f"""
+LAG_MEDIANS = f"""
 SELECT * EXCLUDE (mean_sale)
-FROM ({TRAINING_LAGS}) JOIN ({WINDOW_MEAN_MEDIAN}) USING (sku_id, frame)
+FROM ({SALES_LAGS}) JOIN ({WINDOW_MEAN_MEDIAN}) USING (sku_id, frame)
 """
 
 _GOODS_WINDOWS = f"""

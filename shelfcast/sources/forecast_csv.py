@@ -1,11 +1,17 @@
-"""The published forecast: CSV with a header, one line per SKU."""
+"""The published forecast: CSV files with a header and one line per SKU, at a path that never moves.
+
+Every run writes the same file names below `<output>/forecast`, and each file changes at once. A SKU
+always belongs to the same file, so even a reader that comes in mid-run finds it exactly once.
+"""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
-from shelfcast.sources.store import TableStore, Update
+from shelfcast.sources.store import TableStore
 
 FORECAST = "forecast"
 
@@ -19,19 +25,40 @@ _DIALECT = {
 
 
 def forecast_sink(
-    update: Update, forecast: DataFrame, config: ForecastConfig = DEFAULT_CONFIG
+    store: TableStore, forecast: DataFrame, config: ForecastConfig = DEFAULT_CONFIG
 ) -> None:
-    """Write `sku_id` and the forecast weeks in place of the store's earlier forecast."""
-    with update.replace_files(FORECAST) as path:
-        forecast.select("sku_id", *config.forecast_columns).write.csv(path, **_DIALECT)
+    """Write `sku_id` and the forecast weeks in place of the folder's earlier forecast.
+
+    If that has more files than `config` asks for, its number of files is kept, so none goes stale.
+    """
+    folder, columns = store.root / FORECAST, ["sku_id", *config.forecast_columns]
+    earlier = _numbered(folder.names(), rf"{FORECAST}-(\d{{5}})\.csv")
+    files = max(config.forecast_files, max(earlier, default=0) + 1)
+    draft = store.root.new_subfolder("_draft")
+    try:
+        writer = forecast.select(*columns).repartition(files, "sku_id").write
+        writer.options(maxRecordsPerFile=0, **_DIALECT).csv(draft.path)
+        written = _numbered(draft.names(), r"part-(\d+)-.*\.csv")
+        for number in range(files):
+            part = draft / written.get(number, f"empty-{number}")
+            if number not in written:
+                part.write_text(",".join(columns) + "\n")
+            part.publish_as(folder / f"{FORECAST}-{number:05d}.csv")
+    finally:
+        draft.remove()
 
 
 def read_forecast(store: TableStore, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The rows of the store's current forecast."""
+    """The rows of every CSV file at the forecast's path, as any other system would find them."""
     weeks = config.forecast_columns
     schema = ", ".join(["sku_id string", *(f"{week} double" for week in weeks)])
-    rows = store.spark.read.csv(
-        store.paths(FORECAST), schema, enforceSchema=False, multiLine=True, lineSep="\n", **_DIALECT
-    )
+    reader = store.spark.read.options(pathGlobFilter="*.csv", recursiveFileLookup=True, **_DIALECT)
+    path = (store.root / FORECAST).path
+    rows = reader.csv(path, schema, enforceSchema=False, multiLine=True, lineSep="\n")
     # CSV cannot tell an empty id from a null, and a target's id is never null.
     return rows.selectExpr("coalesce(sku_id, '') AS sku_id", *weeks)
+
+
+def _numbered(names: list[str], pattern: str) -> dict[int, str]:
+    matches = (re.fullmatch(pattern, name) for name in names)
+    return {int(match[1]): match[0] for match in matches if match}

@@ -76,6 +76,8 @@ STATEMENTS = {
     features.feature_drift: features_sql.FEATURE_DRIFT,
     features.rolling_training_set: features_sql.ROLLING_TRAINING_SET,
     rules.rule_forecast: rules_sql.RULE_FORECAST,
+    rules.weekly_forecast_run: rules_sql.FORECAST_OF_ARRIVED_SALES,
+    rules.weekly_forecast_runs: rules_sql.WEEKLY_FORECASTS,
     rules.rule_backtest: rules_sql.RULE_BACKTEST,
     rules.forecast_revisions: rules_sql.FORECAST_REVISIONS,
     rules.forecast_rollup: rules_sql.FORECAST_ROLLUP,
@@ -107,11 +109,11 @@ STATEMENTS = {
     steps.reweight_weeks: steps_sql.REWEIGHTED_WEEKS,
     steps.season_adjust: steps_sql.SEASON_ADJUSTED_LEVELS,
     steps.spread_horizon: steps_sql.SPREAD_LEVELS,
-    steps.stage_table: steps_sql.UNDATED_TRAFFIC,
+    steps.stage_table: shop_sql.DATED_TRAFFIC,
     steps.price_discount: steps_sql.TARGET_PRICES,
-    steps.lag_frame: steps_sql.TRAINING_LAGS,
-    steps.window_mean: steps_sql.TRAINING_MEANS,
-    steps.window_median: steps_sql.TRAINING_MEDIANS,
+    steps.lag_frame: steps_sql.SALES_LAGS,
+    steps.window_mean: steps_sql.LAG_MEANS,
+    steps.window_median: steps_sql.LAG_MEDIANS,
     steps.cumulative_traffic: steps_sql.RUNNING_GOODS_TRAFFIC,
     steps.click_lags: steps_sql.GOODS_CLICK_LAGS,
     steps.forecast_sink: steps_sql.GAPLESS_FORECAST,

@@ -1,15 +1,16 @@
 """The demand forecast from end to end, and the saved model."""
 
 from dataclasses import replace
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from shelfcast.errors import InputError, ModelError, StoreError
-from shelfcast.operators.features import feature_names
+from shelfcast.models.boosting import DemandModel, predict_demand
+from shelfcast.operators.features import feature_names, training_examples
 from shelfcast.plans import features_sql, forecast, rules_sql, staging
+from shelfcast.plans.shop import Shop
 from shelfcast.sources.forecast_csv import FORECAST
 from shelfcast.sources.store import TableStore
 from tests.support import (
@@ -51,7 +52,7 @@ def test_the_full_size_model_follows_recent_sales_and_the_season(spark, medium_d
         assert np.allclose(result[week], result.base * seasons.season_factor * factor)
 
     output = TableStore(spark, tmp_path)
-    published = pd.concat(map(pd.read_csv, Path(*output.paths(FORECAST)).glob("*.csv")))
+    published = pd.concat(map(pd.read_csv, (tmp_path / FORECAST).glob("*.csv")))
     assert list(published.columns) == ["sku_id", *WEEKS]
     assert np.allclose(published.set_index("sku_id").sort_index(), result[list(WEEKS)])
 
@@ -69,10 +70,10 @@ def test_csv_exports_give_the_same_forecast_as_parquet(spark, small_dir, tmp_pat
 
 def test_a_stopped_run_resumes_from_its_staged_tables(spark, odd_dir, tmp_path, quick):
     folders = tmp_path / "staging", tmp_path / "output"
-    # The two staged tables are published first, and the forecast third.
+    # The two staged tables are published first, and the importances third.
     with stop_at_publish(3), pytest.raises(Stop):
         forecast.demand_forecast(spark, odd_dir, *folders, quick)
-    assert FORECAST not in TableStore(spark, tmp_path / "output")
+    assert not (tmp_path / "output" / FORECAST).exists()
     staged = set((tmp_path / "staging").rglob("*"))
 
     result = by_sku(forecast.demand_forecast(spark, odd_dir, *folders, quick))
@@ -129,3 +130,25 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, small_dir, tmp_path, qu
     two_lags = replace(quick, lags=2, week_factors=(1,) * 9, **weights)
     with pytest.raises(ModelError, match="the model reads"):
         forecast.predict_demand(spark, small_dir, tmp_path, two_lags)
+
+
+def test_sales_features_carry_the_full_size_model_and_explain_it(spark, large_dir, tmp_path):
+    forecast.fit_demand_model(spark, large_dir, tmp_path)
+    shares = forecast.feature_importance(spark, large_dir, tmp_path).toPandas().set_index("feature")
+    assert shares.importance[["goods_price", "discount", "onsale"]].sum() < 0.5
+
+    explained = forecast.explain_forecast(spark, large_dir, tmp_path).toArrow().to_pandas()
+    wide = explained.pivot(index="sku_id", columns="feature")
+    parts, (mean_base,) = wide.contribution, explained.mean_base.unique()
+    assert np.allclose(parts.sum(axis=1), wide.base.guize - mean_base, atol=1e-9)
+    assert not parts[shares.index[shares.importance == 0]].any(axis=None)
+    assert ((parts.min(axis=1) < 0) & (parts.max(axis=1) > 0)).mean() > 0.5
+    from_sales = parts.filter(regex="guize|_sale|sales_win").sum(axis=1)
+    assert rank_correlation(from_sales, wide.feature_value.sales_win_8) > 0.5
+
+    known = sql_frame(features_sql.MODEL_FEATURES, large_dir)
+    scored = known[known.frame == "score"].set_index("sku_id").loc[parts.index, parts.columns]
+    assert np.allclose(wide.feature_value, scored.astype(float), equal_nan=True)
+    model = DemandModel.load(TableStore(spark, tmp_path))
+    fitted = predict_demand(model, training_examples(Shop(spark, large_dir).model_features()))
+    assert mean_base == pytest.approx(fitted.selectExpr("avg(base)").first()[0])
