@@ -6,9 +6,12 @@ bounds their size.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.arithmetic import double, ratio, total
+from shelfcast.functions.dates import date_literal
 from shelfcast.operators.columns import aggregate, derive
 from shelfcast.operators.weekly import weekly_sales
 
@@ -43,19 +46,24 @@ def demand_classes(sales: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def stockout_suspects(sales: DataFrame, lookback_days: int, max_chance: float) -> DataFrame:
+def stockout_suspects(
+    sales: DataFrame, anchor: date, lookback_days: int, max_chance: float
+) -> DataFrame:
     """Pauses in a SKU's sales that are too long to be chance, and the units they may have cost.
 
-    A pause lies between two selling days. Its `chance` is that of so many days without a sale,
-    by Laplace's rule of succession from the SKU's selling days in the `lookback_days` before it.
+    A pause follows a selling day and ends before the next one; if there is none, it `is_open` and
+    counts up to the anchor. Its `chance` is that of so many days without a sale, by Laplace's rule
+    of succession from the SKU's selling days in the `lookback_days` before it.
     """
     sold = sales.where("sku_id IS NOT NULL AND goods_num > 0")
     days = aggregate(sold, ["sku_id", "data_date"], units="sum(goods_num)")
     in_order = "PARTITION BY sku_id ORDER BY day"
     lookback = f"{in_order} RANGE BETWEEN {lookback_days - 1} PRECEDING AND CURRENT ROW"
+    next_day = f"lead(day) OVER ({in_order})"
     pauses = derive(
         derive(days, day="unix_date(data_date)"),
-        days_out=f"lead(day) OVER ({in_order}) - day - 1",
+        days_out=f"coalesce({next_day} - 1, unix_date({date_literal(anchor)})) - day",
+        is_open=f"{next_day} IS NULL",
         selling_days=f"count(*) OVER ({lookback})",
         recent_units=f"sum(units) OVER ({lookback})",
     )
@@ -69,6 +77,7 @@ def stockout_suspects(sales: DataFrame, lookback_days: int, max_chance: float) -
         "selling_days",
         "chance",
         f"recent_units * days_out / {lookback_days} AS missed_units",
+        "is_open",
     )
 
 

@@ -63,10 +63,15 @@ def demand_classes(
 
 
 def stockout_suspects(
-    spark: SparkSession, data_dir: str, lookback_days: int = 28, max_chance: float = 1e-4
+    spark: SparkSession,
+    data_dir: str,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    lookback_days: int = 28,
+    max_chance: float = 1e-4,
 ) -> DataFrame:
     """Find pauses in a SKU's sales that suggest it was sold out rather than unwanted."""
-    return diagnostics.stockout_suspects(Shop(spark, data_dir).sales, lookback_days, max_chance)
+    sales = Shop(spark, data_dir, config).sales
+    return diagnostics.stockout_suspects(sales, config.anchor, lookback_days, max_chance)
 
 
 def traffic_spikes(spark: SparkSession, data_dir: str, factor: int = 10) -> DataFrame:

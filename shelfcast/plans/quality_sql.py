@@ -107,16 +107,16 @@ STOCKOUT_SUSPECTS = f"""
 WITH sold AS (SELECT * FROM ({DATED_SALES}) WHERE goods_num > 0),
 pauses AS (
     SELECT sku_id, data_date + 1 AS first_day,
-        (lead(data_date) OVER (PARTITION BY sku_id ORDER BY data_date) - data_date - 1)::INTEGER
-            AS days_out
+        lead(data_date) OVER (PARTITION BY sku_id ORDER BY data_date) AS next_sale,
+        (coalesce(next_sale, DATE '2018-03-17') - first_day)::INTEGER AS days_out
     FROM (SELECT DISTINCT sku_id, data_date FROM sold))
 SELECT sku_id, first_day, days_out, count(DISTINCT data_date) AS selling_days,
     exp(lgamma(29) - lgamma(29 - selling_days)
         + lgamma(29 - selling_days + days_out) - lgamma(29 + days_out)) AS chance,
-    sum(goods_num) * days_out / 28 AS missed_units
+    sum(goods_num) * days_out / 28 AS missed_units, next_sale IS NULL AS is_open
 FROM pauses JOIN sold USING (sku_id)
 WHERE days_out > 0 AND first_day - data_date BETWEEN 1 AND 28
-GROUP BY sku_id, first_day, days_out
+GROUP BY sku_id, first_day, days_out, next_sale
 HAVING chance < 1e-4
 """
 

@@ -28,6 +28,12 @@ def test_the_same_pause_is_suspect_for_a_daily_seller_only(spark, tmp_path):
     assert (*found[:4], found.missed_units) == ("daily", date(2018, 3, 6), 10, 28, 20)
 
 
+def test_a_sku_that_is_sold_out_now_has_an_open_pause(spark, tmp_path):
+    sales = [sale("daily", day(0, back)) for back in range(20, 80)]
+    (found,) = quality.stockout_suspects(spark, write_shop(tmp_path, goods_sale=sales)).collect()
+    assert (found.first_day, found.days_out, found.is_open) == (date(2018, 2, 25), 20, True)
+
+
 def test_a_rush_that_fills_carts_is_not_a_spike(spark, tmp_path):
     traffic = [visit(week, "g", week, clicks=20) for week in range(2, 9)]
     traffic += [visit(0, "g", 0, clicks=2000), visit(1, "g", 1, clicks=2000, others=(300, 0, 0))]
