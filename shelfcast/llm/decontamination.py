@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import distinct_pairs, merge_spans, offsets_of, owners_of, ranges
 from shelfcast.llm.fm_index import FmIndex
-from shelfcast.llm.tables import with_fields, written
+from shelfcast.llm.tables import text_digest, with_fields, with_findings
 from shelfcast.llm.texts import Words, lists, records, text_function, text_without, utf8
 
 PHRASE_WORDS = 10
@@ -51,13 +52,17 @@ def find_contamination(
     is searched for but not listed. No items give no spans, no documents give no rows, and existing
     columns of the three names are replaced.
     """
-    spans, item_ids = F.array().cast(_SPANS), F.array().cast("array<string>")
+    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
+    found = docs.withColumns(nothing)
     for number, items in enumerate(_item_blocks(benchmark, benchmark_block_bytes)):
         if number:
-            docs, spans, item_ids = written(docs, "searched"), F.col("spans"), F.col("item_ids")
+            # Only the hits are stored between passes, not the documents.
+            hits = found.where("size(spans) > 0").withColumn("digest", text_digest())
+            hits = hits.select("doc_id", "digest", *nothing).dropDuplicates(["doc_id", "digest"])
+            found = with_findings(docs, hits, text_digest())
         search = text_function(_Phrases(items, phrase_words).search, _FINDINGS, shard_bytes)
-        docs = with_fields(docs, search(utf8(), spans, item_ids))
-    return docs.withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
+        found = with_fields(found, search(utf8(), *starmap(F.coalesce, nothing.items())))
+    return found.withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
 
 
 def remove_contamination(

@@ -135,10 +135,11 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sentencepiece_encoding(
-    spark: SparkSession, data_dir: str, model_file: str | None = None
-) -> DataFrame:
-    """Each document's piece ids, and whether they decode to exactly its text."""
+def sentencepiece_encoding(spark: SparkSession, data_dir: str, model_file: str = "") -> DataFrame:
+    """Each document's piece ids, and whether they decode to exactly its text.
+
+    Without a model file, the default one in the folder `TOKENIZER_DIR` is used.
+    """
     encoded = encode_pieces(_texts(spark, data_dir), read_piece_model(model_file))
     return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_ids"), "lossless")
 

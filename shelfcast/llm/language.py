@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 
 from shelfcast.errors import ModelError
 from shelfcast.llm.arrays import owners_of, ranges, scramble
-from shelfcast.llm.tables import host_of, text_digest, with_fields, without, written
+from shelfcast.llm.tables import host_of, text_digest, with_fields, without
 from shelfcast.llm.texts import Words, blocks, records, text_function, unpack, utf8
 from shelfcast.operators.joins import Lookup
 from shelfcast.session import concurrently
+from shelfcast.sources.scratch import written
 
 UNDETERMINED = "und"
 EXAMPLES_PER_LANGUAGE = 5_000

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.texts import utf8
 from shelfcast.operators.joins import Lookup
-from shelfcast.sources.scratch import scratch_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,13 +16,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def written(rows: DataFrame, label: str) -> DataFrame:
-    """`rows`, written as Parquet to the shared folder and read from there."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def spare_name() -> str:
     """A name for a working column that no input has."""
     return f"_{uuid.uuid4().hex}"

@@ -28,7 +28,8 @@ CLASHING = (
 def prose(seed: int, words: int, lang: str = "en") -> str:
     """So many random words of an invented language."""
     rng = random.Random(seed)
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    drawn = (rng.choices(SYLLABLES[lang], k=rng.randint(1, 4)) for _ in range(words))
+    return " ".join(map("".join, drawn))
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple], clashing: bool = True) -> DataFrame:

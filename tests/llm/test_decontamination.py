@@ -48,9 +48,10 @@ def test_the_index_locates_every_occurrence(text, phrase):
 
 def test_the_report_equals_a_plain_scan(spark, medium_dir):
     rows = read_rows(medium_dir, "documents", "doc_id", "text")
+    items = read_rows(medium_dir, "benchmark", "item_id", "text")
     expected = [
         (*counts, len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), counts[2] > 0)
-        for *counts, found in plain_scan(rows, read_rows(medium_dir, "benchmark", "item_id", "text"))
+        for *counts, found in plain_scan(rows, items)
     ]
     report = jobs.benchmark_decontamination(spark, medium_dir)
     assert "Exchange" not in physical_plan(report)

@@ -16,6 +16,7 @@ from tests.llm.corpus import assert_keeps_other_columns, prose, read_rows, with_
 from tests.support import assert_same_rows
 
 PAGES = "page_id long, url string, html string"
+FRAGMENTS = [*"< > </ p div h1 li nav a main article label = \" ' x".split(), " "]
 
 
 def unmarked_page(number, paragraphs):
@@ -42,7 +43,8 @@ def test_the_report_holds_exactly_the_articles(spark, large_dir):
 
 def test_the_template_removes_what_no_single_page_reveals(spark, without_broadcasts):
     # Every second page reposts one story, and the last story is shorter than any remark.
-    stories = [[prose(n % 2 * 9 * n + p + 3, 30) for p in range(2 + n % 2 * n % 3)] for n in range(20)]
+    topics = [n if n % 2 else 0 for n in range(20)]
+    stories = [[prose(9 * topic + p + 3, 30) for p in range(2 + topic % 3)] for topic in topics]
     stories.append(["Brief."])
     rows = [(n, f"https://a.example/{n}", unmarked_page(n, s)) for n, s in enumerate(stories)]
     expected = [(n, "\n".join([f"Story {n}", *story])) for n, story in enumerate(stories)]
@@ -76,7 +78,7 @@ def test_single_pages(page, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ p div h1 li nav a main article label = \" ' x".split() + [" "])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_gives_trimmed_lines(fragments):
     text = main_text(Page("".join(fragments)), Template())
     assert not text or all(line and line == line.strip() for line in text.split("\n"))
@@ -85,7 +87,8 @@ def test_any_markup_gives_trimmed_lines(fragments):
 def test_odd_rows(spark):
     copy, long_text = "<article><h1>Same</h1><p>on every page</article>", prose(1, 50_000)
     cases = [(1, "http://copies.example/", copy, "Same\non every page")] * 6
-    cases += [(None, None, f"<p>{long_text}", long_text), (2, "", None, ""), (3, "b.example", "", "")]
+    cases += [(None, None, f"<p>{long_text}", long_text)]
+    cases += [(2, "", None, ""), (3, "b.example", "", "")]
     pages = small_table(spark, [(*case[:3], "old") for case in cases], f"{PAGES}, text string")
     found = extract_main_text(with_clashing(pages))
     assert_keeps_other_columns(found)

@@ -61,7 +61,8 @@ def test_each_kind_of_evidence_settles_a_neutral_text(spark, model, without_broa
 def test_only_texts_in_a_known_language_are_kept(spark, model):
     good = [(1, prose(1, 30_000), None, None), (None, prose(2, 20, "de"), "en", "")]
     good += [(2, prose(3, 20, "fr").upper(), "fr", "s")] * 2
-    texts = [None, "", "12 + 34 = 46", "這是一段沒有人教過的文字", "этого языка модель не знает"]
+    texts = [None, "", "12 + 34 = 46"]
+    texts += ["這是一段沒有人教過的文字", "этого языка модель не знает"]
     docs = with_clashing(small_table(spark, good + [(2, t, "en", "s") for t in texts], DOCUMENTS))
     kept = keep_identified(docs, model)
     assert kept.dtypes == docs.dtypes

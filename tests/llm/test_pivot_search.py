@@ -30,7 +30,8 @@ def test_the_report_equals_a_full_comparison(spark, medium_dir):
 
 def test_bounds_spare_most_scores_on_clustered_vectors():
     rng = np.random.default_rng(0)
-    vectors = np.repeat(rng.integers(-60, 60, (40, 16)), 100, axis=0) + rng.integers(-3, 4, (4000, 16))
+    centres = rng.integers(-60, 60, (40, 16))
+    vectors = np.repeat(centres, 100, axis=0) + rng.integers(-3, 4, (4000, 16))
     table = PivotTable(np.arange(4000), vectors, pivots=32)
     for query in vectors[::200]:
         ids, _ = table.best(-1, query, 10)
@@ -43,13 +44,13 @@ def test_ties_and_odd_vectors_across_many_blocks(spark):
     rows += [(-1, []), (-2, [5]), (-3, [2**30 + 1, 1, 0, 7]), (-4, [2**30, -1]), (-4, [2**30, -1])]
     unusable = [(900, None), (901, [1, None, 1]), (None, [9, 9, 9])]
     queries = rows[:12] + rows[700:704]
-    tables = [with_clashing(small_table(spark, part + unusable, VECTORS)) for part in (queries, rows)]
+    tables = [with_clashing(small_table(spark, own + unusable, VECTORS)) for own in (queries, rows)]
     found = top_inner_products(*tables, 30, candidate_block_rows=300, query_block_rows=8)
     assert_same_rows(found.collect(), full_comparison(queries, rows, 30))
 
 
 def test_fewer_candidates_than_asked_for_and_empty_tables(spark):
-    pair, empty = small_table(spark, [(1, [2]), (2, [-3])], VECTORS), small_table(spark, [], VECTORS)
+    pair, empty = (small_table(spark, rows, VECTORS) for rows in ([(1, [2]), (2, [-3])], []))
     assert_same_rows(top_inner_products(pair, pair, 5).collect(), [(1, 1, 2, -6), (2, 1, 1, -6)])
     assert top_inner_products(pair, empty, 5).collect() == []
     assert top_inner_products(empty, pair, 5).collect() == []

@@ -35,7 +35,7 @@ def test_all_orders_are_equally_likely(spark):
 
 
 def test_one_more_shard_takes_rows_only_into_itself(spark):
-    both = spark.range(41_000).select(shard_of(F.col("id"), 40), shard_of(F.col("id"), 41)).collect()
+    both = spark.range(41_000).select(*(shard_of(F.col("id"), n) for n in (40, 41))).collect()
     assert all(after in (before, 40) for before, after in both)
     sizes = Counter(after for _, after in both)
     assert set(sizes) == set(range(41)) and all(880 < size < 1120 for size in sizes.values())

@@ -25,11 +25,13 @@ def plain_fingerprint(text):
     words = re.findall(rb"[^\x20\x09-\x0D]+", (text or "").encode().lower())
     shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
     hashes = np.array([xxhash.xxh64_intdigest(shingle, 42) for shingle in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
+    votes = (hashes[:, None] >> np.arange(64, dtype=np.uint64) & 1).sum(axis=0)
+    return sum(1 << bit for bit in range(64) if 2 * votes[bit] > len(hashes))
 
 
-def smallest_reachable(labels, linked):
-    while not np.array_equal(lower := np.where(linked, labels, labels[:, None]).min(1), labels):
+def smallest_reachable(labels, prints):
+    linked = [np.flatnonzero(hamming(prints, one) <= 3) for one in prints]
+    while not np.array_equal(lower := np.array([labels[near].min() for near in linked]), labels):
         labels = lower
     return labels.tolist()
 
@@ -38,15 +40,16 @@ def plain_groups(rows):
     prints = np.array([plain_fingerprint(text) for _, text in rows], np.uint64)
     ids = [doc_id for doc_id, _ in rows]
     labels = np.array([2**62 if doc_id is None else doc_id for doc_id in ids])
-    firsts = smallest_reachable(labels, hamming(prints[:, None], prints) <= 3)
+    firsts = smallest_reachable(labels, prints)
     return list(zip(ids, prints.tolist(), firsts))
 
 
 def clustered(count, seed=0):
     rng = random.Random(seed)
     centres = [rng.getrandbits(64) for _ in range(3)]
-    flips = (sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 4))) for _ in range(count))
-    return np.unique(np.array([rng.choice(centres) ^ flip for flip in flips], np.uint64).view(np.int64))
+    flips = (rng.sample(range(64), rng.randint(0, 4)) for _ in range(count))
+    prints = [rng.choice(centres) ^ sum(1 << bit for bit in bits) for bits in flips]
+    return np.unique(np.array(prints, np.uint64).view(np.int64))
 
 
 @pytest.mark.parametrize("radius", [0, 3, 64])
@@ -74,7 +77,7 @@ def test_split_shards_lose_no_link(spark, broadcast_limit):
     table = small_table(spark, zip(prints.tolist()), "fingerprint long")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         roots = dict(connected_components(hamming_links(table, 3, tree_size=16)).collect())
-    expected = smallest_reachable(prints, hamming(prints[:, None], prints) <= 3)
+    expected = smallest_reachable(prints, prints)
     assert [roots.get(node, node) for node in prints.tolist()] == expected
 
 
@@ -88,11 +91,11 @@ def test_long_paths_and_large_stars_become_components(spark):
     assert_same_rows(roots, [(node, 0 if node < 60 else 100) for node in nodes])
 
 
-def test_the_report_equals_all_pairs(spark, medium_dir):
-    groups = plain_groups(read_rows(medium_dir, "documents", "doc_id", "text"))
+def test_the_report_equals_all_pairs(spark, large_dir):
+    groups = plain_groups(read_rows(large_dir, "documents", "doc_id", "text"))
     assert len({bits for _, bits, _ in groups}) > len({first for *_, first in groups})
     expected = [(doc_id, f"{bits:016x}", first) for doc_id, bits, first in groups]
-    assert_same_rows(jobs.simhash_near_dedup(spark, medium_dir).collect(), expected)
+    assert_same_rows(jobs.simhash_near_dedup(spark, large_dir).collect(), expected)
 
 
 def test_odd_rows(spark):
