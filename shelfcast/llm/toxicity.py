@@ -1,15 +1,15 @@
 """Toxic passages, found as maximum-scoring segments of word log-odds.
 
 Each word scores its log-odds of coming from a toxic document, under a Dirichlet prior (Monroe,
-Colaresi and Quinn 2008). One linear scan finds all maximal segments of a text (Ruzzo and Tompa
-1999). Among n clean words, about K n exp(-lambda S) segments reach the score S (Karlin and Altschul
-1990), which says how surprising a segment is in a text of its length. The surprise of a document's
-significant segments is summed, and a logistic curve turns the sum into a probability.
+Colaresi and Quinn 2008) that is centred on the odds of its stem, so that rare forms of a known
+word are recognised. One linear scan finds all maximal segments of a text (Ruzzo and Tompa 1999).
+Among n clean words, the segments that reach a high score S are Poisson distributed with the mean
+K n exp(-lambda S) (Karlin and Altschul 1990, 1993). A document's evidence is how far its segments
+exceed that, and a logistic curve turns the evidence into a probability.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -27,17 +27,22 @@ from shelfcast.operators.ranking import top_per_group
 from shelfcast.sources.scratch import written
 
 MAX_EXAMPLES = 200_000
-SIGNIFICANCE = 0.01
+CHANCE_SHARE = 0.05
 
 _FOLDS = 4
 # The Dirichlet prior adds this many occurrences of each word, shared between the two classes.
 _PRIOR_COUNT = 2.0
-# Log-odds are shrunk towards 0 by this many of their standard errors.
+# Log-odds are shrunk towards their prior by this many of their standard errors.
 _STANDARD_ERRORS = 2.0
 # Every word costs this much, so that scores drift downwards and passages end.
 _DRIFT = 0.25
+# Only above this score do segments follow the exponential tail; lower ones are noise.
+_FLOOR = 1.0
 # Words below a share of 1 / _MOST_WORDS of the examples are left to the prior.
-_MOST_WORDS = 2**20
+_MOST_WORDS = 2**19
+# A word's stems are its beginnings of these lengths, and are listed with a mark at their end.
+_STEMS = range(3, 8)
+_STEM_MARK = "-"
 _SIGNATURE_BYTES = 24
 _SEGMENTS = "n_words long, passages array<struct<start: long, end: long, log_odds: double>>"
 
@@ -57,30 +62,42 @@ class ToxicityModel:
     slope: float = 0.0
 
     def segments(self, texts: pa.Array, rows: pa.Array) -> pa.Array:
-        """Each text's word count and maximal segments, under its row of `scores`."""
+        """Each text's word count and high segments, best first, under its row of `scores`."""
         words = Words(texts)
-        known = pc.index_in(words.spellings(), self.words).fill_null(len(self.words)).to_numpy()
-        scores = self.scores[rows.to_numpy()[words.owners], known[words.symbols]]
+        spellings = words.spellings()
+        known = pc.index_in(spellings, self.words).fill_null(_longest_stems(spellings, self.words))
+        scores = self.scores[rows.to_numpy()[words.owners], known.to_numpy()[words.symbols]]
         first, end, log_odds = maximal_segments(scores, words.owners)
-        found = records(**words.byte_spans(first, end), log_odds=log_odds)
-        return records(n_words=words.counts, passages=lists(words.owners[first], found, len(texts)))
-
-    def surprise(self, passage: Column) -> Column:
-        """Minus the log of the chance that a clean text of `n_words` has so high a segment."""
-        log_expected = F.log(F.col("n_words") * self.segments_per_word)
-        log_expected -= passage["log_odds"] * self.decay
-        chance = -F.expm1(-F.exp(log_expected))
-        return -F.coalesce(F.log(chance), log_expected)
+        high = np.flatnonzero(log_odds > _FLOOR)
+        high = high[np.lexsort((-log_odds[high], words.owners[first[high]]))]
+        found = records(**words.byte_spans(first[high], end[high]), log_odds=log_odds[high])
+        passages = lists(words.owners[first[high]], found, len(texts))
+        return records(n_words=words.counts, passages=passages)
 
     def significant(self) -> Column:
-        """The `passages` that are unlikely in a clean text of this length."""
-        return F.filter("passages", lambda one: self.surprise(one) >= -math.log(SIGNIFICANCE))
+        """The most `passages`, in text order, of which chance explains only a small share."""
+
+        def rank_if_rare(passage: Column, index: Column) -> Column:
+            rare = self._log_expected(passage) <= F.log((index + 1) * CHANCE_SHARE)
+            return F.when(rare, index + 1)
+
+        count = F.coalesce(F.array_max(F.transform("passages", rank_if_rare)), F.lit(0))
+        return F.sort_array(F.slice("passages", 1, count))
 
     def evidence(self) -> Column:
-        """The surprise of all significant passages, or else of the best one, on a log scale."""
-        total = F.aggregate(self.significant(), F.lit(0.0), lambda s, one: s + self.surprise(one))
-        best = F.array_max(F.transform("passages", lambda one: self.surprise(one)))
-        return F.log1p(F.greatest(total, best))
+        """On a log scale, the Poisson surprise of the best r `passages`, at its highest over r."""
+
+        def surprise(passage: Column, index: Column) -> Column:
+            rank, log_expected = index + 1, self._log_expected(passage)
+            excess = F.log(rank) - log_expected
+            return F.when(excess > 0, rank * (excess - 1) + F.exp(log_expected))
+
+        return F.log1p(F.coalesce(F.array_max(F.transform("passages", surprise)), F.lit(0.0)))
+
+    def _log_expected(self, passage: Column) -> Column:
+        """The log of how many segments at least so high a clean text of `n_words` has."""
+        height = passage["log_odds"] - _FLOOR
+        return F.log(F.col("n_words") * self.segments_per_word) - height * self.decay
 
 
 def fit_toxicity(
@@ -98,7 +115,7 @@ def fit_toxicity(
     scanned = with_fields(examples, scan(F.col("text"), F.col("fold") + 1)).drop("text")
     scanned = written(scanned, "calibration")
 
-    height = F.aggregate(F.col("passages.log_odds"), F.lit(0.0), lambda a, b: a + b)
+    height = F.aggregate(F.col("passages.log_odds"), F.lit(0.0), lambda a, b: a + b - _FLOOR)
     totals = scanned.where("toxic = 0").agg(*map(F.sum, ("n_words", F.size("passages"), height)))
     words, segments, heights = (1 + (total or 0) for total in totals.first())
     model = replace(model, segments_per_word=segments / words, decay=segments / heights)
@@ -179,21 +196,49 @@ def _fit_words(examples: DataFrame) -> ToxicityModel:
     names = [f"count_{cell}" for cell in range(2 * _FOLDS)]
     columns = ", ".join(f"{name} long" for name in names)
     partial = cells.mapInArrow(_count_words, f"word string, {columns}")
-    counted = written(partial.groupBy("word").agg(*(F.sum(n).alias(n) for n in names)), "words")
-    totals = np.array([total or 0 for total in counted.agg(*map(F.sum, names)).first()])
-    frequent = counted.where(sum(map(F.col, names)) >= max(2, totals.sum() / _MOST_WORDS)).toArrow()
+    sums = [F.sum(name).alias(name) for name in names]
+    counted = written(partial.groupBy("word").agg(*sums), "words")
+    totals = np.array([total or 0 for total in counted.agg(*sums).first()])
+    stems = (f"if(length(word) > {n}, left(word, {n}) || '{_STEM_MARK}', NULL)" for n in _STEMS)
+    entries = counted.withColumn("word", F.expr(f"explode(array(word, {', '.join(stems)}))"))
+    # A stem is judged without its commonest word, since one word says nothing about others.
+    is_stem = F.col("word").endswith(_STEM_MARK).cast("int")
+    others = ((F.sum(name) - is_stem * F.max(name)).alias(name) for name in names)
+    entries = entries.dropna().groupBy("word").agg(*others)
+    frequent = entries.where(sum(map(F.col, names)) >= max(2, totals.sum() / _MOST_WORDS)).toArrow()
+    counts = np.array([frequent[name].to_numpy() for name in names], np.float32)
+    return _score_words(frequent["word"].combine_chunks(), counts, totals[:, None])
+
+
+def _score_words(words: pa.Array, counts: np.ndarray, totals: np.ndarray) -> ToxicityModel:
+    """Score short stems first, and everything else from the odds of its longest listed stem."""
 
     def leaving_out_folds(by_cell: np.ndarray) -> np.ndarray:
         by_fold = by_cell.reshape(_FOLDS, 2, by_cell.shape[1])
         return by_fold.sum(axis=0) - np.concatenate([0 * by_fold[:1], by_fold])
 
-    # The last column stands for every word that is not listed.
-    counts = np.array([np.append(frequent[name].to_numpy(), 0) for name in names], np.float32)
-    fits = zip(leaving_out_folds(counts), leaving_out_folds(totals[:, None]))
-    scores = np.array([_shrunk_log_odds(*fit) for fit in fits], np.float32)
-    telling = scores[:, :-1].any(axis=0)
-    words = frequent["word"].combine_chunks().filter(telling)
-    return ToxicityModel(words, scores[:, np.append(telling, True)] - _DRIFT)
+    bare = pc.utf8_rtrim(words, _STEM_MARK)
+    stems = _longest_stems(bare, words).to_numpy()
+    lengths = np.minimum(pc.utf8_length(bare).to_numpy(), _STEMS.stop)
+    # The last column stands for every word of which not even a stem is listed.
+    scores = np.zeros((1 + _FOLDS, len(words) + 1), np.float32)
+    for row, seen, overall in zip(scores, leaving_out_folds(counts), leaving_out_folds(totals)):
+        for length in np.unique(lengths):
+            level = np.flatnonzero(lengths == length)
+            row[level] = _log_odds(seen[:, level], overall, row[stems[level]])
+    telling = (scores[:, :-1] != scores[:, stems]).any(axis=0)
+    return ToxicityModel(words.filter(telling), scores[:, np.append(telling, True)] - _DRIFT)
+
+
+def _longest_stems(words: pa.Array, listed: pa.Array) -> pa.Array:
+    """Where each word's longest stem is among `listed`; past their end if none is."""
+
+    def place(length: int) -> pa.Array:
+        beginnings = pc.utf8_slice_codeunits(words, 0, length)
+        places = pc.index_in(pc.binary_join_element_wise(beginnings, _STEM_MARK, ""), listed)
+        return pc.if_else(pc.greater(pc.utf8_length(words), length), places, None)
+
+    return pc.coalesce(*map(place, reversed(_STEMS))).fill_null(len(listed))
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -210,13 +255,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": words.spellings(), **columns})
 
 
-def _shrunk_log_odds(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Toxic against clean, from `counts` and `totals` whose rows are those two classes."""
+def _log_odds(counts: np.ndarray, totals: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Toxic against clean, from `counts` and `totals` whose rows are the clean and toxic class."""
     totals = totals + 1.0
-    smoothed = counts + _PRIOR_COUNT * totals / totals.sum()
+    expected = totals * np.exp([0 * prior, prior])
+    smoothed = counts + _PRIOR_COUNT * expected / expected.sum(axis=0)
     clean, toxic = np.log(smoothed / totals)
     error = _STANDARD_ERRORS * np.sqrt((1 / smoothed).sum(axis=0))
-    return np.sign(toxic - clean) * np.maximum(np.abs(toxic - clean) - error, 0)
+    return np.clip(prior, toxic - clean - error, toxic - clean + error)
 
 
 def _fit_logistic(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

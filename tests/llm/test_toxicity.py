@@ -61,6 +61,16 @@ def test_every_passage_of_a_long_text_is_located(spark, model):
     assert scored[1].score > 0.5 and scored[2].score < 0.1
 
 
+def test_a_stem_counts_only_if_several_of_its_forms_do(spark):
+    endings = "a ed ing er ish est ly s".split()
+    abuse = (f"zork snarg{endings[n % 8]}" * (n % 3 == 0) for n in range(600))
+    docs = documents(spark, [(n, f"{prose(n, 40)} {words}") for n, words in enumerate(abuse)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 3 = 0 AS toxic"))
+    probes = documents(spark, [(1, f"{prose(1, 40)} snargful"), (2, f"{prose(1, 40)} zorkmid")])
+    scored = by_key(score_toxicity(probes, model), "doc_id")
+    assert len(scored[1].passages) == 1 and scored[2].passages == []
+
+
 def test_odd_rows(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model)
     assert_keeps_other_columns(scored, "n_words", "passages", "score")
