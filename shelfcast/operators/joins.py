@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, StringType, StructField
+from pyspark.sql.types import ArrayType, DataType, DecimalType, StringType, StructType
 
 from shelfcast.functions.arithmetic import total
 from shelfcast.sources.scratch import materialize
@@ -71,7 +71,7 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self.table = materialize(table)
-        row_bytes = " + ".join(["16L", *(_bytes(field) for field in table.schema)])
+        row_bytes = " + ".join(["16L", *(_bytes(f.name, f.dataType) for f in table.schema)])
         size = self.table.selectExpr(total(row_bytes)).first()[0]
         self.is_small = size <= _broadcast_limit(table)
 
@@ -119,13 +119,19 @@ def _broadcast_limit(rows: DataFrame) -> int:
     return int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def _bytes(field: StructField) -> str:
-    """Bytes that one value takes in a row: a scalar, or an array of numbers."""
-    if isinstance(field.dataType, StringType):
-        return f"(16 + coalesce(octet_length({field.name}), 0))"
-    if isinstance(field.dataType, ArrayType):
-        return f"(32 + 8 * coalesce(array_size({field.name}), 0))"
-    return "24" if isinstance(field.dataType, DecimalType) else "8"
+def _bytes(value: str, kind: DataType) -> str:
+    """Bytes that a value takes in a row."""
+    match kind:
+        case StringType():
+            return f"(16 + coalesce(octet_length({value}), 0))"
+        case StructType():
+            fields = (_bytes(f"{value}.{field.name}", field.dataType) for field in kind)
+            return f"(16 + {' + '.join(fields)})"
+        case ArrayType():
+            add = f"(bytes, item) -> bytes + {_bytes('item', kind.elementType)}"
+            return f"(32 + coalesce(aggregate({value}, 0L, {add}), 0))"
+        case _:
+            return "24" if isinstance(kind, DecimalType) else "8"
 
 
 def _rows_first(joined: DataFrame, rows: DataFrame) -> DataFrame:
