@@ -33,6 +33,8 @@ _CLOSES = {
     "dd": ("dd", "dt"), "dt": ("dd", "dt"), "li": ("li",),
     "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr"),
 }
+# As in browsers, elements that would nest deeper than this become siblings instead.
+_DEEPEST = 512
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -120,6 +122,8 @@ class Page:
                 self._close(self._current.tag)
         elif attributes.endswith("/") or not (is_furniture or tag == self._current.tag):
             return
+        if len(self.elements) > _DEEPEST and self._open.total() >= _DEEPEST:
+            self._close(self._current.tag)
         role = _hash(f"<{tag} {classes}", self._current.role)
         self._current = Element(tag, role, self._current, self._position(), is_furniture)
         self.elements.append(self._current)

@@ -65,7 +65,8 @@ class Viterbi:
                 if meeting := _convergence(pointers, len(window)):
                     yield _path(pointers, meeting)
                     del pointers[:meeting], totals[:meeting]
-                next_check = len(pointers) + self._longest
+                # Paths through periodic text may stay apart for long, and are checked less often.
+                next_check = len(pointers) + max(self._longest, len(pointers) // 2)
         yield _path(pointers, len(pointers) - 1)
 
     def _state(self, window: str) -> tuple[str, dict, list[tuple[int, int]]]:
