@@ -127,7 +127,7 @@ class _Routing:
 
 def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int) -> _Routing:
     """Enough buckets for the corpus, and the anchors that would fill half a bucket alone."""
-    anchor_bytes = max(1, 2 * window // 5)
+    anchor_bytes = max(1, window // 3)
     windows_per_stretch = (window - anchor_bytes + 2) / 2
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     stretch_bytes = text_bytes * (1 + (window - 1) / windows_per_stretch)

@@ -96,7 +96,7 @@ class Stretches:
         """A compressed parcel. Numbers are laid out byte plane by byte plane, which packs best."""
         planes = np.ascontiguousarray(self.numbers).view(np.uint8).reshape(_NUMBERS, -1, 8)
         numbers = zstandard.compress(planes.transpose(0, 2, 1).tobytes(), 1)
-        return len(numbers).to_bytes(4) + numbers + zstandard.compress(unpack(self.texts)[0], 1)
+        return len(numbers).to_bytes(4) + numbers + zstandard.compress(unpack(self.texts)[0], 3)
 
     @staticmethod
     def from_bytes(parcel: bytes) -> Stretches:
