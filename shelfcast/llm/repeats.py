@@ -34,6 +34,7 @@ _TAG_BITS = 22
 _LEADING_BYTES = 4
 # Crowded anchors are looked for in one document of so many; they affect balance, not results.
 _SAMPLED_ONE_IN = 64
+_CROWDED_SHARE = 1 / 64
 _MOST_CROWDED_ANCHORS = 2**20
 
 # A span is packed into one number, `start << 32 | end`.
@@ -126,7 +127,7 @@ class _Routing:
 
 
 def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int) -> _Routing:
-    """Enough buckets for the corpus, and the anchors that would fill half a bucket alone."""
+    """Enough buckets for the corpus, and the anchors that would take too much of one."""
     anchor_bytes = max(1, window // 3)
     windows_per_stretch = (window - anchor_bytes + 2) / 2
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -142,7 +143,7 @@ def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int) -> _Routing:
         .mapInArrow(loads, "anchor long, load long")
         .groupBy("anchor")
         .agg((F.sum("load") * _SAMPLED_ONE_IN).alias("load"))
-        .where(F.col("load") > bucket_bytes / 2)
+        .where(F.col("load") > bucket_bytes * _CROWDED_SHARE)
     )
     heaviest = crowded.orderBy(F.desc("load"), "anchor").limit(_MOST_CROWDED_ANCHORS)
     anchors = heaviest.toArrow()["anchor"].to_numpy()

@@ -47,8 +47,12 @@ class PrefixHashes:
 
     def in_order(self, left: np.ndarray, right: np.ndarray, depth: int) -> np.ndarray:
         """Whether the first `depth` bytes at `left` sort no later than those at `right`."""
+        ordered = self.of(left, depth) == self.of(right, depth)
+        unequal = np.flatnonzero(~ordered)
+        left, right = left[unequal], right[unequal]
         shared = self.common_extension(left, right, depth - 1)
-        return self.data[left + shared] <= self.data[right + shared]
+        ordered[unequal] = self.data[left + shared] <= self.data[right + shared]
+        return ordered
 
 
 def sort_suffixes(
