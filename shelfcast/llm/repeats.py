@@ -10,6 +10,8 @@ windows of an anchor that is frequent in ever different surroundings are dealt o
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import equal_runs, merge_spans, owners_of, portions
+from shelfcast.llm.arrays import equal_runs, merge_spans, owners_of, portions, scramble
 from shelfcast.llm.stretches import Stretches
 from shelfcast.llm.suffix_sort import sort_suffixes
 from shelfcast.llm.tables import ids_repeat, text_digest, with_findings
@@ -26,6 +28,7 @@ from shelfcast.llm.texts import blocks, lists, text_without, utf8
 
 WINDOW_BYTES = 50
 BUCKET_BYTES = 16 * 2**20
+FAN_OUT = 2**14
 
 _BLOCK_BYTES = 4 * 2**20
 _SORT_BYTES = 2**18
@@ -40,10 +43,15 @@ _MOST_CROWDED_ANCHORS = 2**20
 # A span is packed into one number, `start << 32 | end`.
 _SPANS = "doc_id long, digest long, spans array<long>"
 _PARCELS = f"bucket long, parcel binary, {_SPANS}"
+_SPAN_TYPES = {"doc_id": pa.int64(), "digest": pa.int64(), "spans": pa.list_(pa.int64())}
+_PARCEL_TYPES = {"bucket": pa.int64(), "parcel": pa.binary(), **_SPAN_TYPES}
 
 
 def find_repeats(
-    docs: DataFrame, window: int = WINDOW_BYTES, bucket_bytes: int = BUCKET_BYTES
+    docs: DataFrame,
+    window: int = WINDOW_BYTES,
+    bucket_bytes: int = BUCKET_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add `spans`: the maximal runs of bytes that repeat an earlier document, in order.
 
@@ -59,12 +67,11 @@ def find_repeats(
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), digest.alias("digest"), utf8().alias("text")
     )
-    routing = _plan_routing(texts, window, bucket_bytes)
+    scattered = _plan_routing(texts, window, bucket_bytes, fan_out).deliver(texts)
 
     def search(parcels: pa.Table) -> pa.Table:
         return _search_bucket(parcels, window)
 
-    scattered = texts.mapInArrow(routing.scatter, _PARCELS)
     pieces = scattered.groupBy("bucket").applyInArrow(search, _SPANS)
     gathered = pieces.repartition("doc_id", "digest").groupBy("doc_id", "digest")
     merged = F.arrow_udf(_merged, "array<long>")(F.flatten(F.collect_list("spans")))
@@ -83,50 +90,68 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Routing:
-    """How windows are dealt into buckets."""
+    """How windows are dealt into buckets.
+
+    Parcels compress well only if they are not tiny, so one hop deals to at most `fan_out` places.
+    With more buckets, a parcel's `bucket` first names a range of them, which a relay divides.
+    """
 
     window: int
     anchor_bytes: int
     buckets: int
+    fan_out: int
     crowded: np.ndarray
 
-    def scatter(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deliver(self, texts: DataFrame) -> DataFrame:
         """Parcels of stretches by bucket, and beside them the spans that are already certain."""
+        hops = next(n for n in itertools.count(1) if self.fan_out**n >= self.buckets)
+        widths = [math.ceil(self.buckets ** (1 / hops)) ** n for n in reversed(range(hops))]
+        parcels = texts.mapInArrow(lambda batches: self._scatter(batches, widths[0]), _PARCELS)
+        for width, narrower in itertools.pairwise(widths):
+            parcels = self._relay(parcels, width, narrower)
+        return parcels
+
+    def _scatter(self, batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
         for stretches in _stretches(batches, self.window, self.anchor_bytes):
             copies = stretches.are_copies()
             crowded = np.isin(stretches.anchor, self.crowded) & ~copies
-            yield from self._send(stretches, copies, ~copies & ~crowded)
+            yield self._settle(_span_rows(*stretches.places[:, copies]), width)
+            yield self._send(stretches, ~copies & ~crowded, width)
             crowd = stretches[crowded]
             for rows in portions(crowd.length, _SORT_BYTES):
                 windows = crowd[rows].singly(self.window)
                 copies = windows.are_copies()
-                yield from self._send(windows, copies, ~copies)
-
-    def _send(
-        self, stretches: Stretches, copies: np.ndarray, undecided: np.ndarray
-    ) -> Iterator[pa.RecordBatch]:
-        spans = _span_rows(*stretches.numbers[:4, copies])
-        settled = pa.record_batch(
-            {
-                "bucket": spans["doc_id"].to_numpy() % self.buckets,
-                "parcel": pa.nulls(len(spans), pa.binary()),
-                **dict(zip(spans.column_names, spans.columns)),
-            }
-        )
-        yield settled
-        rows = np.flatnonzero(undecided)
+                yield self._settle(_span_rows(*windows.places[:, copies]), width)
+                yield self._send(windows, ~copies, width)
+
+    def _relay(self, parcels: DataFrame, width: int, narrower: int) -> DataFrame:
+        def divide(arrived: pa.Table) -> pa.Table:
+            stretches = Stretches.from_parcels(arrived["parcel"])
+            stretches.anchor += arrived["bucket"][0].as_py() * (width << _TAG_BITS)
+            copies = stretches.are_copies()
+            spans = [_span_rows(*stretches.places[:, copies]), *_settled(arrived).to_batches()]
+            onward = self._send(stretches, ~copies, narrower)
+            return pa.Table.from_batches([onward, *(self._settle(s, narrower) for s in spans)])
+
+        # A range is salted into as many groups as it has buckets, so each is of a bucket's size.
+        salted = parcels.withColumn("salt", F.pmod(F.xxhash64("parcel", "doc_id"), width))
+        return salted.groupBy("bucket", "salt").applyInArrow(divide, _PARCELS)
+
+    def _send(self, stretches: Stretches, chosen: np.ndarray, width: int) -> pa.RecordBatch:
+        rows = np.flatnonzero(chosen)
         routes = stretches.anchor[rows] % (self.buckets << _TAG_BITS)
         order = np.argsort(routes)
-        sent, routes = stretches[rows[order]], routes[order]
-        buckets, sent.anchor[:] = np.divmod(routes, 1 << _TAG_BITS)
-        parcels = [
-            {"bucket": buckets[start], "parcel": sent[start : start + size].to_bytes()}
-            for start, size in zip(*equal_runs(buckets))
-        ]
-        yield pa.RecordBatch.from_pylist(parcels, settled.schema)
+        sent = stretches[rows[order]]
+        buckets, sent.anchor[:] = np.divmod(routes[order], width << _TAG_BITS)
+        starts, sizes = equal_runs(buckets)
+        return _parcel_rows(bucket=buckets[starts], parcel=list(sent.parcels(sizes)))
 
+    def _settle(self, spans: pa.RecordBatch, width: int) -> pa.RecordBatch:
+        buckets = (scramble(spans["doc_id"].to_numpy()) % self.buckets // width).astype(np.int64)
+        return _parcel_rows(bucket=buckets, **dict(zip(spans.column_names, spans.columns)))
 
-def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int) -> _Routing:
+
+def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> _Routing:
     """Enough buckets for the corpus, and the anchors that would take too much of one."""
     anchor_bytes = max(1, window // 3)
     windows_per_stretch = (window - anchor_bytes + 2) / 2
@@ -147,7 +172,7 @@ def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int) -> _Routing:
     )
     heaviest = crowded.orderBy(F.desc("load"), "anchor").limit(_MOST_CROWDED_ANCHORS)
     anchors = heaviest.toArrow()["anchor"].to_numpy()
-    return _Routing(window, anchor_bytes, int(stretch_bytes // bucket_bytes) + 1, anchors)
+    return _Routing(window, anchor_bytes, int(stretch_bytes // bucket_bytes) + 1, fan_out, anchors)
 
 
 def _stretches(
@@ -160,11 +185,10 @@ def _stretches(
 
 def _search_bucket(parcels: pa.Table, window: int) -> pa.Table:
     """The spans of all windows in a bucket that an earlier document holds as well."""
-    packed = parcels["parcel"].drop_null()
-    stretches = Stretches.concat(Stretches.from_bytes(parcel.as_py()) for parcel in packed)
+    stretches = Stretches.from_parcels(parcels["parcel"])
     stretches = stretches[_contested(stretches.anchor, stretches.doc_id)]
     copies = stretches.are_copies()
-    places = [stretches.numbers[:4, copies]]
+    places = [stretches.places[:, copies]]
 
     rows = np.flatnonzero(~copies)
     stretches = stretches[rows[_contested(stretches.anchor[rows], stretches.doc_id[rows])]]
@@ -175,8 +199,7 @@ def _search_bucket(parcels: pa.Table, window: int) -> pa.Table:
         places.append(_repeated_windows(portion, window))
 
     found = pa.table(_span_rows(*np.concatenate(places, axis=1)))
-    settled = parcels.select(found.column_names).drop_null()
-    return pa.concat_tables([found, settled.cast(found.schema)])
+    return pa.concat_tables([found, _settled(parcels)])
 
 
 def _repeated_windows(stretches: Stretches, window: int) -> np.ndarray:
@@ -211,6 +234,15 @@ def _contested(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
     return order[np.repeat(shared, sizes)]
 
 
+def _parcel_rows(**columns: object) -> pa.RecordBatch:
+    absent = {name: pa.nulls(len(columns["bucket"]), kind) for name, kind in _PARCEL_TYPES.items()}
+    return pa.record_batch(absent | columns, schema=pa.schema(_PARCEL_TYPES))
+
+
+def _settled(parcels: pa.Table) -> pa.Table:
+    return parcels.select(list(_SPAN_TYPES)).drop_null().cast(pa.schema(_SPAN_TYPES))
+
+
 def _span_rows(
     doc_ids: np.ndarray, digests: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> pa.RecordBatch:

@@ -7,14 +7,15 @@ anchors. Neighbouring windows mostly share theirs, and travel together as one *s
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
-from shelfcast.llm.arrays import equal_runs, owners_of, ranges, scramble
+from shelfcast.llm.arrays import offsets_of, owners_of, ranges, scramble
 from shelfcast.llm.suffix_sort import PrefixHashes
 from shelfcast.llm.texts import pack, unpack
 
@@ -24,11 +25,12 @@ _NUMBERS = 5
 
 
 class Stretches:
-    """Stretches of text, each with its `anchor` and its place: `doc_id`, `digest` and `start`."""
+    """Stretches with their `anchor` and `places`: `doc_id`, `digest`, `start` and `length`."""
 
     def __init__(self, numbers: np.ndarray, texts: pa.Array):
         self.numbers, self.texts = numbers, texts
         self.doc_id, self.digest, self.start, self.length, self.anchor = numbers
+        self.places = numbers[:-1]
 
     def __len__(self) -> int:
         return len(self.texts)
@@ -92,20 +94,28 @@ class Stretches:
         np.minimum.at(earliest, kinds, self.doc_id)
         return self.doc_id > earliest[kinds]
 
-    def to_bytes(self) -> bytes:
-        """A compressed parcel. Numbers are laid out byte plane by byte plane, which packs best."""
-        planes = np.ascontiguousarray(self.numbers).view(np.uint8).reshape(_NUMBERS, -1, 8)
-        numbers = zstandard.compress(planes.transpose(0, 2, 1).tobytes(), 1)
-        return len(numbers).to_bytes(4) + numbers + zstandard.compress(unpack(self.texts)[0], 3)
+    def parcels(self, sizes: np.ndarray) -> Iterator[bytes]:
+        """Compressed parcels of so many stretches each. Numbers pack best as byte planes."""
+        compress = zstandard.ZstdCompressor(level=3).compress
+        digits = np.ascontiguousarray(self.numbers).view(np.uint8).reshape(_NUMBERS, len(self), 8)
+        planes = digits.transpose(0, 2, 1).reshape(_NUMBERS * 8, len(self))
+        data, offsets = unpack(self.texts)
+        for first, end in pairwise(offsets_of(sizes).tolist()):
+            numbers = compress(planes[:, first:end].tobytes())
+            yield len(numbers).to_bytes(4) + numbers + compress(data[offsets[first] : offsets[end]])
 
     @staticmethod
-    def from_bytes(parcel: bytes) -> Stretches:
-        """The stretches of a parcel."""
-        split = 4 + int.from_bytes(parcel[:4])
-        planes = np.frombuffer(zstandard.decompress(parcel[4:split]), np.uint8)
-        numbers = planes.reshape(_NUMBERS, 8, -1).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
-        data = np.frombuffer(zstandard.decompress(parcel[split:]), np.uint8)
-        return Stretches(numbers, pack(data, numbers[3]))
+    def from_parcels(parcels: pa.ChunkedArray) -> Stretches:
+        """The stretches of all parcels that are not null."""
+        decompress = zstandard.ZstdDecompressor().decompress
+        planes, data = [np.zeros((_NUMBERS, 8, 0), np.uint8)], bytearray()
+        for parcel in parcels.drop_null().to_pylist():
+            split = 4 + int.from_bytes(parcel[:4])
+            digits = np.frombuffer(decompress(parcel[4:split]), np.uint8)
+            planes.append(digits.reshape(_NUMBERS, 8, -1))
+            data += decompress(parcel[split:])
+        numbers = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
+        return Stretches(numbers, pack(np.frombuffer(data, np.uint8), numbers[3]))
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
