@@ -20,7 +20,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.arrays import equal_runs, merge_spans, owners_of, portions, scramble
+from shelfcast.llm.arrays import (
+    equal_runs,
+    merge_spans,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    scramble,
+)
 from shelfcast.llm.stretches import Stretches
 from shelfcast.llm.suffix_sort import sort_suffixes
 from shelfcast.llm.tables import ids_repeat, text_digest, with_findings
@@ -160,8 +168,8 @@ def _plan_routing(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int
 
     def loads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stretches in _stretches(batches, window, anchor_bytes):
-            sent = stretches[~stretches.are_copies()]
-            yield pa.record_batch({"anchor": sent.anchor, "load": sent.length})
+            distinct = stretches[stretches.originals() == np.arange(len(stretches))]
+            yield pa.record_batch({"anchor": distinct.anchor, "load": distinct.length})
 
     crowded = (
         texts.where(F.pmod(F.xxhash64("doc_id"), _SAMPLED_ONE_IN) == 0)
@@ -187,42 +195,49 @@ def _search_bucket(parcels: pa.Table, window: int) -> pa.Table:
     """The spans of all windows in a bucket that an earlier document holds as well."""
     stretches = Stretches.from_parcels(parcels["parcel"])
     stretches = stretches[_contested(stretches.anchor, stretches.doc_id)]
-    copies = stretches.are_copies()
-    places = [stretches.places[:, copies]]
-
-    rows = np.flatnonzero(~copies)
-    stretches = stretches[rows[_contested(stretches.anchor[rows], stretches.doc_id[rows])]]
-    starts, _ = equal_runs(stretches.anchor)
-    bounds = np.append(starts, len(stretches))
-    for anchors in portions(np.add.reduceat(stretches.length, starts), _SORT_BYTES):
-        portion = stretches[bounds[anchors.start] : bounds[anchors.stop]]
-        places.append(_repeated_windows(portion, window))
-
-    found = pa.table(_span_rows(*np.concatenate(places, axis=1)))
-    return pa.concat_tables([found, _settled(parcels)])
+    originals = stretches.originals()
+    copies = stretches.doc_id > stretches.doc_id[originals]
+
+    rows = np.flatnonzero(originals == np.arange(len(stretches)))
+    rows = rows[_contested(stretches.anchor[rows], stretches.doc_id[rows])]
+    starts, _ = equal_runs(stretches.anchor[rows])
+    bounds, runs = np.append(starts, len(rows)), [np.zeros((3, 0), np.int64)]
+    for anchors in portions(np.add.reduceat(stretches.length[rows], starts), _SORT_BYTES):
+        portion = rows[bounds[anchors.start] : bounds[anchors.stop]]
+        within, offsets, lengths = _repeated_windows(stretches[portion], window)
+        runs.append([portion[within], offsets, lengths])
+    owners, offsets, lengths = np.concatenate(runs, axis=1)
+
+    # Only originals were sorted. What was found in one holds for its twins in the same document.
+    by_owner, counts = np.argsort(owners), np.bincount(owners, minlength=len(stretches))
+    inherited = np.where(copies, 0, counts[originals])
+    picked = by_owner[ranges(offsets_of(counts)[originals], inherited)]
+    doc_ids, digests, origins, _ = stretches.places[:, owners_of(inherited)]
+    partly = [doc_ids, digests, origins + offsets[picked], lengths[picked]]
+    found = _span_rows(*np.concatenate([partly, stretches.places[:, copies]], axis=1))
+    return pa.concat_tables([pa.table(found), _settled(parcels)])
 
 
 def _repeated_windows(stretches: Stretches, window: int) -> np.ndarray:
-    """`doc_id`, `digest`, `start` and length of the runs of windows that are not the earliest.
+    """Stretch, offset and length in bytes of each run of windows that are not the earliest.
 
     The suffixes are grouped by anchor and leading bytes and then sorted, after which equal
     windows form one interval of the suffix array.
     """
-    data, suffixes, rows, starts = stretches.windows(window)
+    data, suffixes, rows, offsets = stretches.windows(window)
     groups, doc_ids = stretches.anchor[rows], stretches.doc_id[rows]
     for offset in range(min(window, _LEADING_BYTES)):
         groups = groups << 8 | data[suffixes + offset]
     chosen = _contested(groups, doc_ids)
     if not len(chosen):
-        return np.zeros((4, 0), np.int64)
+        return np.zeros((3, 0), np.int64)
     order, repeats_previous = sort_suffixes(data, suffixes[chosen], groups[chosen], window)
     chosen = chosen[order]
     intervals, sizes = equal_runs(np.cumsum(~repeats_previous))
     earliest = np.repeat(np.minimum.reduceat(doc_ids[chosen], intervals), sizes)
     later = np.sort(chosen[doc_ids[chosen] > earliest])
     runs, counts = equal_runs(later - np.arange(len(later)), rows[later])
-    first, lengths = later[runs], counts + window - 1
-    return np.array([doc_ids[first], stretches.digest[rows[first]], starts[first], lengths])
+    return np.array([rows[later[runs]], offsets[later[runs]], counts + window - 1])
 
 
 def _contested(keys: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:

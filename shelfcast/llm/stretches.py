@@ -21,6 +21,8 @@ from shelfcast.llm.texts import pack, unpack
 
 # Bytes hashed at a time: few enough for the processor's cache, however long a text is.
 _CHUNK_BYTES = 2**16
+# Periodic text never changes its anchor. Cutting it at this step gives few distinct stretches.
+_PERIODIC_STEP = 64
 _NUMBERS = 5
 
 
@@ -60,6 +62,8 @@ class Stretches:
             hashes = PrefixHashes(chunk).of_all(anchor_bytes)
             anchors = _sliding_minimum(hashes, window - anchor_bytes + 1)
             opens = np.concatenate(([True], anchors[1:] != anchors[:-1]))
+            marks = anchors[::_PERIODIC_STEP]
+            opens[_PERIODIC_STEP::_PERIODIC_STEP] |= marks[1:] == marks[:-1]
             low, high = np.searchsorted(offsets, [origin, origin + len(anchors)])
             opens[offsets[low:high] - origin] = True
             starts = origin + np.flatnonzero(opens)
@@ -74,25 +78,32 @@ class Stretches:
         return Stretches.concat(map(of_chunk, range(0, len(data) - window + 1, _CHUNK_BYTES)))
 
     def windows(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """All bytes end to end, and each window's position there, stretch and start in its text."""
+        """All bytes end to end, and each window's position there, stretch and offset in that."""
         data, offsets = unpack(self.texts)
         counts = self.length - window + 1
-        return data, ranges(offsets[:-1], counts), owners_of(counts), ranges(self.start, counts)
+        positions, rows = ranges(offsets[:-1], counts), owners_of(counts)
+        return data, positions, rows, positions - offsets[rows]
 
     def singly(self, window: int) -> Stretches:
         """Every window as a stretch of its own, anchored by the hash of all its bytes."""
-        data, positions, rows, starts = self.windows(window)
-        lengths = np.full(len(rows), window)
+        data, positions, rows, offsets = self.windows(window)
+        starts, lengths = self.start[rows] + offsets, np.full(len(rows), window)
         anchors = _positive(PrefixHashes(data).of(positions, window))
         numbers = np.array([self.doc_id[rows], self.digest[rows], starts, lengths, anchors])
         return Stretches(numbers, pack(data[ranges(positions, lengths)], lengths))
 
-    def are_copies(self) -> np.ndarray:
-        """Which stretches equal one from a document with a smaller id."""
+    def originals(self) -> np.ndarray:
+        """For each stretch, the index of one with the same text and the smallest `doc_id`."""
         kinds = pc.dictionary_encode(self.texts).indices.to_numpy()
-        earliest = np.full(len(self), np.iinfo(np.int64).max)
+        earliest, chosen = np.full((2, len(self)), np.iinfo(np.int64).max)
         np.minimum.at(earliest, kinds, self.doc_id)
-        return self.doc_id > earliest[kinds]
+        candidates = np.flatnonzero(self.doc_id == earliest[kinds])
+        chosen[kinds[candidates]] = candidates
+        return chosen[kinds]
+
+    def are_copies(self) -> np.ndarray:
+        """Which stretches equal one from a document with a smaller id."""
+        return self.doc_id > self.doc_id[self.originals()]
 
     def parcels(self, sizes: np.ndarray) -> Iterator[bytes]:
         """Compressed parcels of so many stretches each. Numbers pack best as byte planes."""
