@@ -49,9 +49,9 @@ _CROWDED_SHARE = 1 / 64
 _MOST_CROWDED_ANCHORS = 2**20
 
 # A span is packed into one number, `start << 32 | end`.
-_SPANS = "doc_id long, digest long, spans array<long>"
+_SPANS = "doc_id long, digest long, span long"
 _PARCELS = f"bucket long, parcel binary, {_SPANS}"
-_SPAN_TYPES = {"doc_id": pa.int64(), "digest": pa.int64(), "spans": pa.list_(pa.int64())}
+_SPAN_TYPES = dict.fromkeys(("doc_id", "digest", "span"), pa.int64())
 _PARCEL_TYPES = {"bucket": pa.int64(), "parcel": pa.binary(), **_SPAN_TYPES}
 
 
@@ -82,7 +82,7 @@ def find_repeats(
 
     pieces = scattered.groupBy("bucket").applyInArrow(search, _SPANS)
     gathered = pieces.repartition("doc_id", "digest").groupBy("doc_id", "digest")
-    merged = F.arrow_udf(_merged, "array<long>")(F.flatten(F.collect_list("spans")))
+    merged = F.arrow_udf(_merged, "array<long>")(F.collect_list("span"))
     found = with_findings(docs, gathered.agg(merged.alias("spans")), digest)
     unpacked = "span -> named_struct('start', shiftright(span, 32), 'end', span & 4294967295)"
     return found.withColumn("spans", F.expr(f"transform(coalesce(spans, array()), {unpacked})"))
@@ -261,20 +261,22 @@ def _settled(parcels: pa.Table) -> pa.Table:
 def _span_rows(
     doc_ids: np.ndarray, digests: np.ndarray, starts: np.ndarray, lengths: np.ndarray
 ) -> pa.RecordBatch:
-    """One row per document with its merged spans."""
+    """One row per span, after merging those of each document."""
     order = np.lexsort((digests, doc_ids))
     firsts, sizes = equal_runs(doc_ids[order], digests[order])
-    spans = _span_lists(sizes, starts[order], (starts + lengths)[order])
-    rows = order[firsts]
-    return pa.record_batch({"doc_id": doc_ids[rows], "digest": digests[rows], "spans": spans})
+    owners, spans = _merge_by_owner(sizes, starts[order], (starts + lengths)[order])
+    rows = order[firsts][owners]
+    return pa.record_batch({"doc_id": doc_ids[rows], "digest": digests[rows], "span": spans})
 
 
 def _merged(spans: pa.Array) -> pa.Array:
-    packed = spans.flatten().to_numpy()
-    return _span_lists(spans.value_lengths().to_numpy(), packed >> 32, packed & 0xFFFFFFFF)
+    packed, sizes = spans.flatten().to_numpy(), spans.value_lengths().to_numpy()
+    return lists(*_merge_by_owner(sizes, packed >> 32, packed & 0xFFFFFFFF), len(spans))
 
 
-def _span_lists(sizes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+def _merge_by_owner(
+    sizes: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     owners = owners_of(sizes) << 32
     starts, ends = merge_spans(owners | starts, owners | ends)
-    return lists(starts >> 32, starts << 32 | ends & 0xFFFFFFFF, len(sizes))
+    return starts >> 32, starts << 32 | ends & 0xFFFFFFFF
