@@ -23,7 +23,7 @@ from shelfcast.llm.arrays import owners_of
 from shelfcast.llm.markup import Page
 from shelfcast.llm.tables import host_of
 from shelfcast.llm.templates import Template, Token, deduce_template, main_text, page_tokens
-from shelfcast.llm.texts import blocks, text_function, utf8
+from shelfcast.llm.texts import blocks, limit_batches, text_function, utf8
 from shelfcast.operators.joins import Lookup
 
 MIN_PAGES = 4
@@ -40,6 +40,7 @@ def host_templates(
     A token is a candidate if it is on `min_pages` and on `min_page_share` of the host's pages. So a
     host has at most 1 / `min_page_share` times as many candidates as its average page has tokens.
     """
+    limit_batches(pages.sparkSession)
     hosted = pages.select(
         host_of(F.col("url")).alias("host"),
         F.xxhash64("url", utf8("html")).alias("page"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from shelfcast.errors import ModelError
 from shelfcast.llm.arrays import owners_of, ranges, scramble
 from shelfcast.llm.tables import host_of, text_digest, with_fields, without
-from shelfcast.llm.texts import Words, blocks, records, text_function, unpack, utf8
+from shelfcast.llm.texts import Words, blocks, limit_batches, records, text_function, unpack, utf8
 from shelfcast.operators.joins import Lookup
 from shelfcast.session import concurrently
 from shelfcast.sources.scratch import written
@@ -89,6 +89,7 @@ def fit_text_model(
 
     The sample is drawn by a hash of `doc_id`. Rows without a `lang` are left out.
     """
+    limit_batches(labelled.sparkSession)
     rows = labelled.select("doc_id", F.col("lang").cast("string"), utf8().alias("text"))
     rows = rows.where(F.col("lang") != UNDETERMINED)
     sizes = dict(rows.groupBy("lang").count().orderBy("lang").limit(_MOST_LANGUAGES + 1).collect())

@@ -32,7 +32,7 @@ from shelfcast.llm.arrays import (
 from shelfcast.llm.stretches import Stretches
 from shelfcast.llm.suffix_sort import sort_suffixes
 from shelfcast.llm.tables import ids_repeat, text_digest, with_findings
-from shelfcast.llm.texts import blocks, lists, text_without, utf8
+from shelfcast.llm.texts import blocks, limit_batches, lists, text_without, utf8
 
 WINDOW_BYTES = 50
 BUCKET_BYTES = 16 * 2**20
@@ -71,6 +71,7 @@ def find_repeats(
     has no place in the order, so it neither loses bytes nor makes others lose any. No rows give
     no rows, and an existing `spans` column is replaced.
     """
+    limit_batches(docs.sparkSession)
     digest = text_digest() if ids_repeat(docs) else F.lit(0).cast("long")
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), digest.alias("digest"), utf8().alias("text")

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,8 @@ from shelfcast.llm.arrays import offsets_of, owners_of, portions
 
 BLOCK_BYTES = 2 * 2**20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 * 2**20
 _ROW_BYTES = 32
 # Lowers A-Z, keeps digits, a-z and every byte beyond ASCII, and turns all other bytes into 0.
 _WORD_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 0 for b in range(256)).lower()
@@ -27,6 +29,15 @@ def utf8(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python a few megabytes at a time, unless the session has its own limit.
+
+    Batches of texts otherwise grow to 64 MB, of which each task holds several copies off the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def text_function(
     kernel: Callable[..., pa.Array], ddl: str, block_bytes: int = BLOCK_BYTES
 ) -> Callable[..., Column]:
@@ -34,6 +45,7 @@ def text_function(
 
     The first argument is a text, and a block holds about `block_bytes` of it.
     """
+    limit_batches(SparkSession.active())
     result = DataType.fromDDL(ddl)
     arrow_type = to_arrow_type(result)
 
@@ -47,9 +59,13 @@ def text_function(
     return lambda *columns: function(F.struct(*(c.alias(f"_{i}") for i, c in enumerate(columns))))
 
 
-def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
-    """Slices of `texts` that hold about `block_bytes` each."""
-    return portions(pc.binary_length(texts).to_numpy() + _ROW_BYTES, block_bytes)
+def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Even slices of `texts` of about `block_bytes`. Arrow's spare memory is freed after each."""
+    sizes = pc.binary_length(texts).to_numpy() + _ROW_BYTES
+    count = max(1, round(sizes.sum() / block_bytes))
+    for rows in portions(sizes, sizes.sum() // count + 1):
+        yield rows
+        pa.default_memory_pool().release_unused()
 
 
 def unpack(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
