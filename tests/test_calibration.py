@@ -6,6 +6,7 @@ import math
 import numpy as np
 import pytest
 
+from shelfcast.errors import ModelError
 from shelfcast.plans import calibration, calibration_sql, history_sql
 from tests.support import by_sku, sale, sql_frame, write_shop
 
@@ -129,3 +130,17 @@ def test_proportional_series_are_one_shape(spark, tmp_path, distinct):
     result = by_sku(calibration.demand_shape_clusters(spark, shop_of_series(tmp_path, series)))
     sizes = result.cluster_id.value_counts()
     assert len(sizes) == min(distinct, 8) and (sizes % 3 == 0).all()
+
+
+@pytest.mark.parametrize(
+    ("job", "limit"),
+    [
+        (calibration.fit_smoother_variances, "calibration._MAX_SCORING_STEPS"),
+        (calibration.fit_week_factors, "calibration._MAX_SCALING_STEPS"),
+        (calibration.demand_shape_clusters, "clusters._MAX_ITERATIONS"),
+    ],
+)
+def test_a_fit_that_does_not_settle_stops_the_job(spark, small_dir, monkeypatch, job, limit):
+    monkeypatch.setattr(f"shelfcast.models.{limit}", 1)
+    with pytest.raises(ModelError, match="not settled"):
+        job(spark, small_dir)
