@@ -7,8 +7,7 @@ for all benchmark phrases. Documents are never shuffled, so copies and hot sourc
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import starmap
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,8 @@ from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import distinct_pairs, merge_spans, offsets_of, owners_of, ranges
 from shelfcast.llm.fm_index import FmIndex
-from shelfcast.llm.tables import text_digest, with_fields, with_findings
-from shelfcast.llm.texts import Words, lists, records, text_function, text_without, utf8
+from shelfcast.llm.tables import spare_name, text_digest, with_fields, with_findings
+from shelfcast.llm.texts import Words, cut, lists, records, text_function, utf8
 
 PHRASE_WORDS = 10
 SHARD_BYTES = 4 * 2**20
@@ -52,25 +51,27 @@ def find_contamination(
     is searched for but not listed. No items give no spans, no documents give no rows, and existing
     columns of the three names are replaced.
     """
-    nothing = {"spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    found = docs.withColumns(nothing)
-    for number, items in enumerate(_item_blocks(benchmark, benchmark_block_bytes)):
-        if number:
-            # Only the hits are stored between passes, not the documents.
-            hits = found.where("size(spans) > 0").withColumn("digest", text_digest())
-            hits = hits.select("doc_id", "digest", *nothing).dropDuplicates(["doc_id", "digest"])
-            found = with_findings(docs, hits, text_digest())
-        search = text_function(_Phrases(items, phrase_words).search, _FINDINGS, shard_bytes)
-        found = with_fields(found, search(utf8(), *starmap(F.coalesce, nothing.items())))
-    return found.withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
+    *earlier, last = _item_blocks(benchmark, benchmark_block_bytes)
+    search = _Phrases(last.toArrow(), phrase_words).search
+    return _searched(_with_hits(docs, earlier, phrase_words, shard_bytes), search, shard_bytes)
 
 
 def remove_contamination(
     docs: DataFrame, benchmark: DataFrame, phrase_words: int = PHRASE_WORDS
 ) -> DataFrame:
     """`docs` with the columns of `find_contamination`, and with its spans cut out of `text`."""
-    found = find_contamination(docs, benchmark, phrase_words)
-    return found.withColumn("text", text_without(F.col("spans")))
+    *earlier, last = _item_blocks(benchmark, BENCHMARK_BLOCK_BYTES)
+    phrases, rest = _Phrases(last.toArrow(), phrase_words), spare_name()
+
+    # Cutting where the spans are found spares each task a second Python worker.
+    def search_and_cut(texts: pa.Array, *hits: pa.Array) -> pa.Array:
+        found = pa.RecordBatch.from_struct_array(phrases.search(texts, *hits))
+        return found.append_column(rest, cut(texts, found["spans"])).to_struct_array()
+
+    with_hits = _with_hits(docs, earlier, phrase_words, SHARD_BYTES)
+    found = _searched(with_hits, search_and_cut, SHARD_BYTES, f"{_FINDINGS}, {rest} binary")
+    text = F.when(F.col("text").isNotNull(), F.col(rest).cast("string"))
+    return found.withColumn("text", text).drop(rest)
 
 
 def words_hit() -> Column:
@@ -78,12 +79,33 @@ def words_hit() -> Column:
     return F.expr("aggregate(spans, 0L, (total, span) -> total + span.words)")
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 32)).first()[0] or 1
     count = math.ceil(size / block_bytes)
-    for block in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).toArrow()
+    return [items.where(F.pmod(F.xxhash64("item_id", "text"), count) == n) for n in range(count)]
+
+
+def _with_hits(
+    docs: DataFrame, blocks: list[DataFrame], phrase_words: int, shard_bytes: int
+) -> DataFrame:
+    """`docs` with the `spans` and `item_ids` from these blocks. A pass stores only its hits."""
+    found = docs.withColumns({"spans": F.lit(None), "item_ids": F.lit(None)})
+    for items in blocks:
+        searched = _searched(found, _Phrases(items.toArrow(), phrase_words).search, shard_bytes)
+        hits = searched.where("size(spans) > 0").withColumn("digest", text_digest())
+        hits = hits.select("doc_id", "digest", "spans", "item_ids")
+        found = with_findings(docs, hits.dropDuplicates(["doc_id", "digest"]), text_digest())
+    return found
+
+
+def _searched(
+    docs: DataFrame, search: Callable[..., pa.Array], shard_bytes: int, ddl: str = _FINDINGS
+) -> DataFrame:
+    spans = F.coalesce("spans", F.array().cast(_SPANS))
+    item_ids = F.coalesce("item_ids", F.array().cast("array<string>"))
+    found = with_fields(docs, text_function(search, ddl, shard_bytes)(utf8(), spans, item_ids))
+    return found.withColumn("item_ids", F.array_sort(F.array_distinct("item_ids")))
 
 
 class _Phrases:

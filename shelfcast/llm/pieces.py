@@ -30,6 +30,7 @@ from shelfcast.llm.viterbi import UNKNOWN, Viterbi
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 _SPACE = "▁"
+_BLOCK_BYTES = 2**19
 _REMEMBERED_WORDS = 2**19
 _LONGEST_REMEMBERED = 48
 
@@ -178,7 +179,8 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
         ids = model.encode(texts)
         return records(ids=ids, lossless=pc.equal(model.decode(ids).cast(texts.type), texts))
 
-    return with_fields(docs, text_function(encode, "ids array<int>, lossless boolean")(utf8()))
+    encoded = text_function(encode, "ids array<int>, lossless boolean", _BLOCK_BYTES)
+    return with_fields(docs, encoded(utf8()))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -130,20 +131,22 @@ class Words:
 
 def bytes_without(spans: Column) -> Column:
     """The bytes of `text` outside `spans`, which are disjoint and in order."""
-    return text_function(lambda *block: _cut(*block, False), "binary")(utf8(), spans)
+    return text_function(partial(cut, whole_characters=False), "binary")(utf8(), spans)
 
 
 def text_without(spans: Column) -> Column:
     """`text` without the characters that lie wholly inside `spans`; null stays null."""
-    rest = text_function(lambda *block: _cut(*block, True), "binary")(utf8(), spans)
+    rest = text_function(cut, "binary")(utf8(), spans)
     return F.when(F.col("text").isNotNull(), rest.cast("string"))
 
 
-def _cut(texts: pa.Array, spans: pa.Array, whole_characters: bool) -> pa.Array:
-    def rest(text: bytes, cuts: list[dict]) -> bytes:
+def cut(texts: pa.Array, spans: pa.Array, whole_characters: bool = True) -> pa.Array:
+    """A block of texts without their `spans`, by default keeping characters that these split."""
+
+    def rest(text: bytes, own: list[dict]) -> bytes:
         kept, position = [], 0
-        for cut in cuts:
-            start, end = cut["start"], cut["end"]
+        for span in own:
+            start, end = span["start"], span["end"]
             while whole_characters and start < end and text[start] & 0xC0 == 0x80:
                 start += 1
             while whole_characters and start < end < len(text) and text[end] & 0xC0 == 0x80:
