@@ -46,7 +46,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     stored tables, so adaptive execution splits the partition of a very large component's root.
     """
     while True:
-        links = materialize(links.distinct().mapInArrow(_contract, LINKS))
+        links = materialize(links.distinct().mapInArrow(_local_stars, LINKS))
         ends = links.selectExpr("stack(2, node, root, root, NULL) AS (end, above)")
         # In a star, a node either has one link upwards and no other, or none upwards.
         nodes = materialize(
@@ -70,7 +70,7 @@ def _moved_up(links: DataFrame, nodes: DataFrame) -> DataFrame:
     )
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         unions = Unions(np.append(batch["node"].to_numpy(), batch["root"].to_numpy()))
         unions.unite(np.arange(len(batch)), len(batch) + np.arange(len(batch)))

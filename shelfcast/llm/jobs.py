@@ -83,14 +83,14 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
         page_text(utf8("html")).alias("text"),
         declared_language(F.col("html")).alias("declared"),
     )
-    verdicts = identify_languages(
+    answers = identify_languages(
         of_docs.unionByName(of_pages, allowMissingColumns=True),
         fit_text_model(docs.where(~_held_out())),
         key=F.struct("doc_id", "page_id"),
         address=F.col("url"),
         declared=F.col("declared"),
     )
-    return verdicts.select("key.*", "*").drop("key").withColumn("held_out", _held_out())
+    return answers.select("key.*", "*").drop("key").withColumn("held_out", _held_out())
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

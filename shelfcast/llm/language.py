@@ -128,7 +128,7 @@ def identify_languages(
 ) -> DataFrame:
     """Each row's `key`, `language`, `confidence`, `text_language` and whether it is `accepted`.
 
-    `address` is a URL or any name of a source. `text_language` is the verdict of the `text` alone.
+    `address` is a URL or any name of a source. `text_language` is the answer of the `text` alone.
     A row is accepted if it has words and a known language reaches `min_confidence`.
 
     Null, empty and wordless texts get the language of their priors and are not accepted; long texts
@@ -172,8 +172,8 @@ def keep_identified(
     if model.languages == (UNDETERMINED,):
         return docs
     key = F.struct("doc_id", text_digest().alias("digest"))
-    verdicts = identify_languages(docs, model, key, F.col("source"), None, min_confidence)
-    return without(docs, verdicts.where("NOT accepted").select("key.*"), text_digest())
+    answers = identify_languages(docs, model, key, F.col("source"), None, min_confidence)
+    return without(docs, answers.where("NOT accepted").select("key.*"), text_digest())
 
 
 def _with_posterior(scored: DataFrame, languages: tuple[str, ...]) -> DataFrame:

@@ -53,9 +53,9 @@ def test_each_kind_of_evidence_settles_a_neutral_text(spark, model, without_broa
     }
     rows += [(name, *case[:3]) for name, case in cases.items()]
     table = small_table(spark, rows, "name string, text string, url string, tag string")
-    verdicts = by_key(identify_languages(table, model, *map(F.col, ("name", "url", "tag"))), "key")
-    assert [verdicts[name].language for name in cases] == [case[3] for case in cases.values()]
-    assert not verdicts["no text"].accepted
+    answers = by_key(identify_languages(table, model, *map(F.col, ("name", "url", "tag"))), "key")
+    assert [answers[name].language for name in cases] == [case[3] for case in cases.values()]
+    assert not answers["no text"].accepted
 
 
 def test_only_texts_in_a_known_language_are_kept(spark, model):
@@ -74,8 +74,8 @@ def test_empty_and_unlabelled_tables(spark, model):
     docs = small_table(spark, [(1, "some text", None, None)], DOCUMENTS)
     blank = fit_text_model(docs)
     assert keep_identified(docs, blank).count() == 1
-    (verdict,) = identify_languages(docs, blank, F.col("doc_id"), F.col("source")).collect()
-    assert tuple(verdict) == (1, "und", 1.0, "und", False)
+    (answer,) = identify_languages(docs, blank, F.col("doc_id"), F.col("source")).collect()
+    assert tuple(answer) == (1, "und", 1.0, "und", False)
 
 
 def test_declarations_are_read_from_the_markup(spark):
