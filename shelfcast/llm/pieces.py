@@ -7,7 +7,9 @@ application starts and travels to the tasks with their code. Nothing is shuffled
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -33,11 +35,18 @@ _SPACE = "▁"
 _BLOCK_BYTES = 2**19
 _REMEMBERED_WORDS = 2**19
 _LONGEST_REMEMBERED = 48
+# The log-probability that makes a unigram model all but certain of a user-defined piece.
+_USER_DEFINED_SCORE = -0.1
+
+_Segmenter = Callable[[str], Iterator[list[tuple[int, int]]]]
 
 
 @dataclass
 class PieceModel:
-    """A SentencePiece model: the `ids` of its pieces, and each id's score and decoded bytes."""
+    """A SentencePiece model: the `ids` of its pieces, and each id's score and decoded bytes.
+
+    The `user_defined` pieces, such as separators and chat markers, are among the `ids`.
+    """
 
     source: bytes
     is_bpe: bool
@@ -47,6 +56,7 @@ class PieceModel:
     surfaces: list[bytes]
     byte_ids: dict[int, int]
     unknown_id: int
+    user_defined: list[str]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each UTF-8 text.
@@ -66,7 +76,10 @@ class PieceModel:
         segmented = map(self._encoded_words.__getitem__, words.dictionary.to_numpy(False))
         packed, ends = unpack(pa.array(list(segmented), pa.large_binary()).take(words.indices))
         ids = packed.view(np.int32)
-        return pa.ListArray.from_arrays(ends[np.searchsorted(bounds, offsets)] // ids.itemsize, ids)
+        offsets = ends[np.searchsorted(bounds, offsets)] // ids.itemsize
+        if not self.byte_ids:
+            offsets, ids = _collapse_runs(offsets, ids, self.unknown_id)
+        return pa.ListArray.from_arrays(offsets, ids)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids; null for null. Unknown and null ids read as `<unk>`."""
@@ -106,26 +119,42 @@ class PieceModel:
 
     @cached_property
     def _encoded_words(self) -> _EncodedWords:
-        viterbi = Viterbi(self.ids, self.scores, self.is_bpe)
-        return _EncodedWords(viterbi, self.byte_ids, self.unknown_id)
+        segment = Viterbi(self.ids, self.scores, self.is_bpe).segment
+        if self.is_bpe and self.user_defined:
+            segment = self._around_user_pieces(segment)
+        return _EncodedWords(segment, self.byte_ids, self.unknown_id)
+
+    def _around_user_pieces(self, segment: _Segmenter) -> _Segmenter:
+        """BPE takes user-defined pieces out first, leftmost and longest, and merges the rest."""
+        longest_first = sorted(self.user_defined, key=len, reverse=True)
+        pattern = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
+
+        def segment_parts(characters: str) -> Iterator[list[tuple[int, int]]]:
+            for place, part in enumerate(pattern.split(characters)):
+                if place % 2:
+                    yield [(self.ids[part], len(part))]
+                else:
+                    yield from segment(part)
+
+        return segment_parts
 
 
 class _EncodedWords(dict):
     """The packed ids of words, of which a bounded number is remembered."""
 
-    def __init__(self, viterbi: Viterbi, byte_ids: dict[int, int], unknown_id: int):
+    def __init__(self, segment: _Segmenter, byte_ids: dict[int, int], unknown_id: int):
         super().__init__()
-        self._viterbi, self._byte_ids, self._unknown_id = viterbi, byte_ids, unknown_id
+        self._segment, self._byte_ids, self._unknown_id = segment, byte_ids, unknown_id
 
     def __missing__(self, word: bytes) -> bytes:
         ids, characters, position = array("i"), word.decode(), 0
-        for final in self._viterbi.segment(characters):
+        for final in self._segment(characters):
             for piece, length in final:
                 if piece != UNKNOWN:
                     ids.append(piece)
                 elif self._byte_ids:
                     ids.extend(map(self._byte_ids.get, characters[position].encode()))
-                elif not ids or ids[-1] != self._unknown_id:
+                else:
                     ids.append(self._unknown_id)
                 position += length
         if len(self) >= _REMEMBERED_WORDS:
@@ -144,25 +173,30 @@ def read_piece_model(path: str | Path | None = None) -> PieceModel:
         raise ModelError("only unigram and BPE models are supported")
     if trainer.treat_whitespace_as_suffix or model.denormalizer_spec.precompiled_charsmap:
         raise ModelError("trailing space marks and denormalization rules are not supported")
-    if any(piece.type in (kind.USER_DEFINED, kind.UNUSED) for piece in model.pieces):
-        raise ModelError("user-defined and unused pieces are not supported")
+    if any(piece.type == kind.UNUSED for piece in model.pieces):
+        raise ModelError("unused pieces are not supported")
+    spelt = (kind.NORMAL, kind.USER_DEFINED)
 
     def surface(piece: ModelProto.SentencePiece) -> bytes:
         if piece.type == kind.BYTE:
             return bytes.fromhex(piece.piece[3:5])
-        texts = {kind.NORMAL: piece.piece, kind.UNKNOWN: trainer.unk_surface}
+        texts = dict.fromkeys(spelt, piece.piece) | {kind.UNKNOWN: trainer.unk_surface}
         return texts.get(piece.type, "").replace(_SPACE, " ").encode()
 
+    def score(piece: ModelProto.SentencePiece) -> float:
+        return _USER_DEFINED_SCORE if piece.type == kind.USER_DEFINED else piece.score
+
     pieces = list(enumerate(model.pieces))
     return PieceModel(
         source,
         is_bpe=trainer.model_type == TrainerSpec.BPE,
         adds_space=model.normalizer_spec.add_dummy_prefix,
-        ids={surface(piece).decode(): n for n, piece in pieces if piece.type == kind.NORMAL},
-        scores=[piece.score for piece in model.pieces],
+        ids={surface(piece).decode(): n for n, piece in pieces if piece.type in spelt},
+        scores=[score(piece) for piece in model.pieces],
         surfaces=[surface(piece) for piece in model.pieces],
         byte_ids={surface(piece)[0]: n for n, piece in pieces if piece.type == kind.BYTE},
         unknown_id=trainer.unk_id,
+        user_defined=[surface(p).decode() for p in model.pieces if p.type == kind.USER_DEFINED],
     )
 
 
@@ -193,3 +227,12 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
         return model.decode(ids)
 
     return rows.withColumn("text", F.arrow_udf(decode, "string")(F.col("ids").cast("array<long>")))
+
+
+def _collapse_runs(offsets: np.ndarray, ids: np.ndarray, of: int) -> tuple[np.ndarray, np.ndarray]:
+    """The lists that start at `offsets`, with each run of the id `of` reduced to one."""
+    follows = np.zeros(len(ids) + 1, bool)
+    follows[1:-1] = (ids[1:] == of) & (ids[:-1] == of)
+    follows[offsets] = False
+    surplus = np.flatnonzero(follows)
+    return offsets - np.searchsorted(surplus, offsets), np.delete(ids, surplus)

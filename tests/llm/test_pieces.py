@@ -16,7 +16,11 @@ from shelfcast.session import small_table
 from tests.llm.corpus import assert_keeps_other_columns, documents, odd_rows, prose, read_rows
 from tests.support import assert_same_rows
 
-FRAGMENTS = st.sampled_from([" ", "    ", "a", "ee", "the", "tion", "=", "--", "\n", "<s>", "▁"])
+# Made-up user-defined pieces: one that extends another, one inside words and one with a space.
+USER_DEFINED = ["<sep>", "<sep>=", "eeti", "▁[mask]"]
+FRAGMENTS = st.sampled_from(
+    [" ", "    ", "a", "ee", "the", "tion", "=", "--", "\n", "<s>", "▁", "𓀀", *USER_DEFINED]
+)
 
 
 @pytest.fixture(scope="module")
@@ -24,19 +28,41 @@ def bpe():
     return read_piece_model()
 
 
-@pytest.fixture(scope="module", params=["bpe", "unigram"])
+def as_unigram(proto):
+    """The same pieces with made-up log-probabilities, whose sums single precision holds exactly."""
+    proto.trainer_spec.model_type, rng = TrainerSpec.UNIGRAM, random.Random(0)
+    for piece in proto.pieces:
+        piece.score = -rng.randrange(2**12, 2**14) / 2**10
+
+
+def without_byte_fallback(proto):
+    proto.trainer_spec.byte_fallback = False
+    for piece in proto.pieces:
+        if piece.type == piece.BYTE:
+            piece.type = piece.CONTROL
+
+
+def with_user_pieces(proto):
+    for text in USER_DEFINED:
+        proto.pieces.add(piece=text, type=ModelProto.SentencePiece.USER_DEFINED)
+
+
+def variant(bpe, folder, *changes):
+    """The default model after these changes, and the SentencePiece library's reading of it."""
+    proto, path = ModelProto.FromString(bpe.source), folder / "pieces.model"
+    for change in changes:
+        change(proto)
+    path.write_bytes(proto.SerializeToString())
+    return read_piece_model(path), SentencePieceProcessor(model_file=str(path))
+
+
+@pytest.fixture(
+    scope="module",
+    params=[[], [as_unigram], [with_user_pieces], [as_unigram, without_byte_fallback]],
+    ids=["bpe", "unigram", "bpe with user pieces", "unigram without bytes"],
+)
 def model_and_library(request, bpe, tmp_path_factory):
-    model = bpe
-    if request.param == "unigram":
-        # The same pieces with made-up log-probabilities, whose sums single precision holds exactly.
-        proto, rng = ModelProto.FromString(bpe.source), random.Random(0)
-        proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
-        for piece in proto.pieces:
-            piece.score = -rng.randrange(2**12, 2**14) / 2**10
-        path = tmp_path_factory.mktemp("unigram") / "pieces.model"
-        path.write_bytes(proto.SerializeToString())
-        model = read_piece_model(path)
-    return model, SentencePieceProcessor(model_proto=model.source)
+    return variant(bpe, tmp_path_factory.mktemp("model"), *request.param)
 
 
 @settings(deadline=None, max_examples=300)
@@ -48,6 +74,23 @@ def test_any_text_is_coded_as_by_the_library(model_and_library, texts):
     assert model.decode(ids).to_pylist() == [library.decode(one) for one in ids.to_pylist()]
 
 
+def test_a_run_of_unknown_characters_is_one_piece(bpe, tmp_path):
+    model, library = variant(bpe, tmp_path, without_byte_fallback)
+    texts = ["𓀀𓀁𓀂", "", "𓀀", "a𓀀𓀁b 𓀂 𓀀𓀀"]
+    ids = model.encode(pa.array(texts).cast(pa.binary())).to_pylist()
+    assert ids == [library.encode(text) for text in texts]
+    assert [one.count(model.unknown_id) for one in ids] == [1, 0, 1, 3]
+
+
+def test_a_unigram_model_prefers_user_pieces(bpe, tmp_path):
+    model, library = variant(bpe, tmp_path, as_unigram, with_user_pieces)
+    texts = ["a<sep>b<sep>=c", "[mask] the meeting [mask]", "<se<sep>p>", "no[mask]", "xeetix"]
+    ids = model.encode(pa.array(texts).cast(pa.binary()))
+    assert ids.to_pylist() == [library.encode(text) for text in texts]
+    assert set(map(library.piece_to_id, USER_DEFINED)) <= set(ids.flatten().to_pylist())
+    assert model.decode(ids).to_pylist() == texts
+
+
 def test_pieces_are_committed_while_the_text_still_streams(model_and_library):
     model, _ = model_and_library
     text, read, committed = prose(1, 3000).replace(" ", ""), [], 0
