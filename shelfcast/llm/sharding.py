@@ -3,7 +3,8 @@
 The first pass scatters the records by seeded hashes of their ids: into shards, and within a shard
 into buckets small enough for memory. The second gathers each bucket, shuffles it by Fisher-Yates
 and writes it. Uniform buckets, each uniformly shuffled, give a uniformly shuffled shard. Since only
-ids are hashed, copies of one text and documents of one source spread like any others.
+ids are hashed, copies of one text and documents of one source spread like any others. Rows that
+share an id, or have none, are numbered first, so that they spread over their shard's buckets too.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.llm.tables import ids_repeat
 from shelfcast.llm.texts import utf8
+from shelfcast.sources.scratch import written
 
 BUCKET_BYTES = 4 * 2**20
 # Spark's arrays are immutable, so each swap copies a bucket's row numbers. This keeps that cheap.
@@ -72,23 +75,13 @@ def shuffle_into_shards(
     `doc_id`, `shards` and `seed`; no result depends on the order or partitioning of the input.
 
     Null, empty and very long texts are dealt like any other, and a null `doc_id` is a key like any
-    other. Rows that share an id get different slots of one shard. No rows give no rows, and
-    existing columns of the three names are replaced.
+    other. Rows that share an id, however many, are scattered over one shard. No rows give no rows,
+    and existing columns of the three names are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     docs = docs.drop("shard", "part", "slot")
-    rows, size = docs.agg(F.count("*"), F.sum(record_size())).first()
-    buckets = max(1, math.ceil(max(rows / BUCKET_ROWS, (size or 0) / bucket_bytes) / shards))
-
-    key = F.col("doc_id").cast("string")
-    bucket = F.pmod(F.xxhash64(F.lit(seed), F.lit("bucket"), key), buckets)
-    scattered = docs.select(
-        F.coalesce(shard_of(key, shards, seed), F.lit(0)).alias("shard"),
-        F.floor(bucket / BUCKETS_PER_FILE).cast("int").alias("part"),
-        bucket.alias("bucket"),
-        F.struct("*").alias("record"),
-    )
+    scattered = _scatter(docs, shards, seed, bucket_bytes)
     gathered = (
         scattered.repartition("shard", "part")
         .groupBy("shard", "part", "bucket")
@@ -113,6 +106,46 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> Data
     return docs.sparkSession.read.schema(shuffled.schema).parquet(path)
 
 
+def _scatter(docs: DataFrame, shards: int, seed: int, bucket_bytes: int) -> DataFrame:
+    """Each row as a `record`, with its `shard`, `part` and `bucket`.
+
+    All shards get as many buckets as the fullest one needs.
+    """
+    key = F.col("doc_id").cast("string")
+    records = docs.select(
+        F.coalesce(shard_of(key, shards, seed), F.lit(0)).alias("shard"),
+        F.xxhash64(F.lit(seed), F.lit("bucket"), key).alias("draw"),
+        record_size().alias("size"),
+        F.struct("*").alias("record"),
+    )
+    if ids_repeat(docs):
+        records = _with_own_draws(records)
+    needed = F.greatest(F.count("*") / BUCKET_ROWS, F.sum("size") / bucket_bytes).alias("needed")
+    most = records.groupBy("shard").agg(needed).agg(F.max("needed")).first()[0]
+    bucket = F.pmod("draw", math.ceil(most or 1))
+    part = F.floor(bucket / BUCKETS_PER_FILE).cast("int")
+    return records.select("shard", part.alias("part"), bucket.alias("bucket"), "record")
+
+
+def _with_own_draws(records: DataFrame) -> DataFrame:
+    """Mix into each `draw` the record's text and its number among those of equal id and text.
+
+    Copies are numbered within each input partition and shifted by their counts in the earlier ones,
+    so no window holds them all. The records are stored first, so that a retry numbers them alike.
+    """
+    place = {
+        "draw": F.xxhash64("draw", utf8("record.text")),
+        "piece": F.spark_partition_id(),
+        "serial": F.monotonically_increasing_id(),
+    }
+    stored = written(records.withColumns(place), "copies")
+    through = F.sum("count").over(Window.partitionBy("draw").orderBy("piece"))
+    ends = stored.groupBy("draw", "piece").count().select("draw", "piece", through.alias("end"))
+    within = F.row_number().over(Window.partitionBy("draw", "piece").orderBy("serial"))
+    draw = F.xxhash64("draw", F.col("end") - within)
+    return stored.join(ends, ["draw", "piece"]).withColumn("draw", draw).select(*records.columns)
+
+
 def _first_slots(scattered: DataFrame) -> DataFrame:
     """For each part, the slot at which each of its buckets starts. This reads only the ids."""
     counts = scattered.groupBy("shard", "part", "bucket").count()

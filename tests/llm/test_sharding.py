@@ -4,10 +4,18 @@ import zlib
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
-from shelfcast.llm.sharding import fisher_yates, shard_of, shuffle_into_shards, write_shards
+from shelfcast.llm.sharding import (
+    BUCKETS_PER_FILE,
+    fisher_yates,
+    record_size,
+    shard_of,
+    shuffle_into_shards,
+    write_shards,
+)
 from tests.llm.corpus import assert_keeps_other_columns, documents, odd_rows, read_rows
 from tests.support import assert_same_rows, physical_plan
 
@@ -67,6 +75,24 @@ def test_odd_rows_are_dealt_alike_however_they_are_partitioned(spark):
     assert len(set(dealt(docs, seed=1)) & set(first)) < 10
 
 
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_an_id_that_a_third_of_the_rows_share_overfills_no_part(spark, hot_id):
+    rows = [(n, "some text") for n in range(100, 4100)] + [(hot_id, "some text")] * 2000
+    docs, bucket_bytes = documents(spark, rows, clashing=False), 500
+
+    def dealt(source):
+        shuffled = shuffle_into_shards(source, 8, bucket_bytes=bucket_bytes)
+        return shuffled.withColumn("size", record_size()).collect()
+
+    placed, sizes = dealt(docs), Counter()
+    for row in placed:
+        sizes[row.shard, row.part] += row.size
+    assert max(sizes.values()) < 1.3 * BUCKETS_PER_FILE * bucket_bytes
+    assert_same_rows((row[:2] for row in placed), rows)
+    assert_gapless(placed)
+    assert_same_rows(dealt(docs.repartition(5)), placed)
+
+
 def test_files_are_written_in_slot_order(spark, tmp_path):
     docs = spark.range(20_000).selectExpr("id AS doc_id", "'text' AS text")
     write_shards(docs, str(tmp_path / "out"), shards=2)
