@@ -131,10 +131,15 @@ class PivotTable:
 
 
 def _in_blocks(rows: DataFrame, block_rows: int, name: str) -> tuple[DataFrame, int]:
+    """The usable rows with a block's number as `name`, and the number of blocks.
+
+    Vector and partition are hashed along with the id, so that rows which share an id spread too.
+    """
     blocks = max(1, math.ceil(rows.count() / block_rows))
     typed = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     whole = typed.where("vec_id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return whole.withColumn(name, F.pmod(F.xxhash64("vec_id"), blocks).cast("int")), blocks
+    block = F.pmod(F.xxhash64("vec_id", "vector", F.spark_partition_id()), blocks)
+    return whole.withColumn(name, block.cast("int")), blocks
 
 
 def _search_block(queries: pa.Table, candidates: pa.Table, k: int, pivots: int) -> pa.Table:

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfcast.llm import jobs
-from shelfcast.llm.pivot_search import PivotTable, quantize, top_inner_products
+from shelfcast.llm.pivot_search import PivotTable, _in_blocks, quantize, top_inner_products
 from shelfcast.session import small_table
 from tests.llm.corpus import read_rows, with_clashing
 from tests.support import assert_same_rows
@@ -49,6 +49,16 @@ def test_ties_and_odd_vectors_across_many_blocks(spark):
     assert_same_rows(found.collect(), full_comparison(queries, rows, 30))
 
 
+def test_an_id_that_a_third_of_the_rows_share_overfills_no_block(spark):
+    vectors = np.random.default_rng(1).integers(-50, 50, (1500, 4)).tolist()
+    rows = [(n if n % 3 else -1, vector) for n, vector in enumerate(vectors)]
+    queries, candidates = (small_table(spark, own, VECTORS) for own in (rows[:3], rows))
+    blocked, _ = _in_blocks(candidates, 100, "block")
+    assert max(count for _, count in blocked.groupBy("block").count().collect()) < 150
+    found = top_inner_products(queries, candidates, 10, candidate_block_rows=100)
+    assert_same_rows(found.collect(), full_comparison(rows[:3], rows, 10))
+
+
 def test_fewer_candidates_than_asked_for_and_empty_tables(spark):
     pair, empty = (small_table(spark, rows, VECTORS) for rows in ([(1, [2]), (2, [-3])], []))
     assert_same_rows(top_inner_products(pair, pair, 5).collect(), [(1, 1, 2, -6), (2, 1, 1, -6)])
