@@ -53,7 +53,8 @@ _ADDRESS_LEVELS = ("suffix", "domain", "host")
 _DOMAIN = r"([^.]+\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]+))$"
 _DECLARATIONS = (
     r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
-    r"""(?i)<meta\b[^<>]*?content-language[^<>]*?content\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
+    r"""(?i)<meta\b(?=[^<>]*?=\s*["']?(?:content-language|og:locale)(?![\w:-]))"""
+    r"""[^<>]*?\bcontent\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])""",
 )
 
 

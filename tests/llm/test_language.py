@@ -83,6 +83,9 @@ def test_declarations_are_read_from_the_markup(spark):
         "<HTML class=x LANG='pt-BR'>": "pt",
         '<html xml:lang="de"><p lang="fr">': "de",
         '<html><meta http-equiv="Content-Language" content="es">': "es",
+        '<meta content="de-AT" http-equiv=content-language>': "de",
+        '<meta name=og:locale:alternate content=it><meta property=og:locale content=fr_CA>': "fr",
+        '<meta name="description" content="An essay on content-language">': None,
         '<html lang=""><p lang="fr">': None,
         None: None,
     }
