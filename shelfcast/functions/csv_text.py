@@ -19,9 +19,14 @@ def lines(body: str) -> str:
     return f"split({body}, {_LINE_END})"
 
 
+def quote_count(text: str) -> str:
+    """The number of double quotes in a text."""
+    return f"""(octet_length({text}) - octet_length(replace({text}, '"', '')))"""
+
+
 def raw_fields(line: str) -> str:
     """A line's fields with their quotes still on; null if a quote is never closed."""
-    quotes = f"""(octet_length({line}) - octet_length(replace({line}, '"', '')))"""
+    quotes = quote_count(line)
     return f"""CASE
         WHEN NOT contains({line}, '"') THEN split({line}, ',')
         WHEN {quotes} % 2 = 0 THEN regexp_extract_all(concat({line}, ','), {_FIELD_AND_COMMA}, 1)

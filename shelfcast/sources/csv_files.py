@@ -25,6 +25,7 @@ _ORIGIN = (
     "_metadata.file_modification_time AS modified_at",
     "_metadata.file_block_start AS start",
 )
+_VERBATIM = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def csv_records(
@@ -41,6 +42,8 @@ def csv_records(
     whole text as `record`.
 
     With `line_breaks`, quoted fields may span lines, but each file is then read by a single task.
+    If a file has an odd number of quotes, a record that spans lines may have swallowed the ones
+    after it, and so gets a `reason` too.
     """
     layouts = _files_by_header(spark, path)
     headers = {header: next(csv.reader([header])) for header in layouts}
@@ -95,12 +98,19 @@ def _whole_records(spark: SparkSession, files: list[str], width: int) -> DataFra
     reader = spark.read.options(multiLine=True, columnPruning=False, escape='"', header=True)
     records = reader.csv(files, schema, columnNameOfCorruptRecord="record")
     # The generator keeps filters out of the scan, where they could skip a ragged record unseen.
-    return records.selectExpr(
-        f"inline(array(struct({', '.join(fields)})))",
-        *_ORIGIN,
-        f"if(record IS NOT NULL, '{RAGGED}', NULL) AS reason",
-        "record",
-    )
+    records = records.selectExpr(f"inline(array(struct({', '.join(fields)})))", *_ORIGIN, "record")
+    spans_lines = F.concat_ws("", *fields).rlike(r"[\r\n]")
+    suspect = F.col("file").isin(_with_unpaired_quotes(spark, files)) & spans_lines
+    reason = F.when(F.col("record").isNotNull(), RAGGED).when(suspect, UNCLOSED)
+    record = F.coalesce("record", F.when(suspect, F.to_csv(F.struct(*fields), _VERBATIM)))
+    return records.withColumns({"reason": reason, "record": record})
+
+
+def _with_unpaired_quotes(spark: SparkSession, files: list[str]) -> list[str]:
+    """Those of `files` that have an odd number of quotes. Spark's parser would not report them."""
+    quotes = F.sum(F.expr(csv_text.quote_count("value"))).alias("quotes")
+    counts = spark.read.text(files).selectExpr("value", *_ORIGIN).groupBy("file").agg(quotes)
+    return [row.file for row in counts.where("quotes % 2 = 1").collect()]
 
 
 def _without_patterns(file: str) -> str:

@@ -99,6 +99,26 @@ def test_loading_a_folder_sets_ragged_records_aside_whole(spark, tmp_path):
         load_csv_folder(spark, tmp_path, tmp_path / "out", strict=True)
 
 
+def test_a_quote_that_never_closes_stops_the_job(spark, tmp_path, either_reading):
+    (tmp_path / "sku_map.csv").write_text('sku_id,goods_id\ns1,g1\ns2,"g2\ns3,g3\n')
+    with pytest.raises(PySparkException, match='sku_map.csv: unclosed quote.*s2,"g2'):
+        read_table(spark, tmp_path, SKU_MAP).select("sku_id").collect()
+
+
+def test_loading_a_folder_sets_aside_what_an_unclosed_quote_swallowed(spark, tmp_path):
+    folder = tmp_path / "goods_daily.csv"
+    folder.mkdir()
+    notes = {"a": ["plain", '"never closed', "lost"], "b": ['"two\nlines"'], "c": ['5" wide']}
+    for name, texts in notes.items():
+        lines = (f"20180301,{name}{n},1,0,0,0,1,{note}" for n, note in enumerate(texts))
+        (folder / f"{name}.csv").write_text("\n".join([f"{TRAFFIC_HEADER},note", *lines]))
+    loaded = load_csv_folder(spark, tmp_path, tmp_path / "out").collect()
+    assert sorted(row.goods_id for row in loaded) == ["a0", "b0", "c0"]
+    (aside,) = TableStore(spark, tmp_path / "out").read(QUARANTINE).collect()
+    assert aside.reason.startswith("unclosed quote")
+    assert aside.record == '20180301,a1,1,0,0,0,1,"never closed\n20180301,a2,1,0,0,0,1,lost"'
+
+
 def test_a_count_that_is_not_a_number_stops_the_job(spark, tmp_path):
     (tmp_path / "goods_daily.csv").write_text(f"{TRAFFIC_HEADER}\n20180301,g,many,0,0,0,1")
     with pytest.raises(PySparkException, match="malformed goods_click: many"):
