@@ -28,6 +28,10 @@ _FURNITURE_WORDS = frozenset(
     "promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar "
     "topbar widget".split()
 )
+# A class that begins with one of these, as in "has-sidebar" or "tag-ads", marks nothing.
+_DESCRIBING_WORDS = frozenset("category has no tag topic with without".split())
+# Classes, ids and roles that stand in for the <article> tag.
+_ARTICLE_LABELS = frozenset("article entry hentry post story".split())
 # The open elements that a start tag closes; any block also closes an open paragraph.
 _CLOSES = {
     "dd": ("dd", "dt"), "dt": ("dd", "dt"), "li": ("li",),
@@ -45,7 +49,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_LABEL_WORD = re.compile(r"ads(?=by)|[A-Z]?[a-z]+|[A-Z]+")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False)
@@ -57,6 +62,7 @@ class Element:
     parent: Element | None
     position: int
     is_furniture: bool = False
+    is_article: bool = False
 
     def lineage(self) -> Iterator[Element]:
         """This element and its ancestors, from the inside out."""
@@ -76,6 +82,17 @@ class Block(NamedTuple):
     link_chars: int
 
 
+class _Marks(NamedTuple):
+    """What an element's attributes say of it. `name` has the words of its first class or its id."""
+
+    name: str = ""
+    is_furniture: bool = False
+    is_article: bool = False
+
+
+_UNMARKED = _Marks()
+
+
 class Page:
     """The `elements` and text `blocks` of a page, each in page order.
 
@@ -114,8 +131,8 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BREAKS or tag in _VOID:
             return
-        classes, is_furniture = _read_attributes(attributes) if attributes else ("", False)
-        is_furniture = is_furniture or tag in _FURNITURE_TAGS or tag == "form"
+        marks = _read_attributes(attributes) if attributes else _UNMARKED
+        is_furniture = marks.is_furniture or tag in _FURNITURE_TAGS or tag == "form"
         if tag in _BLOCKS:
             self._close("p")
             while self._current.tag in _CLOSES.get(tag, ()):
@@ -124,8 +141,9 @@ class Page:
             return
         if len(self.elements) > _DEEPEST and self._open.total() >= _DEEPEST:
             self._close(self._current.tag)
-        role = _hash(f"<{tag} {classes}", self._current.role)
-        self._current = Element(tag, role, self._current, self._position(), is_furniture)
+        parent, is_article = self._current, marks.is_article or tag == "article"
+        role = _hash(f"<{tag} {marks.name}", parent.role)
+        self._current = Element(tag, role, parent, self._position(), is_furniture, is_article)
         self.elements.append(self._current)
         self._open[tag] += 1
 
@@ -154,7 +172,8 @@ class Page:
     def _settle_furniture(self) -> None:
         """Clear wrappers of the whole page that merely sound like furniture, then pass marks down.
 
-        A headline in the header of an article belongs to the article.
+        A headline in the header of an article belongs to the article. An <article> nested in one
+        that already has a headline and text of its own is a reader's comment on it.
         """
         chars: Counter[Element] = Counter()
         for block in self.blocks:
@@ -166,25 +185,45 @@ class Page:
                 if element.tag == tag or element in around:
                     around.add(element.parent)
         half = chars[self.elements[0]] / 2
+        for comment in self._nested_comments():
+            comment.is_furniture = True
         articles: dict[Element, Element | None] = {self.elements[0]: None}
         for element in self.elements[1:]:
             article = articles[element.parent]
-            articles[element] = element if element.tag == "article" else article
+            articles[element] = element if element.is_article else article
             wraps = element in around_main or (element in around_headline and chars[element] > half)
             if element.tag == "main" or (wraps and element.tag not in _FURNITURE_TAGS):
                 element.is_furniture = False
             outer = article if article and element.tag == "h1" else element.parent
             element.is_furniture = element.is_furniture or outer.is_furniture
 
-
-def _read_attributes(attributes: str) -> tuple[str, bool]:
-    """The words of the element's first class or else its id, and whether it is furniture."""
+    def _nested_comments(self) -> list[Element]:
+        nearest: dict[Element | None, Element | None] = {None: None}
+        for element in self.elements:
+            nearest[element] = element if element.tag == "article" else nearest[element.parent]
+        nested = [e for e in self.elements if e.tag == "article" and nearest[e.parent]]
+        if not nested:
+            return []
+        holders = [block.element for block in self.blocks]
+        headed = {nearest[e] for e in holders if e.tag == "h1"}
+        with_text = {nearest[e] for e in holders if e.tag == "p" and not e.parent.is_furniture}
+        complete = headed & with_text
+        return [element for element in nested if nearest[element.parent] in complete]
+
+
+def _read_attributes(attributes: str) -> _Marks:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role")).split()
     words = [[word.lower() for word in _LABEL_WORD.findall(label)] for label in labels]
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    marked = any(not _FURNITURE_WORDS.isdisjoint(label) for label in words)
-    return "-".join(words[0]) if words else "", hidden or marked
+    naming = (label for label in words if _DESCRIBING_WORDS.isdisjoint(label[:1]))
+    is_furniture = (
+        any(not _FURNITURE_WORDS.isdisjoint(label) for label in naming)
+        or any(name == "hidden" or name.startswith("data-ad-") for name in values)
+        or values.get("aria-hidden") == "true"
+        or _HIDING_STYLE.search(values.get("style", "")) is not None
+    )
+    name = "-".join(words[0]) if words else ""
+    return _Marks(name, is_furniture, not _ARTICLE_LABELS.isdisjoint(labels))
 
 
 def _hash(text: str, seed: int) -> int:

@@ -36,10 +36,14 @@ class Token(NamedTuple):
 
 @dataclass
 class Template:
-    """The valid classes that hold fixed text, each in page order, and the role of the article."""
+    """The valid classes that hold fixed text, each in page order, and the role of the article.
+
+    `records` are the roles of structures that a page has any number of, such as reader comments.
+    """
 
     classes: list[list[int]] = field(default_factory=list)
     article: int | None = None
+    records: list[int] = field(default_factory=list)
 
 
 def page_tokens(page: Page) -> list[Token]:
@@ -86,9 +90,11 @@ def deduce_template(classes: Iterable[list[Token]]) -> Template:
     if not any(element.chars for element in elements.values()):
         return Template()  # Pages that are all copies of each other reveal no template.
     valid = [[t.token for t in members if t.tag or t.token in fixed] for members in classes]
+    article = _article_role([token for token in tokens if token.token not in fixed])
     return Template(
         [members for members in valid if not fixed.isdisjoint(members)],
-        _article_role([token for token in tokens if token.token not in fixed]),
+        article,
+        _record_roles(classes, elements, elements[article]),
     )
 
 
@@ -107,7 +113,7 @@ def main_text(page: Page, template: Template) -> str:
             fixed.update(members)
     slots = [b for b in page.blocks if b.token not in fixed and not b.element.is_furniture]
 
-    article = _inside(page, slots, template.article)
+    article = _before_records(page, _inside(page, slots, template.article), template.records)
     if not article:
         own = [token for token in page_tokens(page) if token.tag or token.token not in fixed]
         article = _inside(page, slots, _article_role(own))
@@ -124,6 +130,31 @@ def _roles_from(role: int | None, elements: dict[int, Token]) -> Iterator[int]:
         role = elements[role].parent
 
 
+def _repeats(element: Token) -> bool:
+    return element.occurrences > 1.5 * element.pages
+
+
+def _record_roles(
+    classes: list[list[Token]], elements: dict[int, Token], article: Token
+) -> list[int]:
+    """Optional elements that repeat in a list of their own, each with a field beside other content.
+
+    A field, such as the author's name, occurs once per record, and so is of the record's class.
+    """
+    kinds_of_children = Counter(element.parent for element in elements.values())
+
+    def is_record(element: Token) -> bool:
+        listed = element.tag in ("div", "li") and element.parent != article.token
+        optional = element.pages < article.pages
+        return listed and optional and _repeats(element) and kinds_of_children[element.token] > 1
+
+    roles = []
+    for members in classes:
+        with_field = {t.parent for t in members if t.tag and t.tag not in _PROSE_TAGS}
+        roles += [t.token for t in members if t.token in with_field and is_record(t)]
+    return sorted(roles)
+
+
 def _article_role(tokens: list[Token]) -> int | None:
     """The element with the most prose of its own each time it occurs, or the <article> around it.
 
@@ -136,12 +167,9 @@ def _article_role(tokens: list[Token]) -> int | None:
     parents = {element.parent for element in elements.values()}
     titled = {e.parent for e in elements.values() if e.tag == "h1" and own[e.token]}
 
-    def repeats(element: Token) -> bool:
-        return element.occurrences > 1.5 * element.pages
-
     def is_prose(element: Token) -> bool:
         plain = element.tag == "section" or element.token not in parents
-        return element.tag in _PROSE_TAGS or (plain and repeats(element))
+        return element.tag in _PROSE_TAGS or (plain and _repeats(element))
 
     def around(role: int) -> Iterator[Token]:
         return map(elements.get, _roles_from(role, elements))
@@ -159,18 +187,28 @@ def _article_role(tokens: list[Token]) -> int | None:
     if not held:
         return None
     best = max(held, key=weight)
-    single = next(outer for outer in around(best) if not repeats(outer))
+    single = next(outer for outer in around(best) if not _repeats(outer))
     return next((outer for outer in around(best) if outer.tag == "article"), single).token
 
 
-def _inside(page: Page, blocks: list[Block], role: int | None) -> list[Block]:
+def _inside(page: Page, blocks: list[Block], *roles: int | None) -> list[Block]:
     within: set[Element | None] = set()
     for element in page.elements:
-        if element.role == role or element.parent in within:
+        if element.role in roles or element.parent in within:
             within.add(element)
     return [block for block in blocks if block.element in within]
 
 
+def _before_records(page: Page, article: list[Block], roles: list[int]) -> list[Block]:
+    """The article without the records, and their headings, that follow its last paragraph."""
+    listed = set(_inside(page, article, *roles)) if roles else set()
+    if not listed or article[-1] not in listed:
+        return article
+    own = (b.position for b in article if b not in listed and b.element.tag not in _HEADINGS)
+    end = max(own, default=article[-1].position)
+    return [block for block in article if block.position <= end]
+
+
 def _headline(slots: list[Block], article: list[Block]) -> list[Block]:
     """The last headline before an article that has none, with the lead paragraphs beside it."""
     if not article or any(block.element.tag == "h1" for block in article):

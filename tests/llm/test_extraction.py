@@ -13,6 +13,7 @@ from shelfcast.llm.markup import Page
 from shelfcast.llm.templates import Template, main_text
 from shelfcast.session import small_table
 from tests.llm.corpus import assert_keeps_other_columns, prose, read_rows, with_clashing
+from tests.llm.layouts import LAYOUTS, story
 from tests.support import assert_same_rows
 
 PAGES = "page_id long, url string, html string"
@@ -53,6 +54,17 @@ def test_the_template_removes_what_no_single_page_reveals(spark, without_broadca
     assert_same_rows(found.select("page_id", "text").collect(), expected)
 
 
+def test_sites_in_many_styles_of_markup(spark):
+    rows, expected = [], []
+    for layout in LAYOUTS:
+        for n in range(1, 25):
+            (title, *paragraphs), url = story(n), f"https://{layout.__name__}.example/{n}"
+            rows.append((n, url, layout(n, title, paragraphs)))
+            expected.append((url, "\n".join(story(n))))
+    found = extract_main_text(small_table(spark, rows, PAGES))
+    assert_same_rows(found.select("url", "text").collect(), expected)
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
