@@ -21,11 +21,15 @@ from shelfcast.session import small_table
 
 THRESHOLD = 0.8
 
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-_LINE_BREAK = r"[\n\r]"
-_SENTENCE_BREAK = r"(?<=[.!?])\s"
+_PIECE_BREAK = r"[\n\r]|(?<=[.!?])\s"
+# Two matches are readings of one statement if they share more than this of the longer one's words.
+_SAME_STATEMENT = 1 / 3
 _PREPARED = "array<struct<license: string, fewest: int, most: int, bigrams: array<long>>>"
 _MATCHES = "array<struct<license: string, dice: double>>"
+_RUNS = "array<struct<start: int, bigrams: array<long>>>"
+_PLACED = (
+    "array<struct<minus_dice: double, minus_size: int, license: string, start: int, end: int>>"
+)
 
 
 def scan_licenses(
@@ -33,9 +37,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add `licenses`: each `license` that a document grants with its best `dice`, best first.
 
-    `templates` are pairs of a licence's name and one wording of it. Every sentence, line and run of
-    paragraphs, and the whole text, is compared with them after dropping case and punctuation. A
+    `templates` are pairs of a licence's name and one wording of it. Every run of consecutive lines
+    or sentences, up to the whole text, is compared with them after dropping case and punctuation. A
     passage stands for its best template alone; ties go to the longer template, then the first name.
+    Of passages that largely overlap only the best counts, so part of one licence is not another.
 
     Null, empty and one-word texts grant nothing, and long texts are scanned whole. Repeated rows
     stay, no rows give no rows, and an existing `licenses` column is replaced.
@@ -45,7 +50,6 @@ def scan_licenses(
     prepared = _prepare(docs.sparkSession, templates, threshold)
     catalog = F.from_json(F.lit(json.dumps(prepared)), _PREPARED)
     vocabulary = sorted({bigram for template in prepared for bigram in template["bigrams"]})
-    longest_run = max((wording.count("\n\n") + 1 for _, wording in templates), default=1)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
 
     def reachable(known: Column) -> Column:
@@ -56,12 +60,8 @@ def scan_licenses(
         return F.when(F.size(known) > 0, F.filter(catalog, shares_enough))
 
     def granted(candidates: Column) -> Column:
-        def best_match(passage: Column) -> Column:
-            return _let(F.array_distinct(bigrams(passage)), lambda own: _best(own, candidates))
-
-        matches = F.transform(_passages(text, longest_run), best_match)
-        close = F.filter(matches, lambda match: -match["minus_dice"] >= threshold)
-        return F.when(F.size(candidates) > 0, _let(F.sort_array(close), _first_of_each_license))
+        close = _best_readings(_close_runs(text, candidates, threshold))
+        return F.when(F.size(candidates) > 0, _let(close, _first_of_each_license))
 
     known = F.array_distinct(F.filter(bigrams(text), lambda bigram: bigram.isin(vocabulary)))
     found = _let(_let(known, reachable), granted)
@@ -70,15 +70,18 @@ def scan_licenses(
 
 def bigrams(text: Column) -> Column:
     """Hashes of a text's neighbouring words, whatever their case and spelling of "licence"."""
+    return _let(_words(text), _pairs)
+
+
+def _words(text: Column) -> Column:
     normalised = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    words = F.array_remove(F.split(normalised, r"[^\p{L}\p{N}]++"), "")
+    return F.array_remove(F.split(normalised, r"[^\p{L}\p{N}]++"), "")
 
-    def pairs(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
-        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
-    return _let(words, pairs)
+def _pairs(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    firsts, seconds = F.slice(words, 1, count), F.slice(words, 2, count)
+    return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
 
 
 def _prepare(
@@ -100,19 +103,99 @@ def _prepare(
     ]
 
 
-def _passages(text: Column, longest_run: int) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, first: Column) -> Column:
-            lengths = F.sequence(F.lit(1), F.least(F.size(paragraphs) - first, F.lit(longest_run)))
-            return F.transform(lengths, lambda length: F.slice(paragraphs, first + 1, length))
+def _pieces(text: Column, wanted: Column) -> Column:
+    """The stretches between breaks of line or sentence, with their `length` in words.
+
+    A piece has its `own` bigrams, and has `added` one more when it continues a run. It `opens` or
+    `closes` a run only if it brings a `wanted` bigram there, as the run is else closer without it.
+    """
+
+    def describe(pieces: Column) -> Column:
+        def piece(words: Column, index: Column) -> Column:
+            before = F.array_compact(F.array(F.element_at(F.get(pieces, index - 1), -1)))
+            after = F.array_compact(F.array(F.element_at(F.get(pieces, index + 1), 1)))
+            added = _let(F.concat(before, words), _pairs)
+            return F.struct(
+                F.size(words).alias("length"),
+                F.array_distinct(_pairs(words)).alias("own"),
+                added.alias("added"),
+                F.arrays_overlap(_let(F.concat(words, after), _pairs), wanted).alias("opens"),
+                F.arrays_overlap(added, wanted).alias("closes"),
+            )
+
+        return F.transform(pieces, piece)
+
+    pieces = F.transform(F.split(text, _PIECE_BREAK), _words)
+    return _let(F.filter(pieces, lambda words: F.size(words) > 0), describe)
+
+
+def _close_runs(text: Column, templates: Column, threshold: float) -> Column:
+    """The runs of pieces that reach the threshold, each with its best template and its place.
+
+    One sweep carries the runs that are not yet too large for every template.
+    """
+
+    def advance(state: Column, piece: Column) -> Column:
+        end = state["end"] + piece["length"]
+
+        def match(run: Column) -> Column:
+            best = _best(run["bigrams"], templates)
+            return _let(best, lambda b: b.withField("start", run["start"]).withField("end", end))
+
+        def compare(runs: Column) -> Column:
+            close = F.filter(F.transform(runs, match), lambda one: -one["minus_dice"] >= threshold)
+            found = F.when(piece["closes"], F.concat(state["found"], close))
+            return sweep(end, runs, found.otherwise(state["found"]))
+
+        runs = _extended(state["runs"], piece, state["end"], F.array_max(templates["most"]))
+        return _let(runs, compare)
+
+    def sweep(end: Column, runs: Column, found: Column) -> Column:
+        return F.struct(end.alias("end"), runs.alias("runs"), found.alias("found"))
+
+    wanted = F.array_distinct(F.flatten(templates["bigrams"]))
+    pieces = _let(wanted, lambda wanted: _pieces(text, wanted))
+    empty = sweep(F.lit(0), F.array().cast(_RUNS), F.array().cast(_PLACED))
+    return F.aggregate(pieces, empty, advance, lambda state: state["found"])
+
+
+def _extended(runs: Column, piece: Column, start: Column, most: Column) -> Column:
+    """The runs of at most `most` bigrams that end with `piece`, which begins at word `start`.
+
+    Each run contains the next, so two of one size have the same bigrams, and the shorter stands for
+    both. However often a text repeats itself, there is thus only one run of each size.
+    """
+
+    def run(start: Column, own: Column) -> Column:
+        return F.struct(start.alias("start"), own.alias("bigrams"))
+
+    def needed(runs: Column) -> Column:
+        def is_needed(one: Column, index: Column) -> Column:
+            size, following = F.size(one["bigrams"]), F.get(runs, index + 1)
+            return (size <= most) & (following.isNull() | (size > F.size(following["bigrams"])))
+
+        return F.filter(runs, is_needed)
+
+    def continued(one: Column) -> Column:
+        return run(one["start"], F.array_union(one["bigrams"], piece["added"]))
+
+    opened = F.filter(F.array(run(start, piece["own"])), lambda _: piece["opens"])
+    return _let(F.concat(F.transform(runs, continued), opened), needed)
+
+
+def _best_readings(matches: Column) -> Column:
+    """The matches, best first, without those that read the same statement as a better one."""
+
+    def keep_if_new(kept: Column, match: Column) -> Column:
+        def same_statement(other: Column) -> Column:
+            first = F.greatest(match["start"], other["start"])
+            longer = F.greatest(match["end"] - match["start"], other["end"] - other["start"])
+            return F.least(match["end"], other["end"]) - first > longer * _SAME_STATEMENT
 
-        listed = F.flatten(F.transform(paragraphs, starting_at))
-        return F.transform(listed, lambda run: F.array_join(run, " "))
+        is_known = F.exists(kept, same_statement)
+        return F.when(is_known, kept).otherwise(F.concat(kept, F.array(match)))
 
-    breaks = (_LINE_BREAK, _SENTENCE_BREAK, f"{_LINE_BREAK}|{_SENTENCE_BREAK}")
-    pieces = (F.split(text, pattern) for pattern in breaks)
-    paragraphs = _let(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(*pieces, paragraphs, F.array(text)))
+    return F.aggregate(F.sort_array(matches), F.array().cast(_PLACED), keep_if_new)
 
 
 def _best(own: Column, templates: Column) -> Column:
