@@ -3,6 +3,8 @@
 A page's tokens are its elements and text blocks, told apart by their paths. Tokens that a host's
 pages contain equally often, page for page, form an equivalence class. The valid classes nest into
 the host's template, and the article is the weightiest of the slots that remain (see `templates`).
+If only some of the pages fit that template, they and the others each get one of their own, and so
+on until every layout of the host is by itself.
 
 Occurrence vectors are never gathered: each is summed into one hash by a grouped aggregation over
 all of the host's pages, so a host may be of any size.
@@ -13,66 +15,56 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import asdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.llm.arrays import owners_of
 from shelfcast.llm.markup import Page
 from shelfcast.llm.tables import host_of
-from shelfcast.llm.templates import Template, Token, deduce_template, main_text, page_tokens
-from shelfcast.llm.texts import blocks, limit_batches, text_function, utf8
+from shelfcast.llm.templates import (
+    Template,
+    Token,
+    deduce_template,
+    main_text,
+    page_tokens,
+    template_of,
+)
+from shelfcast.llm.texts import lists, records, text_function, utf8
 from shelfcast.operators.joins import Lookup
+from shelfcast.sources.scratch import materialize
 
 MIN_PAGES = 4
-MIN_PAGE_SHARE = 0.1
 
+_GROUP = ("host", "layout")
 _TOKEN_TYPES = {name: "string" if name == "tag" else "long" for name in Token._fields}
 
 
-def host_templates(
-    pages: DataFrame, min_pages: int = MIN_PAGES, min_page_share: float = MIN_PAGE_SHARE
-) -> DataFrame:
-    """The `template`, as JSON, of each `host` among the `url` and `html` of `pages`.
+def host_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """The `template` of each `host` among the `url` and `html` of `pages`, as JSON by layout.
 
-    A token is a candidate if it is on `min_pages` and on `min_page_share` of the host's pages. So a
-    host has at most 1 / `min_page_share` times as many candidates as its average page has tokens.
+    Every layout with `min_pages` pages gets its own, however small its share of the host. Pages are
+    parsed once, and each further pass reads only the tokens of groups that were just divided.
     """
-    limit_batches(pages.sparkSession)
-    hosted = pages.select(
-        host_of(F.col("url")).alias("host"),
+    columns = ", ".join(f"{name}: {kind}" for name, kind in _TOKEN_TYPES.items())
+    hosted = pages.select(host_of(F.col("url")).alias("host"), "url", "html")
+    unsettled = hosted.where("host IS NOT NULL").select(
+        "host",
+        F.lit("").alias("layout"),
         F.xxhash64("url", utf8("html")).alias("page"),
-        utf8("html").alias("html"),
-    ).where("host IS NOT NULL")
-    needed = F.greatest(F.count("*") * min_page_share, F.lit(min_pages)).alias("needed")
-    thresholds = Lookup(hosted.groupBy("host").agg(needed), ["host"])
-
-    columns = ", ".join(f"{name} {kind}" for name, kind in _TOKEN_TYPES.items())
-    tokens = hosted.mapInArrow(_tokens, f"host string, page long, {columns}")
-    counted = ("pages", "occurrences", "position")
-    # A sum of 32-bit hashes cannot overflow, and repeated pages do not cancel out as with XOR.
-    vector = F.sum(F.hash("page", "occurrences")).alias("vector")
-    vectors = (
-        thresholds.join(tokens, "inner", spread_by="page", count_in=hosted)
-        .groupBy("host", "needed", "token", "parent", "tag")
-        .agg(vector, *(F.sum(name).alias(name) for name in (*counted, "chars")))
-    )
-
-    # A rare text is data: all that is kept of it is its length, in the element around it.
-    frequent = F.col("pages") >= F.col("needed")
-    details = F.when(frequent, F.struct("parent", "tag", *counted, "vector"))
-    candidates = (
-        vectors.where(frequent | F.col("tag").isNull())
-        .groupBy("host", F.when(frequent, F.col("token")).otherwise(F.col("parent")).alias("token"))
-        .agg(F.collect_list(details).alias("details"), F.sum("chars").alias("chars"))
-        .select("host", "token", "chars", F.inline("details"))
+        text_function(_tokens, f"array<struct<{columns}>>")(utf8("html")).alias("tokens"),
     )
-    members = F.collect_list(F.struct(*Token._fields)).alias("members")
-    classes = candidates.groupBy("host", "vector", "pages", "occurrences").agg(members)
-    nest = F.arrow_udf(_templates, "string")
-    return classes.groupBy("host").agg(nest(F.collect_list("members")).alias("template"))
+    found = []
+    while unsettled is not None:
+        grouped = materialize(unsettled)
+        found.append(materialize(_layout_templates(grouped, min_pages)))
+        unsettled = _divided(grouped, found[-1], min_pages)
+    entries = F.sort_array(F.collect_list(F.struct("layout", "template")))
+    by_layout = F.to_json(F.map_from_entries(entries)).alias("template")
+    return reduce(DataFrame.union, found).groupBy("host").agg(by_layout)
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -90,38 +82,88 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def page_text(html: Column, template: Column | None = None) -> Column:
-    """The main text of the bytes of one page, under its host's template if there is one."""
+    """The main text of the bytes of one page, under its layout's template if there is one."""
     template = F.lit(None).cast("string") if template is None else template
     return text_function(_texts, "string")(html, F.coalesce(template, F.lit("{}")))
 
 
+def _layout_templates(pages: DataFrame, min_pages: int) -> DataFrame:
+    """The `template`, as JSON, of each `host` and `layout`, from the `tokens` of each `page`."""
+    counted = ("pages", "occurrences", "position")
+    same_class = (*_GROUP, "vector", "pages", "occurrences")
+    # A sum of 32-bit hashes cannot overflow, and repeated pages do not cancel out as with XOR.
+    vector = F.sum(F.hash("page", "occurrences")).alias("vector")
+    vectors = (
+        pages.select(*_GROUP, "page", F.inline("tokens"))
+        .groupBy(*_GROUP, "token", "parent", "tag")
+        .agg(vector, *(F.sum(name).alias(name) for name in (*counted, "chars")))
+        .withColumn("elements", F.count("tag").over(Window.partitionBy(*same_class)))
+    )
+
+    # A text is data if it is rare, or if its class has no element that it could nest in. All that
+    # is kept of it is its length, in the element around it.
+    kept = (F.col("pages") >= min_pages) & (F.col("elements") > 0)
+    details = F.when(kept, F.struct("parent", "tag", *counted, "vector"))
+    candidates = (
+        vectors.where(kept | F.col("tag").isNull())
+        .groupBy(*_GROUP, F.when(kept, F.col("token")).otherwise(F.col("parent")).alias("token"))
+        .agg(F.collect_list(details).alias("details"), F.sum("chars").alias("chars"))
+        .select(*_GROUP, "token", "chars", F.inline("details"))
+    )
+    members = F.collect_list(F.struct(*Token._fields)).alias("members")
+    classes = candidates.groupBy(*same_class).agg(members)
+    nest = F.arrow_udf(_templates, "string")
+    return classes.groupBy(*_GROUP).agg(nest(F.collect_list("members")).alias("template"))
+
+
+def _divided(pages: DataFrame, templates: DataFrame, min_pages: int) -> DataFrame | None:
+    """The groups, if any, in which some pages fit the template and `min_pages` others do not.
+
+    A page's `layout` gains a 1 if it fits and a 0 if not, which `template_of` retraces.
+    """
+    holders = F.from_json("template", "holders array<long>")["holders"].alias("holders")
+    held = Lookup(templates.select(*_GROUP, holders), _GROUP).join(pages, "inner", "page")
+    texts = F.filter("tokens", lambda token: token["tag"].isNull())
+    sided = held.withColumn("fits", F.arrays_overlap(texts["parent"], "holders").cast("int"))
+    is_mixed = (F.sum("fits") > 0) & (F.sum(1 - F.col("fits")) >= max(min_pages, 1))
+    groups = sided.groupBy(*_GROUP).agg(is_mixed.alias("is_mixed"))
+    mixed = Lookup(groups.where("is_mixed").select(*_GROUP), _GROUP)
+    if mixed.table.isEmpty():
+        return None
+    layout = F.concat("layout", F.col("fits").cast("string")).alias("layout")
+    return mixed.join(sided, "left_semi", "page", pages).select("host", layout, "page", "tokens")
+
+
 def _pages(html: pa.Array) -> Iterator[Page]:
     return (Page(source.decode(errors="replace")) for source in html.to_pylist())
 
 
-def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in blocks(batch["html"]):
-            by_page = [page_tokens(page) for page in _pages(batch["html"][rows])]
-            owners = owners_of(np.array([len(tokens) for tokens in by_page]))
-            values = zip(*(token for tokens in by_page for token in tokens))
-            columns = {
-                name: pa.array(column, pa.string() if name == "tag" else pa.int64())
-                for name, column in zip(Token._fields, values)
-            }
-            keys = {name: batch[name][rows].take(owners) for name in ("host", "page")}
-            yield pa.record_batch(keys | columns)
+def _tokens(html: pa.Array) -> pa.Array:
+    by_page = [page_tokens(page) for page in _pages(html)]
+    owners = owners_of(np.array([len(tokens) for tokens in by_page]))
+    values = zip(*(token for tokens in by_page for token in tokens))
+    columns = {
+        name: pa.array(column, pa.string() if name == "tag" else pa.int64())
+        for name, column in zip(Token._fields, values)
+    }
+    return lists(owners, records(**columns), len(by_page))
 
 
-def _templates(hosts: pa.Array) -> pa.Array:
+def _templates(layouts: pa.Array) -> pa.Array:
     def template(classes: pa.ListScalar) -> str:
         members = ([Token(**token) for token in tokens] for tokens in classes.as_py())
         return json.dumps(asdict(deduce_template(members)))
 
-    return pa.array(map(template, hosts), pa.string())
+    return pa.array(map(template, layouts), pa.string())
 
 
 def _texts(html: pa.Array, templates: pa.Array) -> pa.Array:
+    def by_layout(text: str) -> dict[str, Template]:
+        return {layout: Template(**json.loads(one)) for layout, one in json.loads(text).items()}
+
+    def read(page: Page, text: str) -> str:
+        return main_text(page, template_of(page, decoded[text]))
+
     encoded = templates.to_pylist()
-    decoded = {text: Template(**json.loads(text)) for text in set(encoded)}
-    return pa.array(map(main_text, _pages(html), map(decoded.get, encoded)), pa.string())
+    decoded = {text: by_layout(text) for text in set(encoded)}
+    return pa.array(map(read, _pages(html), encoded), pa.string())

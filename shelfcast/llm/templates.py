@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -16,6 +16,8 @@ _PROSE_TAGS = _HEADINGS.union("blockquote dd dl dt figcaption figure li ol p pre
 # Text weighs this much more inside <article> or <main>, and again beside the headline.
 _EMPHASIS = 4
 _MENU_LINK_SHARE = 0.8
+# Pages under one headline are copies of a story if less than this share of their prose changes.
+_COPY_CHANGE = 0.1
 
 
 class Token(NamedTuple):
@@ -39,11 +41,13 @@ class Template:
     """The valid classes that hold fixed text, each in page order, and the role of the article.
 
     `records` are the roles of structures that a page has any number of, such as reader comments.
+    `holders` are the roles of the article's paragraphs; a page fits if it has text in one of them.
     """
 
     classes: list[list[int]] = field(default_factory=list)
     article: int | None = None
     records: list[int] = field(default_factory=list)
+    holders: list[int] = field(default_factory=list)
 
 
 def page_tokens(page: Page) -> list[Token]:
@@ -67,7 +71,8 @@ def deduce_template(classes: Iterable[list[Token]]) -> Template:
 
     Tokens that merely happen to occur together, such as the paragraphs of a reposted article, do
     not nest: a text is part of the template only within an element of its own class. Nor is it if
-    it is a headline, or if such texts make up most of a slot that also holds changing text.
+    it is a headline, if it comes only with one story, or if such texts make up most of a slot that
+    also holds changing text.
     """
     classes = [sorted(tokens, key=lambda token: token.position) for tokens in classes]
     tokens = [token for members in classes for token in members]
@@ -76,8 +81,12 @@ def deduce_template(classes: Iterable[list[Token]]) -> Template:
     nested = []
     for members in classes:
         own = {token.token for token in members}
-        texts = (token for token in members if not token.tag)
-        nested += [text for text in texts if not own.isdisjoint(_roles_from(text.parent, elements))]
+        texts = {token for token in members if not token.tag}
+        loose = {text for text in texts if own.isdisjoint(_roles_from(text.parent, elements))}
+        tags = {elements[text.parent].tag for text in loose if text.chars}
+        is_story = tags & _HEADINGS and tags - _HEADINGS
+        if not is_story:
+            nested += texts - loose
     fixed_chars: Counter[int] = Counter()
     for text in nested:
         fixed_chars[text.parent] += text.chars
@@ -87,17 +96,32 @@ def deduce_template(classes: Iterable[list[Token]]) -> Template:
         return slot.tag != "h1" and not 0 < slot.chars < fixed_chars[text.parent]
 
     fixed = {text.token for text in nested if is_fixed(text)}
-    if not any(element.chars for element in elements.values()):
+    if _are_copies(tokens, elements):
         return Template()  # Pages that are all copies of each other reveal no template.
     valid = [[t.token for t in members if t.tag or t.token in fixed] for members in classes]
-    article = _article_role([token for token in tokens if token.token not in fixed])
+    article, holders = _article_slot([token for token in tokens if token.token not in fixed])
     return Template(
         [members for members in valid if not fixed.isdisjoint(members)],
         article,
         _record_roles(classes, elements, elements[article]),
+        holders,
     )
 
 
+def template_of(page: Page, templates: Mapping[str, Template]) -> Template:
+    """The template of the narrowest of a host's layouts that the page belongs to.
+
+    The whole host is the layout "". A further 1 or 0 names those of a layout's pages that do or do
+    not fit its template.
+    """
+    roles = {block.element.role for block in page.blocks}
+    layout, template = "", Template()
+    while layout in templates:
+        template = templates[layout]
+        layout += "0" if roles.isdisjoint(template.holders) else "1"
+    return template
+
+
 def main_text(page: Page, template: Template) -> str:
     """The article's blocks, one to a line.
 
@@ -116,7 +140,7 @@ def main_text(page: Page, template: Template) -> str:
     article = _before_records(page, _inside(page, slots, template.article), template.records)
     if not article:
         own = [token for token in page_tokens(page) if token.tag or token.token not in fixed]
-        article = _inside(page, slots, _article_role(own))
+        article = _inside(page, slots, _article_slot(own)[0])
     return "\n".join(block.text for block in _headline(slots, article) + _without_menus(article))
 
 
@@ -134,6 +158,15 @@ def _repeats(element: Token) -> bool:
     return element.occurrences > 1.5 * element.pages
 
 
+def _are_copies(tokens: list[Token], elements: dict[int, Token]) -> bool:
+    """Whether no prose changes, or only a little, such as a counter, and under one headline."""
+    changing = sum(element.chars for element in elements.values())
+    titled = any(t.chars and elements[t.parent].tag == "h1" for t in tokens if not t.tag)
+    retitled = any(e.chars for e in elements.values() if e.tag in _HEADINGS)
+    little = changing < _COPY_CHANGE * sum(token.chars for token in tokens)
+    return not changing or (titled and not retitled and little)
+
+
 def _record_roles(
     classes: list[list[Token]], elements: dict[int, Token], article: Token
 ) -> list[int]:
@@ -155,10 +188,12 @@ def _record_roles(
     return sorted(roles)
 
 
-def _article_role(tokens: list[Token]) -> int | None:
+def _article_slot(tokens: list[Token]) -> tuple[int | None, list[int]]:
     """The element with the most prose of its own each time it occurs, or the <article> around it.
 
-    Records that repeat, such as reader comments, compete one by one and not with their sum.
+    Records that repeat, such as reader comments, compete one by one and not with their sum. A slot
+    that many layouts share loses if their own slots are heavier page by page. With the element's
+    role come the roles that hold its prose: the headings only if there is nothing else.
     """
     elements = {token.token: token for token in tokens if token.tag}
     own: Counter[int] = Counter()
@@ -182,13 +217,21 @@ def _article_role(tokens: list[Token]) -> int | None:
         return each_time * _EMPHASIS ** (marked + headed), role
 
     held: Counter[int] = Counter()
-    for role, chars in (+own).items():
-        held[next(outer.token for outer in around(role) if not is_prose(outer))] += chars
+    slots = {role: next(e.token for e in around(role) if not is_prose(e)) for role in +own}
+    for role, slot in slots.items():
+        held[slot] += own[role]
     if not held:
-        return None
-    best = max(held, key=weight)
+        return None, []
+    leading, heavier_pages = [], 0
+    for role in sorted(held, key=lambda r: (weight(r)[0] / elements[r].pages, r), reverse=True):
+        if elements[role].pages > heavier_pages:
+            leading.append(role)
+        heavier_pages += elements[role].pages
+    best = max(leading, key=weight)
     single = next(outer for outer in around(best) if not _repeats(outer))
-    return next((outer for outer in around(best) if outer.tag == "article"), single).token
+    article = next((outer for outer in around(best) if outer.tag == "article"), single)
+    holders = sorted(role for role, slot in slots.items() if slot == best)
+    return article.token, [r for r in holders if elements[r].tag not in _HEADINGS] or holders
 
 
 def _inside(page: Page, blocks: list[Block], *roles: int | None) -> list[Block]:

@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfcast.llm import jobs
-from shelfcast.llm.extraction import extract_main_text
+from shelfcast.llm.extraction import MIN_PAGES, extract_main_text
 from shelfcast.llm.markup import Page
 from shelfcast.llm.templates import Template, main_text
 from shelfcast.session import small_table
@@ -33,6 +33,20 @@ def unmarked_page(number, paragraphs):
         <div class=e>{remarks}</div><div class=f>Visitor number {number}</div>"""
 
 
+def in_layout(name, numbers):
+    """Pairs of an unmarked page, whose story is wrapped in the class `name`, and its article."""
+    for n in numbers:
+        paragraphs = [prose(-9 * n - p - 3, 30) for p in range(2 + n % 3)]
+        page = unmarked_page(n, paragraphs).replace("class=b>", f"class={name}>")
+        yield page, "\n".join([f"Story {n}", *paragraphs])
+
+
+def assert_one_host_is_read(spark, cases):
+    rows = [(n, f"https://a.example/{n}", page) for n, (page, _) in enumerate(cases)]
+    found = extract_main_text(small_table(spark, rows, PAGES)).select("page_id", "text")
+    assert_same_rows(found.collect(), list(enumerate(text for _, text in cases)))
+
+
 def test_the_report_holds_exactly_the_articles(spark, large_dir):
     expected = []
     for page_id, url, page in read_rows(large_dir, "pages", "page_id", "url", "html"):
@@ -54,6 +68,35 @@ def test_the_template_removes_what_no_single_page_reveals(spark, without_broadca
     assert_same_rows(found.select("page_id", "text").collect(), expected)
 
 
+def test_rare_layouts_of_a_large_host_get_their_own_templates(spark):
+    layouts = {"usual": range(400), "rare": range(400, 421), "rarest": range(421, 421 + MIN_PAGES)}
+    cases = [case for name, numbers in layouts.items() for case in in_layout(name, numbers)]
+    brief = unmarked_page(503, ["Brief."]).replace("class=b>", "class=rare>")
+    assert_one_host_is_read(spark, [*cases, (brief, "Story 503\nBrief.")])
+
+
+def test_a_host_may_consist_of_rare_layouts(spark):
+    layouts = (in_layout("x" * (k + 1), range(5 * k, 5 * k + 5)) for k in range(12))
+    assert_one_host_is_read(spark, [case for layout in layouts for case in layout])
+
+
+def test_a_layout_inside_the_article_slot_of_another(spark, without_broadcasts):
+    bare = [(f"<h1>{a}</h1><p>{b}", f"{a}\n{b}") for a, b, *_ in map(story, range(200))]
+    assert_one_host_is_read(spark, [*bare, *in_layout("rare", range(8))])
+
+
+def test_reposts_with_markup_of_their_own_are_not_a_template(spark):
+    def page(title, paragraphs, more=""):
+        return f"<article><h1>{title}</h1><p>{'<p>'.join(paragraphs)}</p>{more}</article>"
+
+    cases = [(page(story(n)[0], story(n)[1:]), "\n".join(story(n))) for n in range(60)]
+    title, *paragraphs = story(99)
+    quoting = page(title, paragraphs[:-1], f"<blockquote>{paragraphs[-1]}</blockquote>")
+    apart = f"<div class=k><h1>{title}</h1><p>{'<p>'.join(paragraphs)}</div><div>Visitor"
+    reposts = [quoting] * 5 + [f"{apart} {n}" for n in range(5)]
+    assert_one_host_is_read(spark, cases + [(one, "\n".join(story(99))) for one in reposts])
+
+
 def test_sites_in_many_styles_of_markup(spark):
     rows, expected = [], []
     for layout in LAYOUTS:
