@@ -38,8 +38,8 @@ _STANDARD_ERRORS = 2.0
 _DRIFT = 0.25
 # Only above this score do segments follow the exponential tail; lower ones are noise.
 _FLOOR = 1.0
-# Words below a share of 1 / _MOST_WORDS of the examples are left to the prior.
-_MOST_WORDS = 2**19
+# A word of a single example is left to the prior, since no other example can confirm it.
+_FEWEST_EXAMPLES = 2
 # A word's stems are its beginnings of these lengths, and are listed with a mark at their end.
 _STEMS = range(3, 8)
 _STEM_MARK = "-"
@@ -205,29 +205,46 @@ def _fit_words(examples: DataFrame) -> ToxicityModel:
     is_stem = F.col("word").endswith(_STEM_MARK).cast("int")
     others = ((F.sum(name) - is_stem * F.max(name)).alias(name) for name in names)
     entries = entries.dropna().groupBy("word").agg(*others)
-    frequent = entries.where(sum(map(F.col, names)) >= max(2, totals.sum() / _MOST_WORDS)).toArrow()
-    counts = np.array([frequent[name].to_numpy() for name in names], np.float32)
-    return _score_words(frequent["word"].combine_chunks(), counts, totals[:, None])
+    entries = entries.where(sum(map(F.col, names)) >= _FEWEST_EXAMPLES)
+    length = F.greatest(F.length("word") - is_stem, F.lit(_STEMS.start))
+    entries = written(entries.withColumn("level", F.least(length, F.lit(_STEMS.stop))), "entries")
 
-
-def _score_words(words: pa.Array, counts: np.ndarray, totals: np.ndarray) -> ToxicityModel:
-    """Score short stems first, and everything else from the odds of its longest listed stem."""
+    # The last column stands for every word of which not even a stem is listed.
+    words, scores = pa.array([], pa.string()), np.zeros((1 + _FOLDS, 1), np.float32)
+    # Short stems are scored first, and everything else from the odds of its longest listed stem.
+    for level in range(_STEMS.start, _STEMS.stop + 1):
+        of_level = entries.where(F.col("level") == level).select("word", *names)
+        new_words, *new_scores = _telling(of_level, totals, words, scores).toArrow().columns
+        words = pa.concat_arrays([new_words.combine_chunks().cast(pa.string()), words])
+        scores = np.hstack([[row.to_numpy() for row in new_scores], scores])
+    return ToxicityModel(words, scores - _DRIFT)
+
+
+def _telling(
+    entries: DataFrame, totals: np.ndarray, listed: pa.Array, scores: np.ndarray
+) -> DataFrame:
+    """The entries whose counts move a score away from that of their `listed` stem, with scores.
+
+    Every other entry scores exactly as its stem does, so leaving it out changes no result.
+    """
+    names = [f"score_{row}" for row in range(1 + _FOLDS)]
 
     def leaving_out_folds(by_cell: np.ndarray) -> np.ndarray:
         by_fold = by_cell.reshape(_FOLDS, 2, by_cell.shape[1])
         return by_fold.sum(axis=0) - np.concatenate([0 * by_fold[:1], by_fold])
 
-    bare = pc.utf8_rtrim(words, _STEM_MARK)
-    stems = _longest_stems(bare, words).to_numpy()
-    lengths = np.minimum(pc.utf8_length(bare).to_numpy(), _STEMS.stop)
-    # The last column stands for every word of which not even a stem is listed.
-    scores = np.zeros((1 + _FOLDS, len(words) + 1), np.float32)
-    for row, seen, overall in zip(scores, leaving_out_folds(counts), leaving_out_folds(totals)):
-        for length in np.unique(lengths):
-            level = np.flatnonzero(lengths == length)
-            row[level] = _log_odds(seen[:, level], overall, row[stems[level]])
-    telling = (scores[:, :-1] != scores[:, stems]).any(axis=0)
-    return ToxicityModel(words.filter(telling), scores[:, np.append(telling, True)] - _DRIFT)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        overall = leaving_out_folds(totals[:, None])
+        for batch in batches:
+            words, *counts = batch.columns
+            seen = leaving_out_folds(np.array([cell.to_numpy() for cell in counts], np.float32))
+            priors = scores[:, _longest_stems(pc.utf8_rtrim(words, _STEM_MARK), listed).to_numpy()]
+            own = np.array(list(map(_log_odds, seen, overall, priors)), np.float32)
+            scored = pa.record_batch({"word": words, **dict(zip(names, own))})
+            yield scored.filter((own != priors).any(axis=0))
+
+    columns = ", ".join(f"{name} float" for name in names)
+    return entries.mapInArrow(score, f"word string, {columns}")
 
 
 def _longest_stems(words: pa.Array, listed: pa.Array) -> pa.Array:

@@ -71,6 +71,17 @@ def test_a_stem_counts_only_if_several_of_its_forms_do(spark):
     assert len(scored[1].passages) == 1 and scored[2].passages == []
 
 
+def test_a_rare_term_is_learned_from_a_large_sample(spark):
+    # Made-up texts of numbers, among whose millions of words "zork" occurs only six times.
+    rng = np.random.default_rng(0)
+    fillers = (" ".join(map(str, rng.permutation(2000))) for _ in range(2000))
+    docs = documents(spark, [(n, filler + " zork" * (n < 6)) for n, filler in enumerate(fillers)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "doc_id < 40 AS toxic"))
+    assert model.words.to_pylist() == ["zork"]
+    passages = score_toxicity(documents(spark, [(1, "7 zork 8")]), model).first().passages
+    assert [(one.start, one.end) for one in passages] == [(2, 6)]
+
+
 def test_odd_rows(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model)
     assert_keeps_other_columns(scored, "n_words", "passages", "score")
