@@ -58,3 +58,9 @@ def test_a_raised_setting_lasts_until_the_last_block_ends(spark):
             longer.enter_context(raised_setting(session, OPEN_FILES_SETTING, 3))
         assert session.conf.get(OPEN_FILES_SETTING) == "5"
     assert session.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_one_weekly_run_holds_no_sales_in_a_task(spark, busy_dir, spilled_bytes):
+    forecast = rules.weekly_forecast_run(spark, busy_dir)
+    assert forecast.select("sku_id", "week1").collect() == [("a", ROWS / 20)]
+    assert spilled_bytes() == 0
