@@ -5,7 +5,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark import TaskContext
 
-from shelfcast.plans import rules
+from shelfcast.plans import rules, staging
 from shelfcast.session import raised_setting
 from shelfcast.sources.store import OPEN_FILES_SETTING
 from tests.support import LOADED, sale, settings, write_shop
@@ -64,3 +64,8 @@ def test_one_weekly_run_holds_no_sales_in_a_task(spark, busy_dir, spilled_bytes)
     forecast = rules.weekly_forecast_run(spark, busy_dir)
     assert forecast.select("sku_id", "week1").collect() == [("a", ROWS / 20)]
     assert spilled_bytes() == 0
+
+
+def test_staging_holds_no_sales_in_a_task(spark, busy_dir, spilled_bytes):
+    assert staging.stage_sales(spark, busy_dir).count() == ROWS
+    assert spilled_bytes() == 0
