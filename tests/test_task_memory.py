@@ -5,10 +5,11 @@ from contextlib import ExitStack
 import pytest
 from pyspark import TaskContext
 
-from shelfcast.plans import rules, staging
+from shelfcast.operators import joins
+from shelfcast.plans import rules, staging, streams
 from shelfcast.session import raised_setting
 from shelfcast.sources.store import OPEN_FILES_SETTING
-from tests.support import LOADED, sale, settings, write_shop
+from tests.support import LOADED, physical_plan, sale, settings, write_shop
 
 ROWS = 6000
 SPILL_SETTING = "spark.shuffle.spill.numElementsForceSpillThreshold"
@@ -69,3 +70,19 @@ def test_one_weekly_run_holds_no_sales_in_a_task(spark, busy_dir, spilled_bytes)
 def test_staging_holds_no_sales_in_a_task(spark, busy_dir, spilled_bytes):
     assert staging.stage_sales(spark, busy_dir).count() == ROWS
     assert spilled_bytes() == 0
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_stream_holds_no_sales_in_a_task(spark, busy_dir, spilled_bytes, broadcast_bytes):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert streams.stream_stage_sales(spark, busy_dir).where("goods_id = 'g'").count() == ROWS
+    assert spilled_bytes() == 0
+
+
+def test_a_larger_lookup_is_hashed_by_more_tasks(spark, without_broadcasts, monkeypatch):
+    lookup = joins.Lookup(spark.range(100).selectExpr("id AS key", "-id AS value"), ["key"])
+    monkeypatch.setattr(joins, "_HASHED_BYTES_PER_TASK", lookup.size // 10)
+    joined = lookup.join(spark.range(900).selectExpr("id", "least(id, 99) AS key"), spread_by="id")
+    plan = physical_plan(joined)
+    assert "ShuffledHashJoin" in plan and plan.count(", 10), REPARTITION_BY_NUM") == 2
+    assert sorted(joined.collect()) == [(n, min(n, 99), -min(n, 99)) for n in range(900)]
