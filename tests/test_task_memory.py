@@ -1,5 +1,6 @@
 """Staging passes its rows straight to the files, also in a session with Spark's defaults."""
 
+import re
 from contextlib import ExitStack
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark import TaskContext
 
 from shelfcast.operators import joins
 from shelfcast.plans import rules, staging, streams
+from shelfcast.plans.shop import Shop
 from shelfcast.session import raised_setting
 from shelfcast.sources.store import OPEN_FILES_SETTING
-from tests.support import LOADED, physical_plan, sale, settings, write_shop
+from tests.support import LOADED, physical_plan, product, sale, settings, write_shop
 
 ROWS = 6000
 SPILL_SETTING = "spark.shuffle.spill.numElementsForceSpillThreshold"
@@ -86,3 +88,17 @@ def test_a_larger_lookup_is_hashed_by_more_tasks(spark, without_broadcasts, monk
     plan = physical_plan(joined)
     assert "ShuffledHashJoin" in plan and plan.count(", 10), REPARTITION_BY_NUM") == 2
     assert sorted(joined.collect()) == [(n, min(n, 99), -min(n, 99)) for n in range(900)]
+
+
+@pytest.mark.parametrize("key", ["sku_id", "goods_id"])
+def test_no_task_of_the_panel_holds_the_whole_sku_map_or_catalog(spark, tmp_path, key):
+    skus = [f"s{n}" for n in range(ROWS)]
+    sku_map = [(sku, f"g{sku}") for sku in skus]
+    goods_info = [product(goods) for _, goods in sku_map]
+    shop = Shop(spark, write_shop(tmp_path, skus, sku_map=sku_map, goods_info=goods_info))
+    # Each table fits this limit as a compressed file, but not as rows.
+    limit = 2 * max(file.stat().st_size for file in tmp_path.glob("*.parquet"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(limit)}):
+        panel = shop.panel().select("sku_id", "goods_id")
+        assert sorted(panel.collect()) == sorted(sku_map)
+    assert not re.search(rf"BroadcastHashJoin \[{key}#", physical_plan(panel))
