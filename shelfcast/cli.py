@@ -90,7 +90,8 @@ def _parser(plans: Sequence[ModuleType]) -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="folder of the input tables")
         for parameter in inspect.signature(job).parameters.values():
-            if parameter.default is not parameter.empty:
+            is_option = parameter.kind is not parameter.KEYWORD_ONLY
+            if is_option and parameter.default is not parameter.empty:
                 flag = "--" + parameter.name.replace("_", "-")
                 command.add_argument(flag, default=parameter.default, **_option(parameter.default))
         command.add_argument("--local", type=int, metavar="CORES", help="run on this machine")

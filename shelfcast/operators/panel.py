weekly_forecast_runs: sum the history and join the catalog once

Symptom: Each of the six runs read its whole staged table back and joined the targets, SKU map and catalog again, although only about a week of sales was new.
Evidence: On 8.0 million sales the job read 96.5 million rows in 36 scans and 109 stages, shuffled 116 MB and took 3129 CPU seconds a GB.
Fix: Later runs move the first run's panel on and add only the sales it lacks, which staging now writes as a part of their own; every run still stages all its sales and publishes its own CSV.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2915 -> 2770 s, shuffle 1.41 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 7.25 -> 4.49 GB, longest task 38 -> 37 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 14844 -> 11455 s, shuffle 9.92 -> 4.08 GB, spill 0.00 -> 0.00 GB, read 43.56 -> 26.89 GB, longest task 31 -> 34 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 3097 -> 2318 s, shuffle 1.34 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 6.79 -> 4.26 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 168 -> 134 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfcast.operators.catalog import UNKNOWN_PATH, category_path
-from shelfcast.operators.columns import derive
+from shelfcast.operators.columns import derive, series_columns
 from shelfcast.operators.joins import salted_join
 
 
@@ -40,3 +40,19 @@ def sku_panel(
     for table in by_sku:
         panel = panel.join(table, "sku_id", "left")
     return panel
+
+
+def advance_panel(panel: DataFrame, weeks: int, pivot: DataFrame) -> DataFrame:
+    """A panel's history moved on by `weeks`, plus a `sales_pivot` of the sales that it lacks.
+
+    The pivot's weeks count from the new anchor. A SKU that sold in neither keeps its nulls.
+    """
+    columns = series_columns(panel, "sales")
+    moved = [f"if({columns[0]} IS NULL, NULL, 0)"] * weeks + columns
+    sums = {
+        column: f"coalesce({known} + new_{column}, {known}, new_{column})"
+        for column, known in zip(columns, moved, strict=False)
+    }
+    new = pivot.withColumnsRenamed({column: f"new_{column}" for column in columns})
+    # As with the SKU map, small files could make Spark broadcast a row for every SKU.
+    return derive(panel.join(new.hint("merge"), "sku_id", "left"), **sums).select(*panel.columns)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from shelfcast.sources.store import TableStore
 
 STAGED = "staged"
 QUARANTINE = "quarantine"
+RECENT = "recent"
 STAGED_OR_QUARANTINE = f"if(data_date IS NULL, '{QUARANTINE}', '{STAGED}')"
 
 
@@ -26,15 +28,27 @@ def tag_rows(raw_facts: DataFrame, anchor: date, strict: bool = False) -> DataFr
 
 
 def stage_table(
-    store: TableStore, raw_facts: DataFrame, anchor: date, strict: bool = False, **notes: str
+    store: TableStore,
+    raw_facts: DataFrame,
+    anchor: date,
+    strict: bool = False,
+    recent: str | None = None,
+    **notes: str,
 ) -> None:
     """Replace a store's staged rows and its quarantine together, in one pass over `raw_facts`.
 
-    With `strict`, a malformed date stops the job and leaves the store as it was.
+    With `strict`, a malformed date stops the job and leaves the store as it was. Staged rows that
+    meet the condition `recent` form the part `RECENT`, which can be read without the others.
     """
     tables = {STAGED: [*raw_facts.columns, "own_week"], QUARANTINE: ["raw_row"]}
+    by = STAGED_OR_QUARANTINE
+    if recent:
+        tables[RECENT] = tables[STAGED]
+        by = f"if(data_date IS NOT NULL AND ({recent}), '{RECENT}', {by})"
     with store.update(anchor=anchor.isoformat(), **notes) as update:
-        update.split(tag_rows(raw_facts, anchor, strict), STAGED_OR_QUARANTINE, tables)
+        update.split(tag_rows(raw_facts, anchor, strict), by, tables)
+        if recent:
+            update.fold_in(STAGED, RECENT)
 
 
 def is_staged(store: TableStore, anchor: date) -> bool:
@@ -42,11 +56,14 @@ def is_staged(store: TableStore, anchor: date) -> bool:
     return store.notes.get("anchor") == anchor.isoformat() and store.is_complete(STAGED)
 
 
-def read_staged(store: TableStore, anchor: date) -> DataFrame:
-    """The staged rows. Stops if they are missing, incomplete or tagged for another anchor."""
+def read_staged(store: TableStore, anchor: date, parts: Iterable[str] | None = None) -> DataFrame:
+    """The staged rows, or some parts of them.
+
+    Stops if they are missing, incomplete or tagged for another anchor.
+    """
     if not is_staged(store, anchor):
         raise StoreError(f"{store.root.path} has no complete staged table for the anchor {anchor}")
-    return store.read(STAGED)
+    return store.read(STAGED, parts)
 
 
 def read_quarantine(store: TableStore) -> DataFrame:

@@ -2,24 +2,55 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import timedelta
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.config import DEFAULT_CONFIG, ForecastConfig
 from shelfcast.functions.dates import date_literal, loaded_by
 from shelfcast.operators import levels, origins
+from shelfcast.operators.columns import series_columns
+from shelfcast.operators.panel import advance_panel
 from shelfcast.operators.smoothing import current_level
-from shelfcast.operators.staging import stage_table
+from shelfcast.operators.staging import RECENT, read_staged, stage_table
+from shelfcast.operators.weekly import sales_pivot
 from shelfcast.plans.shop import Shop
 from shelfcast.plans.staging import SALES_FACT, StagedShop
 from shelfcast.sources.forecast_csv import forecast_sink, read_forecast
-from shelfcast.sources.scratch import materialize, scratch_folder
+from shelfcast.sources.scratch import materialize, scratch_folder, written
 from shelfcast.sources.store import TableStore
 
 
+@dataclass(frozen=True)
+class RunSeries:
+    """Weekly runs over the same inputs, which build on the sales panel of the `first` one."""
+
+    first: StagedShop
+
+    @property
+    def recent(self) -> str:
+        """Whether a sale came too late for the first run, or is dated after its newest week."""
+        anchor = self.first.config.anchor
+        return f"NOT ({loaded_by(anchor)}) OR data_date > {date_literal(anchor)}"
+
+    def sales_panel(self, shop: StagedShop) -> DataFrame:
+        """The targets' seasons and history weeks for a run that has just staged its sales."""
+        config = shop.config
+        weeks = (config.anchor - self.first.config.anchor).days // 7
+        if weeks == 0:
+            return self._first_panel
+        recent = read_staged(shop.store(SALES_FACT), config.anchor, [RECENT])
+        return advance_panel(self._first_panel, weeks, sales_pivot(recent, config.history_weeks))
+
+    @cached_property
+    def _first_panel(self) -> DataFrame:
+        panel = self.first.sales_panel()
+        needed = panel.select("sku_id", "goods_season", *series_columns(panel, "sales"))
+        return written(needed, "panel")
+
+
 def rule_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -27,7 +58,7 @@ def rule_forecast(
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Publish a forecast from each target's smoothed level; null for one that never sold."""
-    return _publish_rule_forecast(Shop(spark, data_dir, config), output_dir)
+    return _publish_rule_forecast(Shop(spark, data_dir, config).sales_panel(), output_dir, config)
 
 
 def weekly_forecast_run(
@@ -36,13 +67,17 @@ def weekly_forecast_run(
     staging_dir: str | None = None,
     output_dir: str | None = None,
     config: ForecastConfig = DEFAULT_CONFIG,
+    *,
+    series: RunSeries | None = None,
 ) -> DataFrame:
     """Make one week's run: stage the sales that had arrived for it, and publish their forecast."""
     shop = StagedShop.at(spark, data_dir, staging_dir, config)
     arrived = shop.timed_sales.where(loaded_by(config.anchor))
+    recent = series.recent if series else None
     # No fingerprint of the inputs is noted, so no other job resumes from this part of them.
-    stage_table(shop.store(SALES_FACT), arrived, config.anchor, inputs="")
-    return _publish_rule_forecast(shop, output_dir)
+    stage_table(shop.store(SALES_FACT), arrived, config.anchor, recent=recent, inputs="")
+    panel = series.sales_panel(shop) if series else shop.sales_panel()
+    return _publish_rule_forecast(panel, output_dir, config)
 
 
 def weekly_forecast_runs(
@@ -56,10 +91,14 @@ def weekly_forecast_runs(
     """Make the last weekly runs up to the anchor in turn, and show what each one published."""
     staging_dir = staging_dir or scratch_folder(spark, "staging")
     output_dir = output_dir or scratch_folder(spark, "output")
+    first = replace(config, anchor=config.anchor - timedelta(weeks=runs - 1))
+    series = RunSeries(StagedShop.at(spark, data_dir, staging_dir, first))
     readings = []
     for weeks_ago in reversed(range(runs)):
         then = replace(config, anchor=config.anchor - timedelta(weeks=weeks_ago))
-        published = weekly_forecast_run(spark, data_dir, staging_dir, output_dir, then)
+        published = weekly_forecast_run(
+            spark, data_dir, staging_dir, output_dir, then, series=series
+        )
         tagged = published.selectExpr(f"{date_literal(then.anchor)} AS anchor", "*")
         readings.append(materialize(tagged))
     return reduce(DataFrame.union, readings)
@@ -109,7 +148,9 @@ def top_down_levels(
     return levels.top_down_levels(current_level(panel, config), config.lags)
 
 
-def _publish_rule_forecast(shop: Shop, output_dir: str | None) -> DataFrame:
-    output = TableStore(shop.spark, output_dir)
-    forecast_sink(output, levels.rule_forecast(shop.sales_panel(), shop.config), shop.config)
-    return read_forecast(output, shop.config)
+def _publish_rule_forecast(
+    panel: DataFrame, output_dir: str | None, config: ForecastConfig
+) -> DataFrame:
+    output = TableStore(panel.sparkSession, output_dir)
+    forecast_sink(output, levels.rule_forecast(panel, config), config)
+    return read_forecast(output, config)

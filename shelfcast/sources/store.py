@@ -179,6 +179,11 @@ class Update:
             if name in written:
                 folders[written[name]["path"]] = written[name]
 
+    def fold_in(self, name: str, part: str) -> None:
+        """Turn the table `part`, just made by `split`, into a part of the table `name`."""
+        for folder in self.tables.pop(part)["folders"].values():
+            self.tables[name]["folders"][part] = folder
+
     @contextmanager
     def replace_files(self, name: str) -> Iterator[str]:
         """A new path to write an output to that is not a Parquet table, such as a model."""

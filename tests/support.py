@@ -15,6 +15,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.sources import schemas
@@ -143,6 +144,24 @@ def physical_plan(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+@contextmanager
+def stages_run(spark: SparkSession) -> Iterator[list]:
+    """A list that, once the block has ended, holds Spark's counters for each stage that it ran."""
+
+    def new_stage() -> int:
+        return spark.sparkContext.range(1, numSlices=1).map(stage_id).first()
+
+    def stage_id(_) -> int:
+        return TaskContext.get().stageId()
+
+    stages, first = [], new_stage()
+    yield stages
+    numbers, context = range(first + 1, new_stage()), spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    planned = (context.statusStore().lastStageAttempt(number) for number in numbers)
+    stages += [stage for stage in planned if stage.numCompleteTasks()]
+
+
 class Stop(Exception):
     """Stands in for the application being killed."""
 
