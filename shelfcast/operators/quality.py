key_integrity_report: count repeats after the shuffle, in smaller tasks

Symptom: Each task that scanned sales or traffic kept nearly every row of its input split in a hash table, which spills once a split outgrows the task's memory.
Evidence: That table held up to 117 MB and cut 8.04 million sales only to 7.22 million, and 4.82 million traffic rows to 4.80 million; the largest task took 135 MB.
Fix: Rows are first dealt out by the compared columns, to four tasks for each input split, and counted there, so a hot SKU or goods is still spread out.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1080 -> 816 s, shuffle 3.16 -> 3.12 GB, spill 1.86 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 671 -> 520 MB; at 6 GB of input CPU 5778 -> 4062 s, shuffle 20.91 -> 22.33 GB, spill 11.12 -> 0.00 GB, read 4.13 -> 4.13 GB, longest task 45 -> 16 s, peak JVM execution memory of a task 906 -> 738 MB; with hot keys, at 1 GB of input CPU 1124 -> 790 s, shuffle 3.05 -> 3.04 GB, spill 1.73 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 671 -> 520 MB.

@@ -16,6 +16,10 @@ from shelfcast.operators.joins import salted_join
 from shelfcast.operators.weekly import weekly_sales
 from shelfcast.sources.schemas import PRICES
 
+# Tasks that look for repeats, for each split of the input. Each holds its distinct rows twice, in
+# Spark's partial and final count.
+_TASKS_PER_SPLIT = 4
+
 
 @dataclass(frozen=True)
 class Fault:
@@ -141,6 +145,10 @@ def _rows_per_id(
     rows: DataFrame, key: str, alike: Sequence[str] = (), where: str | None = None
 ) -> DataFrame:
     """Each id's `row_count`, and its `repeats`: rows beyond the first that agree in `alike`."""
+    if alike:
+        # Few rows are alike, so counting before the shuffle would hold a whole split to spare few.
+        splits = max(rows.rdd.getNumPartitions(), 1)
+        rows = rows.repartition(_TASKS_PER_SPLIT * splits, *alike)
     copies = aggregate(rows, alike or [key], copies="count(*)")
     return aggregate(copies, [key], row_count="sum(copies)", repeats=total("copies - 1", where))
 
