@@ -15,7 +15,7 @@ from shelfcast.sources.inputs import LINE_BREAKS_SETTING, fingerprint, read_stre
 from shelfcast.sources.schemas import SALES, SKU_MAP, TRAFFIC
 from shelfcast.sources.store import TableStore
 from tests.odd_shop import HEADER
-from tests.support import sale, settings, write_rows, write_shop
+from tests.support import sale, settings, stages_run, write_rows, write_shop
 
 TRAFFIC_HEADER = "data_date,goods_id,goods_click,cart_click,favorites_click,sales_uv,onsale_days"
 
@@ -119,6 +119,23 @@ def test_loading_a_folder_sets_aside_what_an_unclosed_quote_swallowed(spark, tmp
     assert aside.record == '20180301,a1,1,0,0,0,1,"never closed\n20180301,a2,1,0,0,0,1,lost"'
 
 
+def test_quotes_are_counted_in_one_scan_for_all_headers(spark, tmp_path):
+    folder = tmp_path / "sku_map.csv"
+    folder.mkdir()
+    # Made up for the test: the second file's last quote is deliberately left open.
+    (folder / "a [1].csv").write_text('sku_id,goods_id\ns1,"two\nlines"\ns1,\n,\n')
+    (folder / "b.csv").write_text('goods_id,sku_id\ng,s1\ng,"open\ng,lost')
+    (folder / "c.csv").write_text("note,sku_id,goods_id\n")
+    with stages_run(spark) as stages:
+        loaded = load_csv_folder(spark, tmp_path, tmp_path / "out", SKU_MAP.name)
+    # One stage counts the quotes, and one loads the records.
+    assert sum(stage.inputRecords() > 0 for stage in stages) == 2
+    expected = [("s1", "g"), ("s1", "two\nlines"), ("s1", None), (None, None)]
+    assert sorted(map(tuple, loaded.collect()), key=repr) == expected
+    (aside,) = TableStore(spark, tmp_path / "out").read(QUARANTINE).collect()
+    assert (aside.file, aside.record) == (f"file:{folder}/b.csv", 'g,"open\ng,lost"')
+
+
 def test_a_count_that_is_not_a_number_stops_the_job(spark, tmp_path):
     (tmp_path / "goods_daily.csv").write_text(f"{TRAFFIC_HEADER}\n20180301,g,many,0,0,0,1")
     with pytest.raises(PySparkException, match="malformed goods_click: many"):
